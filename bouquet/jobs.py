@@ -16,9 +16,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from bouquet.plans import campaigns, customers, staging, trends
-from bouquet.session import checkpoint_dir, use_utc
+from bouquet.operators.sinks import AppendStore, TableStore, publish_view
+from bouquet.plans import campaigns, customers, incremental, quality, staging, trends
+from bouquet.session import checkpoint_dir, scratch_path, use_utc
 from bouquet.sources.raw import RawTables
 
 ENGAGEMENT_AS_OF = dt.datetime(2024, 12, 26, tzinfo=dt.timezone.utc)
@@ -262,3 +264,156 @@ def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_purchase_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Models.load(spark, base_dir)
     return customers.order_purchase_reconciliation(m.orders, m.events)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def _tested_relations(m: Models, spark: SparkSession) -> dict[str, DataFrame]:
+    return {
+        "raw_flower_orders": m.raw.orders,
+        "raw_customers": m.raw.customers,
+        "raw_addresses": m.raw.addresses,
+        "raw_website_events": m.raw.website_events,
+        "stg_website_events": m.events,
+        "stg_marketing_campaigns": m.campaigns,
+        "stg_customers": m.customers,
+        "platform_performance_metrics": trends.platform_performance_metrics(m.hits, m.events),
+        "rolling_metrics": trends.rolling_metrics(spark, m.hits, m.events),
+        "agg_events_and_campaigns": campaigns.agg_events_and_campaigns(m.hit_counts),
+        "agg_events_ranked": campaigns.agg_events_ranked(m.hit_counts),
+    }
+
+
+def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = Models.load(spark, base_dir)
+    return quality.data_quality_report(_tested_relations(m, spark))
+
+
+def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = Models.load(spark, base_dir)
+    return quality.duplicate_key_report(_tested_relations(m, spark))
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def refresh_user_engagement_score(
+    spark: SparkSession,
+    base_dir: str,
+    store_root: str,
+    as_of: dt.datetime = ENGAGEMENT_AS_OF,
+) -> DataFrame:
+    """Refresh the stored engagement table at ``store_root`` and return the new version.
+
+    Reads the newest committed version (none: full rebuild), merges the
+    rescored customers and commits the result as a new version, so a stop
+    mid-run leaves the previous version in place.
+    """
+    m = Models.load(spark, base_dir)
+    start = customers.engagement_window_start_ms(as_of)
+    events = staging.stg_website_events(m.raw.website_events, min_event_time_ms=start)
+    store = TableStore(spark, store_root)
+    return store.write(incremental.refresh_engagement(events, store.read(), as_of))
+
+
+def website_events_incremental_append(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load raw event files not yet loaded into the deduplicated staging table."""
+    store = AppendStore(spark, store_root or scratch_path(spark, "stg-website-events"))
+    source = f"{base_dir.rstrip('/')}/raw_website_events.parquet"
+    use_utc(spark)
+    return incremental.append_new_event_files(spark, source, store)
+
+
+def flower_orders_merge(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Merge the raw orders (as one batch) into the keyed orders table at ``store_root``."""
+    m = Models.load(spark, base_dir)
+    store = TableStore(spark, store_root or scratch_path(spark, "flower-orders"))
+    return store.write(incremental.merge_orders(store.read(), m.raw.orders))
+
+
+STAGING_RELATIONS = [
+    "stg_website_events",
+    "stg_flower_orders",
+    "stg_marketing_campaigns",
+    "stg_website_hits",
+    "stg_web_events_per_campaign",
+    "stg_customers",
+]
+ANALYTICS_RELATIONS = [
+    "agg_events_and_campaigns",
+    "agg_events_ranked",
+    "campaign_comparison",
+    "campaign_performance_summary",
+    "marketing_channel_attribution",
+    "monthly_revenue_trends",
+    "platform_performance_metrics",
+    "product_affinity_analysis",
+    "repeat_purchase_analysis",
+    "rolling_metrics",
+    "user_engagement_score",
+    "weekly_growth_metrics",
+]
+
+_BUILD_SCHEMA = T.StructType(
+    [
+        T.StructField("relation", T.StringType(), False),
+        T.StructField("kind", T.StringType(), False),
+        T.StructField("row_count", T.LongType(), False),
+    ]
+)
+
+
+def build_all_models(
+    spark: SparkSession,
+    base_dir: str,
+    output_root: str | None = None,
+    as_of: dt.datetime | None = None,
+    run_tag: str | None = None,
+) -> DataFrame:
+    """Build the six staging views and twelve analytics tables in dependency order.
+
+    Staging relations are published as session views; each analytics table
+    is written as a new committed version under ``output_root/<name>``.
+    Passing the ``run_tag`` of a stopped run resumes it: tables already
+    committed under that tag are reused, the rest are rebuilt, and a table
+    is never visible half-written.  Returns one row per relation with its
+    row count.
+    """
+    m = Models.load(spark, base_dir)
+    root = (output_root or scratch_path(spark, "models")).rstrip("/")
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    tag = run_tag or dt.datetime.now(dt.timezone.utc).strftime("run%Y%m%dT%H%M%S")
+    rows = []
+    views = {
+        "stg_website_events": m.events,
+        "stg_flower_orders": m.orders,
+        "stg_marketing_campaigns": m.campaigns,
+        "stg_website_hits": m.hits,
+        "stg_web_events_per_campaign": m.hit_counts,
+        "stg_customers": m.customers,
+    }
+    for name in STAGING_RELATIONS:
+        rows.append((name, "view", publish_view(views[name], name).count()))
+    builders = {
+        "agg_events_and_campaigns": lambda: campaigns.agg_events_and_campaigns(m.hit_counts),
+        "agg_events_ranked": lambda: campaigns.agg_events_ranked(m.hit_counts),
+        "campaign_comparison": lambda: campaigns.campaign_comparison(m.hits, m.events),
+        "campaign_performance_summary": lambda: campaigns.campaign_performance_summary(
+            m.hits, m.events, m.raw.campaign_events
+        ),
+        "marketing_channel_attribution": lambda: campaigns.marketing_channel_attribution(m.hits, m.events),
+        "monthly_revenue_trends": lambda: trends.monthly_revenue_trends(m.orders, m.hits),
+        "platform_performance_metrics": lambda: trends.platform_performance_metrics(m.hits, m.events),
+        "product_affinity_analysis": lambda: customers.product_affinity_analysis(m.events),
+        "repeat_purchase_analysis": lambda: customers.repeat_purchase_analysis(m.events, m.customers),
+        "rolling_metrics": lambda: trends.rolling_metrics(spark, m.hits, m.events),
+        "user_engagement_score": lambda: customers.user_engagement_score(m.events, as_of),
+        "weekly_growth_metrics": lambda: trends.weekly_growth_metrics(m.hits, m.events),
+    }
+    for name in ANALYTICS_RELATIONS:
+        store = TableStore(spark, f"{root}/{name}")
+        done = store.read(tag=tag)
+        table = done if done is not None else store.write(builders[name](), tag=tag)
+        rows.append((name, "table", table.count()))
+    return spark.createDataFrame(rows, _BUILD_SCHEMA)

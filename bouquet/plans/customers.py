@@ -321,15 +321,15 @@ def user_engagement_score(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     return _score(_activity(window), _purchase_activity(window), as_of)
 
 
-def rescore_since(events: DataFrame, mark: dt.datetime, as_of: dt.datetime) -> DataFrame:
-    """Rescore customers with events after ``mark``.
+def rescore_since(events: DataFrame, mark_micros: int, as_of: dt.datetime) -> DataFrame:
+    """Rescore customers with events after the mark (epoch microseconds).
 
     Activity (days, events, types) counts only rows after the mark;
     purchases and revenue use the whole 30-day window; deciles rank the
     rescored customers among themselves.
     """
     window = in_engagement_window(events, as_of)
-    fresh = window.where(F.col("event_time") > _as_of_literal(mark))
+    fresh = window.where(F.unix_micros("event_time") > F.lit(mark_micros))
     return _score(_activity(fresh), _purchase_activity(window), as_of)
 
 
