@@ -38,6 +38,13 @@ def _with_bucket(df: DataFrame, time: str, bucket_ms: int) -> DataFrame:
     return df.withColumn(_B, F.floor(F.unix_millis(F.col(time)) / F.lit(bucket_ms)).cast("long"))
 
 
+def _join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join per-bucket summary values back to the rows; a NULL key matches a NULL key."""
+    s = summary.withColumnRenamed(key, "_seq_key").withColumnRenamed(_B, "_seq_sb")
+    cond = rows[key].eqNullSafe(s["_seq_key"]) & (rows[_B] == s["_seq_sb"])
+    return rows.join(s, cond, "inner").drop("_seq_key", "_seq_sb")
+
+
 def with_neighbours(
     df: DataFrame,
     key: str,
@@ -80,7 +87,7 @@ def with_neighbours(
         cols.append(F.lead("_seq_first").over(ws).alias("_seq_bucket_next"))
     summary = summary.select(key, _B, *cols)
 
-    joined = b.join(summary, on=[key, _B], how="inner")
+    joined = _join_summary(b, summary, key)
     fields = list(dict.fromkeys([time, *carry]))
     out_cols = [F.col(c) for c in df.columns]
     if previous:
@@ -156,7 +163,7 @@ def with_running(
             for name, (kind, _) in aggregates.items()
         ],
     )
-    joined = b.join(summary, on=[key, _B], how="inner")
+    joined = _join_summary(b, summary, key)
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[
