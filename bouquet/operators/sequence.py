@@ -34,15 +34,28 @@ DEFAULT_BUCKET_MS = MS_PER_HOUR
 _B = "_seq_bucket"
 
 
-def _with_bucket(df: DataFrame, time: str, bucket_ms: int) -> DataFrame:
-    return df.withColumn(_B, F.floor(F.unix_millis(F.col(time)) / F.lit(bucket_ms)).cast("long"))
+_K = ["_seq_kv", "_seq_kn"]
 
 
-def _join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """Join per-bucket summary values back to the rows; a NULL key matches a NULL key."""
-    s = summary.withColumnRenamed(key, "_seq_key").withColumnRenamed(_B, "_seq_sb")
-    cond = rows[key].eqNullSafe(s["_seq_key"]) & (rows[_B] == s["_seq_sb"])
-    return rows.join(s, cond, "inner").drop("_seq_key", "_seq_sb")
+def _with_bucket(df: DataFrame, key: str, time: str, bucket_ms: int) -> DataFrame:
+    """Add the time bucket and a non-NULL stand-in for the key.
+
+    The key is replaced by (value or a default, is-NULL flag), so rows with
+    a NULL key form their own group and every window, aggregate and join
+    below uses the same plain columns; the row side therefore keeps its
+    partitioning through the final join.
+    """
+    key_type = df.schema[key].dataType
+    return (
+        df.withColumn("_seq_kv", F.coalesce(F.col(key), F.lit(0).cast(key_type)))
+        .withColumn("_seq_kn", F.col(key).isNull())
+        .withColumn(_B, F.floor(F.unix_millis(F.col(time)) / F.lit(bucket_ms)).cast("long"))
+    )
+
+
+def _join_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Join per-bucket summary values back to the rows on (key stand-in, bucket)."""
+    return rows.join(summary, on=[*_K, _B], how="inner")
 
 
 def with_neighbours(
@@ -66,8 +79,8 @@ def with_neighbours(
     """
     order_fields = list(dict.fromkeys([time, *tiebreak, *carry]))
     row = F.struct(*[F.col(c).alias(c) for c in order_fields])
-    b = _with_bucket(df, time, bucket_ms).withColumn("_seq_row", row)
-    w = Window.partitionBy(key, _B).orderBy(*order_fields)
+    b = _with_bucket(df, key, time, bucket_ms).withColumn("_seq_row", row)
+    w = Window.partitionBy(*_K, _B).orderBy(*order_fields)
     if previous:
         b = b.withColumn("_seq_lag", F.lag("_seq_row").over(w))
     if following:
@@ -78,16 +91,16 @@ def with_neighbours(
         aggs.append(F.max("_seq_row").alias("_seq_last"))
     if following:
         aggs.append(F.min("_seq_row").alias("_seq_first"))
-    summary = b.groupBy(key, _B).agg(*aggs)
-    ws = Window.partitionBy(key).orderBy(_B)
+    summary = b.groupBy(*_K, _B).agg(*aggs)
+    ws = Window.partitionBy(*_K).orderBy(_B)
     cols = []
     if previous:
         cols.append(F.lag("_seq_last").over(ws).alias("_seq_bucket_prev"))
     if following:
         cols.append(F.lead("_seq_first").over(ws).alias("_seq_bucket_next"))
-    summary = summary.select(key, _B, *cols)
+    summary = summary.select(*_K, _B, *cols)
 
-    joined = _join_summary(b, summary, key)
+    joined = _join_summary(b, summary)
     fields = list(dict.fromkeys([time, *carry]))
     out_cols = [F.col(c) for c in df.columns]
     if previous:
@@ -137,24 +150,24 @@ def with_running(
     the sense that each sees the peers before it in an arbitrary order, so
     pass a unique tie-break when that matters.
     """
-    b = _with_bucket(df, time, bucket_ms)
+    b = _with_bucket(df, key, time, bucket_ms)
     for name, (_, c) in aggregates.items():
         b = b.withColumn(f"_run_in_{name}", c if isinstance(c, Column) else F.col(c))
     direction = (lambda c: F.col(c).desc()) if descending else (lambda c: F.col(c).asc())
     w = (
-        Window.partitionBy(key, _B)
+        Window.partitionBy(*_K, _B)
         .orderBy(*[direction(c) for c in [time, *tiebreak]])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     for name, (kind, _) in aggregates.items():
         b = b.withColumn(f"_run_w_{name}", _AGG[kind](f"_run_in_{name}").over(w))
 
-    summary = b.groupBy(key, _B).agg(
+    summary = b.groupBy(*_K, _B).agg(
         *[_AGG[kind](f"_run_in_{name}").alias(f"_run_b_{name}") for name, (kind, _) in aggregates.items()]
     )
-    ws = Window.partitionBy(key).orderBy(direction(_B)).rowsBetween(Window.unboundedPreceding, -1)
+    ws = Window.partitionBy(*_K).orderBy(direction(_B)).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
-        key,
+        *_K,
         _B,
         *[
             (F.sum if kind in ("sum", "count") else _AGG[kind])(f"_run_b_{name}")
@@ -163,7 +176,7 @@ def with_running(
             for name, (kind, _) in aggregates.items()
         ],
     )
-    joined = _join_summary(b, summary, key)
+    joined = _join_summary(b, summary)
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[
