@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from bouquet.operators.sinks import AppendStore, TableStore, publish_view
-from bouquet.plans import campaigns, customers, incremental, quality, staging, trends
+from bouquet.plans import campaigns, customers, forecasting, incremental, markov, quality, staging, trends
 from bouquet.session import checkpoint_dir, scratch_path, use_utc
 from bouquet.sources.raw import RawTables
 
@@ -417,3 +417,23 @@ def build_all_models(
         table = done if done is not None else store.write(builders[name](), tag=tag)
         rows.append((name, "table", table.count()))
     return spark.createDataFrame(rows, _BUILD_SCHEMA)
+
+
+# ---------------------------------------------------------------- attribution and predictions
+
+PROPENSITY_AS_OF = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+FORECAST_AS_OF = dt.datetime(2025, 10, 2, tzinfo=dt.timezone.utc)
+
+
+def markov_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = Models.load(spark, base_dir)
+    return markov.markov_channel_attribution(m.hits, m.events)
+
+
+def purchase_propensity(spark: SparkSession, base_dir: str, as_of: dt.datetime = PROPENSITY_AS_OF) -> DataFrame:
+    return forecasting.purchase_propensity(Models.load(spark, base_dir).events, as_of)
+
+
+def customer_value_forecast(spark: SparkSession, base_dir: str, as_of: dt.datetime = FORECAST_AS_OF) -> DataFrame:
+    m = Models.load(spark, base_dir)
+    return forecasting.customer_value_forecast(m.events, m.orders, as_of)

@@ -257,7 +257,7 @@ def engagement_window_start_ms(as_of: dt.datetime, lookback_days: int = ENGAGEME
     return int((start - dt.datetime(1970, 1, 1)).total_seconds()) * 1000
 
 
-def _as_of_literal(as_of: dt.datetime) -> Column:
+def as_of_literal(as_of: dt.datetime) -> Column:
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
     micros = int(as_of.timestamp() * 1_000_000)
@@ -286,7 +286,7 @@ def _score(activity: DataFrame, purchases: DataFrame, as_of: dt.datetime) -> Dat
         "engagement_score",
         F.col("engagement_decile").cast("long"),
         threshold_ladder("engagement_score", ENGAGEMENT_STEPS, "Minimally Engaged").alias("engagement_tier"),
-        _as_of_literal(as_of).alias("last_updated"),
+        as_of_literal(as_of).alias("last_updated"),
     )
 
 
