@@ -437,3 +437,90 @@ def purchase_propensity(spark: SparkSession, base_dir: str, as_of: dt.datetime =
 def customer_value_forecast(spark: SparkSession, base_dir: str, as_of: dt.datetime = FORECAST_AS_OF) -> DataFrame:
     m = Models.load(spark, base_dir)
     return forecasting.customer_value_forecast(m.events, m.orders, as_of)
+
+
+# ---------------------------------------------------------------- sources, sinks, functions, checks
+
+def source_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw app orders with their declared schema."""
+    return Models.load(spark, base_dir).raw.orders
+
+
+def source_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Models.load(spark, base_dir).raw.customers
+
+
+def source_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Models.load(spark, base_dir).raw.addresses
+
+
+def source_website_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Models.load(spark, base_dir).raw.website_events
+
+
+def source_campaign_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Models.load(spark, base_dir).raw.campaign_events
+
+
+def sink_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the staging events as the session view ``stg_website_events``."""
+    return publish_view(Models.load(spark, base_dir).events, "stg_website_events")
+
+
+def sink_table(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the monthly revenue table as a new committed version and read it back."""
+    store = TableStore(spark, store_root or scratch_path(spark, "monthly-revenue-trends"))
+    return store.write(monthly_revenue_trends(spark, base_dir))
+
+
+def sink_upsert(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Upsert the raw orders into the keyed orders table (replace, insert, keep the rest)."""
+    return flower_orders_merge(spark, base_dir, store_root)
+
+
+def conversion_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visit-to-purchase rate per paid campaign label, rounded to two places."""
+    return campaign_performance_summary(spark, base_dir).select(
+        *staging.LABEL, "purchasers", "total_visits", "visit_to_purchase_rate"
+    )
+
+
+def date_spine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every calendar day from the first to the last valid event."""
+    from pyspark.sql import functions as F
+
+    from bouquet.functions.dates import date_spine as spine
+
+    bounds = Models.load(spark, base_dir).events.agg(
+        F.min(F.to_date("event_time")).alias("lo"), F.max(F.to_date("event_time")).alias("hi")
+    ).first()
+    if bounds["lo"] is None:
+        return spine(spark, "2000-01-02", "2000-01-01")
+    return spine(spark, bounds["lo"], bounds["hi"])
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event ids that occur in more than one raw event row, with their row count."""
+    return quality.check_unique(Models.load(spark, base_dir).raw.website_events, "event_id")
+
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw orders whose declared not-null ``order_id`` is NULL."""
+    return quality.check_not_null(Models.load(spark, base_dir).raw.orders, "order_id")
+
+
+def check_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return data_quality_report(spark, base_dir)
+
+
+def join_events_after(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each paid hit with totals of the customer's strictly later events and purchases."""
+    m = Models.load(spark, base_dir)
+    hits = campaigns.paid(m.hits).select("order_id", "campaign_id", "customer_id", "event_time")
+    return hits.join(campaigns.events_after_each_instant(m.events), ["customer_id", "event_time"], "inner")
+
+
+def agg_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per paid campaign id: customers back on a later day within 7 and 30 days."""
+    m = Models.load(spark, base_dir)
+    return campaigns.retention_by_campaign(campaigns.paid(m.hits), m.events)
