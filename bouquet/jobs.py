@@ -381,6 +381,11 @@ def build_all_models(
     row count.
     """
     m = Models.load(spark, base_dir)
+    # the staged events and hits are read by most tables: keep them for the run
+    from pyspark import StorageLevel
+
+    m.events.persist(StorageLevel.MEMORY_AND_DISK)
+    m.hits.persist(StorageLevel.MEMORY_AND_DISK)
     root = (output_root or scratch_path(spark, "models")).rstrip("/")
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
     tag = run_tag or dt.datetime.now(dt.timezone.utc).strftime("run%Y%m%dT%H%M%S")
@@ -416,6 +421,8 @@ def build_all_models(
         done = store.read(tag=tag)
         table = done if done is not None else store.write(builders[name](), tag=tag)
         rows.append((name, "table", table.count()))
+    m.events.unpersist()
+    m.hits.unpersist()
     return spark.createDataFrame(rows, _BUILD_SCHEMA)
 
 

@@ -81,16 +81,17 @@ def with_neighbours(
     row = F.struct(*[F.col(c).alias(c) for c in order_fields])
     b = _with_bucket(df, key, time, bucket_ms).withColumn("_seq_row", row)
     w = Window.partitionBy(*_K, _B).orderBy(*order_fields)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    aggs = []
     if previous:
         b = b.withColumn("_seq_lag", F.lag("_seq_row").over(w))
+        b = b.withColumn("_seq_bucket_last", F.last("_seq_row").over(whole))
+        aggs.append(F.max("_seq_bucket_last").alias("_seq_last"))
     if following:
         b = b.withColumn("_seq_lead", F.lead("_seq_row").over(w))
-
-    aggs = []
-    if previous:
-        aggs.append(F.max("_seq_row").alias("_seq_last"))
-    if following:
-        aggs.append(F.min("_seq_row").alias("_seq_first"))
+        b = b.withColumn("_seq_bucket_first", F.first("_seq_row").over(whole))
+        aggs.append(F.min("_seq_bucket_first").alias("_seq_first"))
+    # the window's own partitioning serves this aggregate: no second pass over the input
     summary = b.groupBy(*_K, _B).agg(*aggs)
     ws = Window.partitionBy(*_K).orderBy(_B)
     cols = []
@@ -137,11 +138,16 @@ def with_running(
     aggregates: Mapping[str, tuple[str, Column | str]],
     bucket_ms: int = DEFAULT_BUCKET_MS,
     descending: bool = False,
+    key_totals: bool = False,
 ) -> DataFrame:
     """Add running (inclusive, from the key's first row) aggregates.
 
     With ``descending=True`` the order is reversed, which gives suffix
     aggregates: everything from the current row to the key's last row.
+    With ``key_totals=True`` each ``sum`` / ``count`` also gets
+    ``{name}_total`` over the whole key, taken from the per-bucket summary;
+    "everything strictly after" is then ``total - running``, which needs no
+    second pass in reverse order.
 
     ``aggregates`` maps an output name to ``(kind, column)`` with kind one of
     ``sum``, ``count``, ``min``, ``max``.  NULLs are skipped as in SQL; a
@@ -159,11 +165,14 @@ def with_running(
         .orderBy(*[direction(c) for c in [time, *tiebreak]])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for name, (kind, _) in aggregates.items():
         b = b.withColumn(f"_run_w_{name}", _AGG[kind](f"_run_in_{name}").over(w))
+        b = b.withColumn(f"_run_a_{name}", _AGG[kind](f"_run_in_{name}").over(whole))
 
+    # bucket totals come from the same window, so the aggregate needs no second pass
     summary = b.groupBy(*_K, _B).agg(
-        *[_AGG[kind](f"_run_in_{name}").alias(f"_run_b_{name}") for name, (kind, _) in aggregates.items()]
+        *[F.max(f"_run_a_{name}").alias(f"_run_b_{name}") for name in aggregates]
     )
     ws = Window.partitionBy(*_K).orderBy(direction(_B)).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
@@ -175,6 +184,11 @@ def with_running(
             .alias(f"_run_p_{name}")
             for name, (kind, _) in aggregates.items()
         ],
+        *[
+            F.sum(f"_run_b_{name}").over(Window.partitionBy(*_K)).alias(f"_run_t_{name}")
+            for name, (kind, _) in aggregates.items()
+            if key_totals and kind in ("sum", "count")
+        ],
     )
     joined = _join_summary(b, summary)
     return joined.select(
@@ -183,4 +197,9 @@ def with_running(
             _combine(kind, F.col(f"_run_p_{name}"), F.col(f"_run_w_{name}")).alias(name)
             for name, (kind, _) in aggregates.items()
         ],
+        *[
+            F.col(f"_run_t_{name}").alias(f"{name}_total")
+            for name, (kind, _) in aggregates.items()
+            if key_totals and kind in ("sum", "count")
+        ],
     )

@@ -130,42 +130,52 @@ def events_after_each_instant(events: DataFrame) -> DataFrame:
     ``after_purchases`` (distinct purchase ids), ``after_purchase_rows``,
     ``after_purchase_value`` (sum of purchase values over rows) and
     ``after_purchase_values`` (non-NULL purchase values counted).
+
+    Rows are first summed per event id and then per instant; both steps
+    group on the customer and instant, so a single shuffle serves them.
+    "Strictly later" is the customer's total minus the running total up to
+    and including the instant.
     """
-    is_purchase = F.col("event_name") == F.lit(PURCHASE)
-    points = events.groupBy("customer_id", "event_time").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("event_id").alias("n_events"),
-        F.count_distinct(F.when(is_purchase, F.col("event_id"))).alias("n_purchases"),
-        F.sum(F.when(is_purchase, F.lit(1)).otherwise(F.lit(0))).alias("n_purchase_rows"),
-        F.sum(F.when(is_purchase, F.col("event_value"))).alias("purchase_value"),
-        F.count(F.when(is_purchase, F.col("event_value"))).alias("n_purchase_values"),
-    )
-    points = points.withColumn("hour_sum", F.col("n_rows") * hour_index("event_time")).withColumn(
-        "purchase_value0", F.coalesce(F.col("purchase_value"), F.lit(0).cast("decimal(28,2)"))
+    is_purchase = (F.col("event_name") == F.lit(PURCHASE)).cast("int")
+    per_event = (
+        events.repartition("customer_id", "event_time")
+        .groupBy("customer_id", "event_time", "event_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.max(is_purchase).alias("is_purchase"),
+            F.sum(F.when(is_purchase == 1, F.col("event_value"))).alias("value"),
+            F.count(F.when(is_purchase == 1, F.col("event_value"))).alias("values"),
+        )
+    )
+    points = per_event.groupBy("customer_id", "event_time").agg(
+        F.sum("rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.sum("is_purchase").alias("n_purchases"),
+        F.sum(F.col("rows") * F.col("is_purchase")).alias("n_purchase_rows"),
+        F.coalesce(F.sum("value"), F.lit(0).cast("decimal(28,2)")).alias("purchase_value0"),
+        F.sum("values").alias("n_purchase_values"),
     )
+    points = points.withColumn("hour_sum", F.col("n_rows") * hour_index("event_time"))
     stats = ["n_rows", "hour_sum", "n_events", "n_purchases", "n_purchase_rows", "purchase_value0", "n_purchase_values"]
-    suffix = with_running(
+    running = with_running(
         points,
         key="customer_id",
         time="event_time",
         tiebreak=[],
-        aggregates={f"suffix_{s}": ("sum", s) for s in stats},
-        descending=True,
+        aggregates={f"upto_{s}": ("sum", s) for s in stats},
+        key_totals=True,
     )
-    return suffix.select(
-        "customer_id",
-        "event_time",
-        *[(F.col(f"suffix_{s}") - F.col(s)).alias(s) for s in stats],
-    ).select(
+    after = {s: F.col(f"upto_{s}_total") - F.col(f"upto_{s}") for s in stats}
+    return running.select(
         "customer_id",
         "event_time",
-        F.col("n_rows").cast("long").alias("after_rows"),
-        F.col("hour_sum").cast("long").alias("after_hour_sum"),
-        F.col("n_events").cast("long").alias("after_events"),
-        F.col("n_purchases").cast("long").alias("after_purchases"),
-        F.col("n_purchase_rows").cast("long").alias("after_purchase_rows"),
-        F.col("purchase_value0").cast("decimal(38,2)").alias("after_purchase_value"),
-        F.col("n_purchase_values").cast("long").alias("after_purchase_values"),
+        after["n_rows"].cast("long").alias("after_rows"),
+        after["hour_sum"].cast("long").alias("after_hour_sum"),
+        after["n_events"].cast("long").alias("after_events"),
+        after["n_purchases"].cast("long").alias("after_purchases"),
+        after["n_purchase_rows"].cast("long").alias("after_purchase_rows"),
+        after["purchase_value0"].cast("decimal(38,2)").alias("after_purchase_value"),
+        after["n_purchase_values"].cast("long").alias("after_purchase_values"),
     )
 
 
@@ -214,17 +224,21 @@ def engagement_by_campaign(paid_hits: DataFrame, after: DataFrame) -> DataFrame:
     """Per campaign id: later events, engaged customers and mean hours to them.
 
     ``avg_hours_to_first_event`` averages the hour boundaries crossed over
-    every (hit row, later event row) pair, as the pair join would.
+    every (hit row, later event row) pair, as the pair join would.  The
+    distinct counts use each customer's earliest hit of the campaign, taken
+    with ``min_by`` from the same join, so hits and totals are joined once.
     """
-    pairs = _hits_with_after(paid_hits, after).groupBy("campaign_id").agg(
+    per_customer = _hits_with_after(paid_hits, after).groupBy("campaign_id", "customer_id").agg(
         F.sum("after_rows").alias("pairs"),
         F.sum(F.col("after_hour_sum") - F.col("after_rows") * hour_index("event_time")).alias("hour_gaps"),
+        F.min_by(F.struct("after_events", "after_rows"), F.col("event_time")).alias("first"),
     )
-    firsts = _hits_with_after(_first_hits(paid_hits), after).groupBy("campaign_id").agg(
-        F.sum("after_events").alias("post_events"),
-        F.count(F.when(F.col("after_rows") > 0, F.lit(1))).alias("engaged"),
+    joined = per_customer.groupBy("campaign_id").agg(
+        F.sum("pairs").alias("pairs"),
+        F.sum("hour_gaps").alias("hour_gaps"),
+        F.sum("first.after_events").alias("post_events"),
+        F.count(F.when(F.col("first.after_rows") > 0, F.lit(1))).alias("engaged"),
     )
-    joined = pairs.join(firsts, on="campaign_id", how="inner")
     has_pairs = F.col("pairs") > 0
     return joined.select(
         "campaign_id",
@@ -287,18 +301,22 @@ def purchases_after_visit(paid_hits: DataFrame, after: DataFrame) -> DataFrame:
     """Per campaign id: purchases strictly after a hit.
 
     ``total_revenue`` adds a purchase's value once per earlier hit row, as a
-    pair join does; the counts are distinct.  NULL without pairs.
+    pair join does; the counts are distinct and use each customer's
+    earliest hit.  NULL without pairs.
     """
-    pairs = _hits_with_after(paid_hits, after).groupBy("campaign_id").agg(
+    per_customer = _hits_with_after(paid_hits, after).groupBy("campaign_id", "customer_id").agg(
         F.sum("after_purchase_rows").alias("pairs"),
         F.sum("after_purchase_values").alias("valued_pairs"),
         F.sum("after_purchase_value").alias("revenue"),
+        F.min_by(F.col("after_purchases"), F.col("event_time")).alias("first_purchases"),
     )
-    firsts = _hits_with_after(_first_hits(paid_hits), after).groupBy("campaign_id").agg(
-        F.sum("after_purchases").alias("n_purchases"),
-        F.count(F.when(F.col("after_purchases") > 0, F.lit(1))).alias("n_purchasers"),
+    joined = per_customer.groupBy("campaign_id").agg(
+        F.sum("pairs").alias("pairs"),
+        F.sum("valued_pairs").alias("valued_pairs"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("first_purchases").alias("n_purchases"),
+        F.count(F.when(F.col("first_purchases") > 0, F.lit(1))).alias("n_purchasers"),
     )
-    joined = pairs.join(firsts, on="campaign_id", how="inner")
     has_pairs = F.col("pairs") > 0
     return joined.select(
         "campaign_id",
