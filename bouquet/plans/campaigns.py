@@ -701,13 +701,15 @@ def time_to_first_purchase(hits: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def approx_campaign_reach(hits: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per paid campaign id and UTC month (HyperLogLog++)."""
+def approx_campaign_reach(hits: DataFrame) -> DataFrame:
+    """Approximate distinct customers per paid campaign id and UTC month (HLL sketches)."""
+    from bouquet.plans.trends import approx_distinct
+
     return (
         paid(hits)
         .groupBy("campaign_id", month_start_date("event_time").alias("visit_month"))
         .agg(
-            F.approx_count_distinct("customer_id", relative_sd).cast("long").alias("approx_reach"),
+            approx_distinct("customer_id").alias("approx_reach"),
             F.count(F.lit(1)).cast("long").alias("hit_rows"),
         )
     )

@@ -238,10 +238,23 @@ def basket_mix_monthly(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_visitors(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per UTC day and platform (HyperLogLog++), exact row counts."""
+HLL_LG_K = 14  # 2^14 buckets: about 0.8% standard error once a sketch leaves its exact small-set mode
+
+
+def approx_distinct(column: str, lg_config_k: int = HLL_LG_K) -> Column:
+    """Approximate distinct count from a mergeable HLL sketch (Apache DataSketches).
+
+    Small sets are kept as lists of 26-bit coupons, so they are counted
+    almost exactly; large ones switch to HLL registers.  Sketches combine
+    map-side, so no group's values are gathered in one place.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_config_k)).cast("long")
+
+
+def approx_daily_unique_visitors(events: DataFrame) -> DataFrame:
+    """Approximate distinct customers per UTC day and platform, with exact row counts."""
     return events.groupBy(utc_date("event_time").alias("metric_date"), "platform").agg(
-        F.approx_count_distinct("customer_id", relative_sd).cast("long").alias("approx_users"),
+        approx_distinct("customer_id").alias("approx_users"),
         F.count(F.lit(1)).cast("long").alias("events"),
     )
 
