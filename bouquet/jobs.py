@@ -67,11 +67,18 @@ class Models:
 
 
 def stg_website_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Models.load(spark, base_dir).events
+    """Validated events, published as the session view ``stg_website_events``."""
+    return publish_view(Models.load(spark, base_dir).events, "stg_website_events")
 
 
 def stg_flower_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Models.load(spark, base_dir).orders
+    """Validated orders, published as the session view ``stg_flower_orders``."""
+    return publish_view(Models.load(spark, base_dir).orders, "stg_flower_orders")
+
+
+def _stored(spark: SparkSession, df: DataFrame, store_root: str | None) -> DataFrame:
+    """``df`` itself, or, given a table folder, ``df`` committed there as the new version."""
+    return df if store_root is None else TableStore(spark, store_root).write(df)
 
 
 def stg_marketing_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,8 +108,8 @@ def invalid_order_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- campaigns
 
 
-def agg_events_and_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return campaigns.agg_events_and_campaigns(Models.load(spark, base_dir).hit_counts)
+def agg_events_and_campaigns(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    return _stored(spark, campaigns.agg_events_and_campaigns(Models.load(spark, base_dir).hit_counts), store_root)
 
 
 def agg_events_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,9 +175,9 @@ def approx_campaign_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trends
 
 
-def monthly_revenue_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_revenue_trends(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     m = Models.load(spark, base_dir)
-    return trends.monthly_revenue_trends(m.orders, m.hits)
+    return _stored(spark, trends.monthly_revenue_trends(m.orders, m.hits), store_root)
 
 
 def platform_performance_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,13 +237,20 @@ def repeat_purchase_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_engagement_score(
-    spark: SparkSession, base_dir: str, as_of: dt.datetime = ENGAGEMENT_AS_OF
+    spark: SparkSession,
+    base_dir: str,
+    as_of: dt.datetime = ENGAGEMENT_AS_OF,
+    store_root: str | None = None,
 ) -> DataFrame:
-    """Engagement scores at ``as_of``; the 30-day window is pushed into the event scan."""
+    """Engagement scores at ``as_of``; the 30-day window is pushed into the event scan.
+
+    Given ``store_root``, the scores replace the stored table as a new
+    committed version (keyed by ``customer_id``).
+    """
     m = Models.load(spark, base_dir)
     start = customers.engagement_window_start_ms(as_of)
     events = staging.stg_website_events(m.raw.website_events, min_event_time_ms=start)
-    return customers.user_engagement_score(events, as_of)
+    return _stored(spark, customers.user_engagement_score(events, as_of), store_root)
 
 
 def customer_rfm_segments(spark: SparkSession, base_dir: str, as_of: dt.date = RFM_AS_OF) -> DataFrame:

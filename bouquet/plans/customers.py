@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bouquet.functions.columns import (
-    MS_PER_DAY,
     conditional_count_distinct,
     conditional_sum,
     conversion_rate,
@@ -587,20 +586,3 @@ def order_purchase_reconciliation(orders: DataFrame, events: DataFrame) -> DataF
         status.alias("status"),
     )
 
-
-__all__ = [
-    "MS_PER_DAY",
-    "customer_identity_clusters",
-    "customer_profile_360",
-    "customer_purchase_sequence",
-    "customer_rfm_segments",
-    "event_transition_matrix",
-    "monthly_cohort_retention",
-    "order_purchase_reconciliation",
-    "product_affinity_analysis",
-    "repeat_purchase_analysis",
-    "rescore_since",
-    "upsert",
-    "user_engagement_score",
-    "web_sessions",
-]
