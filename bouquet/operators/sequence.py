@@ -203,3 +203,58 @@ def with_running(
             if key_totals and kind in ("sum", "count")
         ],
     )
+
+
+def with_sessions(
+    df: DataFrame,
+    key: str,
+    time: str,
+    tiebreak: Sequence[str],
+    gap_ms: int,
+    name: str = "session_no",
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+) -> DataFrame:
+    """Number each key's visits: a new one starts when the gap to the previous row exceeds ``gap_ms``.
+
+    One bucketed pass: inside a bucket the window counts gaps between
+    consecutive rows; the per-bucket summary (first and last time, number of
+    inner gaps) tells, through a window over buckets, whether the bucket's
+    first row opens a visit and how many visits started before the bucket.
+    The first row of a key opens visit 1.
+    """
+    b = _with_bucket(df, key, time, bucket_ms)
+    w = Window.partitionBy(*_K, _B).orderBy(time, *tiebreak)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gap = F.unix_millis(F.col(time)) - F.unix_millis(F.lag(time).over(w))
+    b = b.withColumn("_ss_inner", F.when(gap > F.lit(gap_ms), F.lit(1)).otherwise(F.lit(0)))
+    b = (
+        b.withColumn("_ss_local", F.sum("_ss_inner").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_ss_first", F.first(time).over(whole))
+        .withColumn("_ss_last", F.last(time).over(whole))
+        .withColumn("_ss_inner_all", F.sum("_ss_inner").over(whole))
+    )
+    summary = b.groupBy(*_K, _B).agg(
+        F.max("_ss_first").alias("_ss_bfirst"),
+        F.max("_ss_last").alias("_ss_blast"),
+        F.max("_ss_inner_all").alias("_ss_binner"),
+    )
+    wb = Window.partitionBy(*_K).orderBy(_B)
+    prev_last = F.lag("_ss_blast").over(wb)
+    opens = F.when(
+        prev_last.isNull() | ((F.unix_millis("_ss_bfirst") - F.unix_millis(prev_last)) > F.lit(gap_ms)), F.lit(1)
+    ).otherwise(F.lit(0))
+    summary = summary.select(*_K, _B, opens.alias("_ss_opens"), "_ss_binner")
+    summary = summary.select(
+        *_K,
+        _B,
+        "_ss_opens",
+        F.coalesce(
+            F.sum(F.col("_ss_opens") + F.col("_ss_binner")).over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_ss_before"),
+    )
+    joined = _join_summary(b, summary)
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        (F.col("_ss_before") + F.col("_ss_opens") + F.col("_ss_local")).cast("long").alias(name),
+    )

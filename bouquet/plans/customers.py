@@ -26,7 +26,7 @@ from bouquet.functions.columns import (
     utc_date,
 )
 from bouquet.operators.ranking import with_ntile
-from bouquet.operators.sequence import with_neighbours, with_running
+from bouquet.operators.sequence import with_neighbours, with_running, with_sessions
 from bouquet.plans.staging import PAGE_HIT, PURCHASE
 
 MIN_TRANSITION_SUPPORT = 5
@@ -448,18 +448,7 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     ev = distinct_events(events).select(
         "customer_id", "event_time", "event_id", "event_name", "event_value", "platform"
     )
-    seq = with_neighbours(ev, key="customer_id", time="event_time", tiebreak=["event_id"], carry=[])
-    gap = F.unix_millis("event_time") - F.unix_millis("prev_event_time")
-    starts = seq.withColumn(
-        "_new", F.when(~F.col("has_prev") | (gap > F.lit(gap_ms)), F.lit(1)).otherwise(F.lit(0))
-    ).drop("has_prev", "prev_event_time")
-    return with_running(
-        starts,
-        key="customer_id",
-        time="event_time",
-        tiebreak=["event_id"],
-        aggregates={"session_no": ("sum", "_new")},
-    )
+    return with_sessions(ev, key="customer_id", time="event_time", tiebreak=["event_id"], gap_ms=gap_ms)
 
 
 def summarize_sessions(sessioned: DataFrame) -> DataFrame:

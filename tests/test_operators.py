@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bouquet.operators.ranking import percent_rank_from, with_ntile, with_value_rank
-from bouquet.operators.sequence import with_neighbours, with_running
+from bouquet.operators.sequence import with_neighbours, with_running, with_sessions
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +102,15 @@ def test_ntile_matches_spark(spark, n, tiles):
 def test_ntile_of_empty_table(spark):
     df = spark.createDataFrame([], "id long, v long")
     assert with_ntile(df, 10, [F.col("v"), F.col("id")], "tile").count() == 0
+
+
+@pytest.mark.parametrize("gap_ms", [0, 2_000, 5_000])
+def test_sessions_match_gap_flags_and_running_count(spark, timeline, gap_ms):
+    uniq = timeline.dropDuplicates(["event_id"])
+    got = with_sessions(uniq, "customer_id", "t", ["event_id"], gap_ms, bucket_ms=1_000)
+    w = Window.partitionBy("customer_id").orderBy("t", "event_id")
+    gap = F.unix_millis("t") - F.unix_millis(F.lag("t").over(w))
+    flagged = uniq.withColumn("new", F.when(F.lag("t").over(w).isNull() | (gap > gap_ms), 1).otherwise(0))
+    want = flagged.withColumn("session_no", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    cols = ["customer_id", "event_id", "session_no"]
+    assert _collect(got, cols) == _collect(want, cols)
