@@ -679,16 +679,17 @@ def time_to_first_purchase(hits: DataFrame, events: DataFrame) -> DataFrame:
             (F.unix_millis("next_purchase") - F.unix_millis("event_time")).cast("double") / F.lit(3_600_000.0)
         ).alias("hours"),
     )
-    stats = conv.groupBy("campaign_id").agg(
+    # one ordered table feeds both the statistics and the median pick, so the
+    # as-of lookup above runs once and its range exchange is reused
+    ordered = with_global_position(conv, [F.col("campaign_id"), F.col("hours"), F.col("customer_id")])
+    stats = ordered.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("converters"),
         F.avg("hours").alias("mean_hours"),
         F.max("hours").alias("max_hours"),
+        F.min("position").alias("_start"),
     )
-    ordered = with_global_position(conv, [F.col("campaign_id"), F.col("hours"), F.col("customer_id")])
-    starts = ordered.groupBy("campaign_id").agg(F.min("position").alias("_start"))
     medians = (
-        ordered.join(starts, "campaign_id")
-        .join(stats.select("campaign_id", "converters"), "campaign_id")
+        ordered.join(stats.select("campaign_id", "_start", "converters"), "campaign_id")
         .where(F.col("position") == F.col("_start") + F.ceil(F.col("converters") / F.lit(2)) - 1)
         .select("campaign_id", F.col("hours").alias("median_hours"))
     )
