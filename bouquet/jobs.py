@@ -82,26 +82,32 @@ def _stored(spark: SparkSession, df: DataFrame, store_root: str | None) -> DataF
 
 
 def stg_marketing_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ad deliveries rolled up per campaign label: span, delivery count, spend and ad ids."""
     return Models.load(spark, base_dir).campaigns
 
 
 def stg_website_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page hits labelled with every ad label of their campaign, or organic."""
     return Models.load(spark, base_dir).hits
 
 
 def stg_web_events_per_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Joined hit rows per campaign label, platform and exact instant."""
     return Models.load(spark, base_dir).hit_counts
 
 
 def stg_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with each of their page-hit labels and their address, one row per customer and hit label."""
     return Models.load(spark, base_dir).customers
 
 
 def invalid_event_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw events that validation drops, with the first failed check."""
     return staging.invalid_events(Models.load(spark, base_dir).raw.website_events)
 
 
 def invalid_order_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw orders that validation drops, with the first failed check."""
     return staging.invalid_orders(Models.load(spark, base_dir).raw.orders)
 
 
@@ -109,66 +115,80 @@ def invalid_order_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def agg_events_and_campaigns(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Joined hit traffic per campaign name and platform."""
     return _stored(spark, campaigns.agg_events_and_campaigns(Models.load(spark, base_dir).hit_counts), store_root)
 
 
 def agg_events_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every traffic row ranked, tiered by percent rank and compared with its tier and the total."""
     return campaigns.agg_events_ranked(Models.load(spark, base_dir).hit_counts)
 
 
 def campaign_tier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and traffic statistics of each performance tier."""
     return campaigns.campaign_tier_summary(Models.load(spark, base_dir).hit_counts)
 
 
 def campaign_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per paid label: reach, activity span, engagement after a visit and day-7 / day-30 return."""
     m = Models.load(spark, base_dir)
     return campaigns.campaign_comparison(m.hits, m.events)
 
 
 def campaign_performance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per paid label: visitors, spend, purchases after a visit, conversion and return on spend."""
     m = Models.load(spark, base_dir)
     return campaigns.campaign_performance_summary(m.hits, m.events, m.raw.campaign_events)
 
 
 def marketing_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-touch, last-touch and blended revenue per credited campaign label."""
     m = Models.load(spark, base_dir)
     return campaigns.marketing_channel_attribution(m.hits, m.events)
 
 
 def purchase_first_touch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each purchase with the earliest paid hit at or before it."""
     m = Models.load(spark, base_dir)
     return campaigns.purchase_first_touch(m.hits, m.events)
 
 
 def purchase_last_touch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each purchase with the latest paid hit at or before it."""
     m = Models.load(spark, base_dir)
     return campaigns.purchase_last_touch(m.hits, m.events)
 
 
 def campaign_roi_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One scorecard per paid campaign id: spend, visitors, day-30 return, attributed revenue."""
     m = Models.load(spark, base_dir)
     return campaigns.campaign_roi_overview(m.hits, m.events, m.raw.campaign_events)
 
 
 def campaign_daily_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily spend and deliveries per campaign id next to paid visitors and last-touch revenue."""
     m = Models.load(spark, base_dir)
     return campaigns.campaign_daily_spend(m.hits, m.events, m.raw.campaign_events)
 
 
 def campaign_label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Campaign ids carrying more than one (name, type) label, one row per label."""
     return campaigns.campaign_label_conflicts(Models.load(spark, base_dir).raw.campaign_events)
 
 
 def campaign_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers shared by each pair of paid campaign ids, with reach and Jaccard index."""
     return campaigns.campaign_overlap(Models.load(spark, base_dir).hits)
 
 
 def time_to_first_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per paid campaign id: hours from a customer's first hit to their next purchase."""
     m = Models.load(spark, base_dir)
     return campaigns.time_to_first_purchase(m.hits, m.events)
 
 
 def approx_campaign_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct customers per paid campaign id and month."""
     return campaigns.approx_campaign_reach(Models.load(spark, base_dir).hits)
 
 
@@ -176,11 +196,13 @@ def approx_campaign_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_revenue_trends(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Monthly item revenue, buyers and orders per platform with visits, running totals and growth."""
     m = Models.load(spark, base_dir)
     return _stored(spark, trends.monthly_revenue_trends(m.orders, m.hits), store_root)
 
 
 def platform_performance_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scorecard per platform: visitors, campaigns, activity, purchases, revenue and rates."""
     m = Models.load(spark, base_dir)
     return trends.platform_performance_metrics(m.hits, m.events)
 
@@ -191,28 +213,34 @@ def rolling_metrics(
     start_date: dt.date | str = trends.ROLLING_START,
     end_date: dt.date | str = trends.ROLLING_END,
 ) -> DataFrame:
+    """Gap-free daily visitors, revenue and active users with 7- and 30-day frames."""
     m = Models.load(spark, base_dir)
     return trends.rolling_metrics(spark, m.hits, m.events, start_date, end_date)
 
 
 def weekly_growth_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly visitors per platform and campaign type with the platform's week and growth."""
     m = Models.load(spark, base_dir)
     return trends.weekly_growth_metrics(m.hits, m.events)
 
 
 def daily_platform_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily active users, events, purchases and purchase revenue per platform."""
     return trends.daily_platform_metrics(Models.load(spark, base_dir).events)
 
 
 def basket_mix_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly flowers / vases / chocolates revenue per platform and their shares."""
     return trends.basket_mix_monthly(Models.load(spark, base_dir).orders)
 
 
 def approx_daily_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct customers per day and platform, with exact event counts."""
     return trends.approx_daily_unique_visitors(Models.load(spark, base_dir).events)
 
 
 def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per month and platform."""
     return trends.approx_order_value_quantiles(Models.load(spark, base_dir).orders)
 
 
@@ -220,18 +248,22 @@ def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def product_affinity_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three-step event paths per customer time line, seen more than five times."""
     return customers.product_affinity_analysis(Models.load(spark, base_dir).events)
 
 
 def event_transition_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transition counts and probabilities between consecutive event names."""
     return customers.event_transition_matrix(Models.load(spark, base_dir).events)
 
 
 def customer_purchase_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each purchase row numbered per customer with the gap and change from the previous one."""
     return customers.customer_purchase_sequence(Models.load(spark, base_dir).events)
 
 
 def repeat_purchase_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase history per customer joined to the customer's staging rows."""
     m = Models.load(spark, base_dir)
     return customers.repeat_purchase_analysis(m.events, m.customers)
 
@@ -254,28 +286,34 @@ def user_engagement_score(
 
 
 def customer_rfm_segments(spark: SparkSession, base_dir: str, as_of: dt.date = RFM_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary quintile scores of purchasing customers as of a date."""
     return customers.customer_rfm_segments(Models.load(spark, base_dir).events, as_of)
 
 
 def monthly_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers by month of first purchase and how many buy again N months later."""
     return customers.monthly_cohort_retention(Models.load(spark, base_dir).events)
 
 
 def customer_profile_360(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per customer account with identity, address, activity, purchases and orders."""
     m = Models.load(spark, base_dir)
     return customers.customer_profile_360(m.raw.customers, m.raw.addresses, m.events, m.orders, m.hits)
 
 
 def web_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits split by more than 30 minutes of inactivity, one row each."""
     return customers.web_sessions(Models.load(spark, base_dir).events)
 
 
 def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts linked by normalised email or shared address, as connected groups."""
     checkpoint_dir(spark)
     return customers.customer_identity_clusters(Models.load(spark, base_dir).raw.customers)
 
 
 def order_purchase_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """App orders against site purchases per customer and day, with a status."""
     m = Models.load(spark, base_dir)
     return customers.order_purchase_reconciliation(m.orders, m.events)
 
@@ -300,11 +338,13 @@ def _tested_relations(m: Models, spark: SparkSession) -> dict[str, DataFrame]:
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 25 declared uniqueness and not-null tests with their failing counts."""
     m = Models.load(spark, base_dir)
     return quality.data_quality_report(_tested_relations(m, spark))
 
 
 def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every repeated value of the columns declared unique."""
     m = Models.load(spark, base_dir)
     return quality.duplicate_key_report(_tested_relations(m, spark))
 
@@ -447,15 +487,18 @@ FORECAST_AS_OF = dt.datetime(2025, 10, 2, tzinfo=dt.timezone.utc)
 
 
 def markov_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Campaign credit by removal effect in a Markov chain of touch journeys."""
     m = Models.load(spark, base_dir)
     return markov.markov_channel_attribution(m.hits, m.events)
 
 
 def purchase_propensity(spark: SparkSession, base_dir: str, as_of: dt.datetime = PROPENSITY_AS_OF) -> DataFrame:
+    """Probability that each active customer purchases in the next 30 days."""
     return forecasting.purchase_propensity(Models.load(spark, base_dir).events, as_of)
 
 
 def customer_value_forecast(spark: SparkSession, base_dir: str, as_of: dt.datetime = FORECAST_AS_OF) -> DataFrame:
+    """Forecast purchase value of each active customer over the next 90 days."""
     m = Models.load(spark, base_dir)
     return forecasting.customer_value_forecast(m.events, m.orders, as_of)
 
@@ -468,18 +511,22 @@ def source_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw customer accounts with their declared schema."""
     return Models.load(spark, base_dir).raw.customers
 
 
 def source_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw postal addresses with their declared schema."""
     return Models.load(spark, base_dir).raw.addresses
 
 
 def source_website_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw site events with their declared schema."""
     return Models.load(spark, base_dir).raw.website_events
 
 
 def source_campaign_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw ad deliveries with their declared schema."""
     return Models.load(spark, base_dir).raw.campaign_events
 
 
@@ -531,6 +578,7 @@ def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alias of the data-quality report: every declared test with its failing count."""
     return data_quality_report(spark, base_dir)
 
 
