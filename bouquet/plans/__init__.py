@@ -1,0 +1 @@
+"""The published tables, as functions from DataFrames to DataFrames."""

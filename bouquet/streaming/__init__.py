@@ -1,0 +1 @@
+"""Structured Streaming feeds over raw files landing in a folder."""
