@@ -27,6 +27,14 @@ from bouquet.plans import staging
 from bouquet.session import scratch_path, use_utc
 from bouquet.sources.raw import CAMPAIGN_EVENTS, ORDERS, RAW_SCHEMAS, WEBSITE_EVENTS, read_raw
 
+HIT_COUNTS_SCHEMA = "campaign_name string, platform string, distinct_events bigint"
+DAILY_REVENUE_SCHEMA = "metric_date date, platform string, purchases bigint, revenue decimal(28,2)"
+SESSIONS_SCHEMA = (
+    "customer_id bigint, session_start timestamp, session_end timestamp, events bigint, page_hits bigint, "
+    "purchases bigint, revenue decimal(28,2), first_platform string, converted boolean"
+)
+HOURLY_HITS_SCHEMA = "hour_start timestamp, platform string, page_hits bigint"
+
 SESSION_GAP = "1800001 milliseconds"  # times are whole milliseconds: a gap of exactly 30 minutes continues a visit
 LATENESS = "2 hours"
 
@@ -237,11 +245,27 @@ def _await(*qs: StreamingQuery) -> None:
         q.awaitTermination()
 
 
+def _stored_or_empty(spark: SparkSession, store_root: str, schema: str) -> DataFrame:
+    """The newest committed version, or an empty table when no batch has run yet."""
+    table = TableStore(spark, store_root).read()
+    return table if table is not None else spark.createDataFrame([], schema)
+
+
+def _files_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A file sink's committed rows, or an empty table when no batch has run yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as missing:  # the sink folder exists only after the first batch
+        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def stream_stage_website_events(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     root = scratch_path(spark, "stream-stage-events")
     _await(start_stage_website_events(spark, _events_glob(base_dir), f"{root}/table", f"{root}/checkpoint", True))
-    return spark.read.parquet(f"{root}/table")
+    return _files_or_empty(spark, f"{root}/table", staging.stg_website_events(spark.createDataFrame([], RAW_SCHEMAS[WEBSITE_EVENTS])).schema)
 
 
 def stream_campaign_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,14 +273,14 @@ def stream_campaign_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-hit-counts")
     ads = read_raw(spark, base_dir, CAMPAIGN_EVENTS)
     _await(start_campaign_hit_counts(spark, _events_glob(base_dir), ads, f"{root}/table", f"{root}/checkpoint", True))
-    return TableStore(spark, f"{root}/table").read()
+    return _stored_or_empty(spark, f"{root}/table", HIT_COUNTS_SCHEMA)
 
 
 def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     root = scratch_path(spark, "stream-daily-revenue")
     _await(start_daily_revenue(spark, _events_glob(base_dir), f"{root}/table", f"{root}/checkpoint", True))
-    return TableStore(spark, f"{root}/table").read()
+    return _stored_or_empty(spark, f"{root}/table", DAILY_REVENUE_SCHEMA)
 
 
 def stream_orders_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -264,21 +288,21 @@ def stream_orders_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-orders")
     source = f"{base_dir.rstrip('/')}/{ORDERS}*.parquet"
     _await(*start_orders_ingest(spark, source, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint", True))
-    return spark.read.parquet(f"{root}/clean")
+    return _files_or_empty(spark, f"{root}/clean", staging.stg_flower_orders(spark.createDataFrame([], RAW_SCHEMAS[ORDERS])).schema)
 
 
 def stream_web_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     root = scratch_path(spark, "stream-sessions")
     _await(start_web_sessions(spark, _events_glob(base_dir), f"{root}/table", f"{root}/checkpoint", True))
-    return TableStore(spark, f"{root}/table").read()
+    return _stored_or_empty(spark, f"{root}/table", SESSIONS_SCHEMA)
 
 
 def stream_late_event_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     root = scratch_path(spark, "stream-hourly-hits")
     _await(start_late_event_watermark(spark, _events_glob(base_dir), f"{root}/table", f"{root}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{root}/table")
+    return _files_or_empty(spark, f"{root}/table", HOURLY_HITS_SCHEMA)
 
 
 __all__ = [

@@ -130,3 +130,16 @@ def test_empty_inputs_give_empty_tables(spark, scratch):
                  "customer_rfm_segments", "product_affinity_analysis", "time_to_first_purchase"]:
         assert getattr(jobs, name)(spark, base).count() == 0, name
     assert jobs.rolling_metrics(spark, base).count() == 2192
+
+
+def test_streams_over_an_empty_landing_folder(spark, scratch):
+    import os
+
+    from bouquet.streaming import feeds
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for name in ["stream_campaign_hit_counts", "stream_daily_revenue", "stream_web_sessions", "stream_late_event_watermark"]:
+        if name == "stream_campaign_hit_counts":
+            write_tables(spark, landing, {"raw_marketing_campaign_events": []})
+        assert getattr(feeds, name)(spark, landing).count() == 0, name
