@@ -81,7 +81,9 @@ def agg_events_ranked(hit_counts: DataFrame) -> DataFrame:
 
     Ranks come from a histogram of the counts (see
     :func:`bouquet.operators.ranking.with_value_rank`).  The tier table has
-    at most four rows, so it is broadcast.
+    at most four rows, so it is broadcast.  The result has one row per
+    traffic row and is left unsorted (sort by ``event_rank`` when reading);
+    a final global sort would add a full shuffle of the table.
     """
     tiered = _tiered(hit_counts)
     stats = _tier_stats(tiered)
@@ -252,7 +254,8 @@ def campaign_comparison(hits: DataFrame, events: DataFrame) -> DataFrame:
     """Per paid label: reach, span, later engagement and day-7 / day-30 return.
 
     Engagement and retention are computed per campaign id (over the hits of
-    every label of that id) and repeated on each of its labels.
+    every label of that id) and repeated on each of its labels.  Ordered by
+    reach, largest first.
     """
     h = paid(hits)
     metrics = h.groupBy(*LABEL).agg(
@@ -286,7 +289,7 @@ def campaign_comparison(hits: DataFrame, events: DataFrame) -> DataFrame:
             "day_30_retention_rate"
         ),
         safe_divide("total_post_visit_events", "engaged_customers").alias("avg_events_per_engaged_user"),
-    )
+    ).orderBy(F.col("total_customers").desc())
 
 
 def ad_costs(raw_ads: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def product_affinity_analysis(events: DataFrame, min_support: int = MIN_TRANSITI
     Repeated rows stay in the time line.  A customer's first row has no
     path; the last row's path ends in NULL.  Paths seen ``min_support`` times
     or fewer are dropped.  ``transition_probability`` is a percentage of all
-    rows with the previous event's name.
+    rows with the previous event's name.  Ordered by count, largest first.
     """
     seq = with_neighbours(
         events.select("customer_id", "event_time", "event_id", "event_name"),
@@ -90,7 +90,7 @@ def product_affinity_analysis(events: DataFrame, min_support: int = MIN_TRANSITI
         F.col("prev_event_total").cast("long"),
         F.col("current_event_total").cast("long"),
         conversion_rate("transition_count", "prev_event_total").alias("transition_probability"),
-    )
+    ).orderBy(F.col("transition_count").desc())
 
 
 def event_transition_matrix(events: DataFrame) -> DataFrame:

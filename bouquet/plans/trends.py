@@ -130,6 +130,7 @@ def rolling_metrics(
     data outside is ignored.  Frames count calendar days, are shorter at
     the start and include idle days.  The moving windows run over the
     calendar table, one row per day, which is bounded by the date range.
+    Ordered by date, latest first.
     """
     spine = date_spine(spark, start_date, end_date).withColumnRenamed("date_day", "metric_date")
     visitors = hits.groupBy(utc_date("event_time").alias("metric_date")).agg(
@@ -160,7 +161,7 @@ def rolling_metrics(
     )
     return out.withColumn(
         "rolling_30d_revenue_per_order", safe_divide("rolling_30d_revenue", "rolling_30d_orders")
-    )
+    ).orderBy(F.col("metric_date").desc())
 
 
 def weekly_growth_metrics(hits: DataFrame, events: DataFrame) -> DataFrame:
@@ -168,7 +169,8 @@ def weekly_growth_metrics(hits: DataFrame, events: DataFrame) -> DataFrame:
 
     Platform activity is repeated on each campaign-type row of the week.
     ``prev_week_revenue`` is the previous row of the platform ordered by
-    (week, type), so it is usually the same week's revenue.
+    (week, type), so it is usually the same week's revenue.  Ordered by week,
+    latest first, then platform with NULLs last.
     """
     visits = hits.groupBy(week_start("event_time").alias("week_start"), "platform", "campaign_type").agg(
         F.count_distinct("customer_id").alias("new_visits")
@@ -198,7 +200,7 @@ def weekly_growth_metrics(hits: DataFrame, events: DataFrame) -> DataFrame:
         *out.columns,
         growth_rate("new_visits", "prev_week_visits").alias("visit_growth_rate"),
         safe_divide("weekly_revenue", "new_visits").alias("revenue_per_visit"),
-    )
+    ).orderBy(F.col("week_start").desc(), F.col("platform").asc_nulls_last())
 
 
 def daily_platform_metrics(events: DataFrame) -> DataFrame:
