@@ -351,10 +351,12 @@ def customer_rfm_segments(events: DataFrame, as_of: dt.date) -> DataFrame:
         F.sum("event_value").cast("decimal(28,2)").alias("monetary"),
     )
     cid = F.col("customer_id").asc()
-    r = with_ntile(per, 5, [F.col("recency_days").desc(), cid], "r_score")
-    f = with_ntile(r, 5, [F.col("frequency").asc(), cid], "f_score")
-    m = with_ntile(f, 5, [F.col("monetary").asc_nulls_first(), cid], "m_score")
-    return m.select(
+    # each score is an independent whole-table tile of the same customers
+    r = with_ntile(per, 5, [F.col("recency_days").desc(), cid], "r_score").select("customer_id", "r_score")
+    f = with_ntile(per, 5, [F.col("frequency").asc(), cid], "f_score").select("customer_id", "f_score")
+    m = with_ntile(per, 5, [F.col("monetary").asc_nulls_first(), cid], "m_score").select("customer_id", "m_score")
+    scored = per.join(r, "customer_id").join(f, "customer_id").join(m, "customer_id")
+    return scored.select(
         F.col("customer_id").cast("long"),
         "recency_days",
         "frequency",
