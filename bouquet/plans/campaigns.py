@@ -157,7 +157,8 @@ def events_after_each_instant(events: DataFrame) -> DataFrame:
         F.coalesce(F.sum("value"), F.lit(0).cast("decimal(28,2)")).alias("purchase_value0"),
         F.sum("values").alias("n_purchase_values"),
     )
-    points = points.withColumn("hour_sum", F.col("n_rows") * hour_index("event_time"))
+    # hour sums of a very active customer exceed 64 bits once summed over hits
+    points = points.withColumn("hour_sum", (F.col("n_rows") * hour_index("event_time")).cast("decimal(38,0)"))
     stats = ["n_rows", "hour_sum", "n_events", "n_purchases", "n_purchase_rows", "purchase_value0", "n_purchase_values"]
     running = with_running(
         points,
@@ -172,7 +173,7 @@ def events_after_each_instant(events: DataFrame) -> DataFrame:
         "customer_id",
         "event_time",
         after["n_rows"].cast("long").alias("after_rows"),
-        after["hour_sum"].cast("long").alias("after_hour_sum"),
+        after["hour_sum"].cast("decimal(38,0)").alias("after_hour_sum"),
         after["n_events"].cast("long").alias("after_events"),
         after["n_purchases"].cast("long").alias("after_purchases"),
         after["n_purchase_rows"].cast("long").alias("after_purchase_rows"),
@@ -230,9 +231,10 @@ def engagement_by_campaign(paid_hits: DataFrame, after: DataFrame) -> DataFrame:
     distinct counts use each customer's earliest hit of the campaign, taken
     with ``min_by`` from the same join, so hits and totals are joined once.
     """
+    wide = "decimal(38,0)"  # pair counts and hour gaps summed over hits can exceed 64 bits
     per_customer = _hits_with_after(paid_hits, after).groupBy("campaign_id", "customer_id").agg(
-        F.sum("after_rows").alias("pairs"),
-        F.sum(F.col("after_hour_sum") - F.col("after_rows") * hour_index("event_time")).alias("hour_gaps"),
+        F.sum(F.col("after_rows").cast(wide)).alias("pairs"),
+        F.sum(F.col("after_hour_sum") - (F.col("after_rows") * hour_index("event_time")).cast(wide)).alias("hour_gaps"),
         F.min_by(F.struct("after_events", "after_rows"), F.col("event_time")).alias("first"),
     )
     joined = per_customer.groupBy("campaign_id").agg(
@@ -307,9 +309,10 @@ def purchases_after_visit(paid_hits: DataFrame, after: DataFrame) -> DataFrame:
     pair join does; the counts are distinct and use each customer's
     earliest hit.  NULL without pairs.
     """
+    wide = "decimal(38,0)"  # pair counts summed over hits can exceed 64 bits
     per_customer = _hits_with_after(paid_hits, after).groupBy("campaign_id", "customer_id").agg(
-        F.sum("after_purchase_rows").alias("pairs"),
-        F.sum("after_purchase_values").alias("valued_pairs"),
+        F.sum(F.col("after_purchase_rows").cast(wide)).alias("pairs"),
+        F.sum(F.col("after_purchase_values").cast(wide)).alias("valued_pairs"),
         F.sum("after_purchase_value").alias("revenue"),
         F.min_by(F.col("after_purchases"), F.col("event_time")).alias("first_purchases"),
     )
