@@ -105,3 +105,21 @@ def test_merge_keeps_last_row_of_batch(spark):
     target = incremental.merge_orders(None, raw)
     again = incremental.merge_orders(target, raw.where(F.col("order_time") == 1000))
     assert [(r["order_id"], r["platform"]) for r in again.collect()] == [(7, "Web")]
+
+
+def test_append_loads_only_new_files_and_ignores_failed_runs(spark, scratch):
+    base = os.path.join(data_dir(), "sf0.001")
+    raw = spark.read.schema(RAW_SCHEMAS["raw_website_events"]).parquet(os.path.join(base, "raw_website_events.parquet"))
+    landing = os.path.join(scratch, "landing")
+    raw.where(F.pmod("event_id", F.lit(2)) == 0).coalesce(1).write.parquet(f"{landing}/part-1")
+    store = AppendStore(spark, f"{scratch}/events")
+    first = incremental.append_new_event_files(spark, f"{landing}/part-*", store).count()
+    # a run that stopped before committing leaves data without a manifest
+    os.makedirs(f"{scratch}/events/run=v000000000000001-stopped/data")
+    # the second delivery repeats some rows of the first
+    raw.where((F.pmod("event_id", F.lit(2)) == 1) | (F.pmod("event_id", F.lit(10)) == 0)).coalesce(1).write.parquet(f"{landing}/part-2")
+    second = incremental.append_new_event_files(spark, f"{landing}/part-*", store)
+    distinct_valid = jobs.stg_website_events(spark, base).dropDuplicates(["event_id"]).count()
+    assert 0 < first < distinct_valid
+    assert second.count() == distinct_valid == second.select("event_id").distinct().count()
+    assert len(store.committed_runs()) == 2
