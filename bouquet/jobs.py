@@ -593,3 +593,9 @@ def agg_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per paid campaign id: customers back on a later day within 7 and 30 days."""
     m = Models.load(spark, base_dir)
     return campaigns.retention_by_campaign(campaigns.paid(m.hits), m.events)
+
+
+def session_campaign_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per paid campaign id: visits opened by its hits, converted visits and their revenue."""
+    m = Models.load(spark, base_dir)
+    return customers.session_campaign_conversion(m.events, m.hits)

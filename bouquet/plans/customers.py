@@ -577,3 +577,37 @@ def order_purchase_reconciliation(orders: DataFrame, events: DataFrame) -> DataF
         status.alias("status"),
     )
 
+
+
+def session_campaign_conversion(events: DataFrame, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per paid campaign id: visits that a hit of the campaign opened, and how many bought.
+
+    A visit is a 30-minute-gap session as in :func:`web_sessions`; it belongs
+    to the campaign of its first event when that event is a paid page hit.
+    ``conversion_rate`` is the rounded percentage of those visits with a
+    purchase; ``revenue`` sums their purchase values.
+    """
+    sessioned = sessionize(events, gap_ms)
+    is_buy = F.col("event_name") == F.lit(PURCHASE)
+    visits = sessioned.groupBy("customer_id", "session_no").agg(
+        F.min_by("event_id", F.struct("event_time", "event_id")).alias("entry_event_id"),
+        F.count(F.when(is_buy, F.lit(1))).alias("purchases"),
+        F.sum(F.when(is_buy, F.col("event_value"))).alias("revenue"),
+    )
+    entries = (
+        hits.where(F.col("campaign_id") != F.lit(-1))
+        .select(F.col("order_id").alias("entry_event_id"), "campaign_id")
+        .distinct()
+    )
+    per_campaign = visits.join(entries, "entry_event_id").groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("purchases") > 0, F.lit(1))).alias("converted_sessions"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return per_campaign.select(
+        F.col("campaign_id").cast("long"),
+        F.col("sessions").cast("long"),
+        F.col("converted_sessions").cast("long"),
+        conversion_rate("converted_sessions", "sessions").alias("conversion_rate"),
+        F.col("revenue").cast("decimal(28,2)"),
+    )
