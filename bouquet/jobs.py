@@ -599,3 +599,8 @@ def session_campaign_conversion(spark: SparkSession, base_dir: str) -> DataFrame
     """Per paid campaign id: visits opened by its hits, converted visits and their revenue."""
     m = Models.load(spark, base_dir)
     return customers.session_campaign_conversion(m.events, m.hits)
+
+
+def customer_churn_risk(spark: SparkSession, base_dir: str, as_of: dt.date = RFM_AS_OF) -> DataFrame:
+    """Customers whose time since their last visit is far above their own usual gap."""
+    return customers.customer_churn_risk(Models.load(spark, base_dir).events, as_of)

@@ -611,3 +611,46 @@ def session_campaign_conversion(events: DataFrame, hits: DataFrame, gap_ms: int
         conversion_rate("converted_sessions", "sessions").alias("conversion_rate"),
         F.col("revenue").cast("decimal(28,2)"),
     )
+
+
+CHURN_MIN_ACTIVE_DAYS = 3
+CHURN_RATIO = 3.0
+
+
+def customer_churn_risk(
+    events: DataFrame,
+    as_of: dt.date,
+    min_active_days: int = CHURN_MIN_ACTIVE_DAYS,
+    ratio: float = CHURN_RATIO,
+) -> DataFrame:
+    """Customers whose time since their last visit is far above their usual gap.
+
+    Per customer with events on or before ``as_of``: active days, first and
+    last active date, the mean gap between consecutive active days (which is
+    ``(last - first) / (days - 1)``, so no ordering is needed), days since the
+    last visit and their ratio.  ``at_risk`` marks customers with at least
+    ``min_active_days`` active days whose ratio is at least ``ratio``.
+    """
+    as_of_day = (as_of - dt.date(1970, 1, 1)).days
+    days = events.where(day_index("event_time") <= F.lit(as_of_day)).select(
+        "customer_id", day_index("event_time").alias("day")
+    ).distinct()
+    per = days.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("active_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+    mean_gap = F.when(
+        F.col("active_days") > 1,
+        (F.col("last_day") - F.col("first_day")).cast("double") / (F.col("active_days") - 1).cast("double"),
+    )
+    since = (F.lit(as_of_day) - F.col("last_day")).cast("long")
+    risk = safe_divide(since, mean_gap)
+    return per.select(
+        F.col("customer_id").cast("long"),
+        F.col("active_days").cast("long"),
+        F.date_from_unix_date(F.col("first_day").cast("int")).alias("first_active_date"),
+        F.date_from_unix_date(F.col("last_day").cast("int")).alias("last_active_date"),
+        mean_gap.alias("mean_gap_days"),
+        since.alias("days_since_last_visit"),
+        risk.alias("risk_ratio"),
+        ((F.col("active_days") >= min_active_days) & (F.coalesce(risk, F.lit(0.0)) >= ratio)).alias("at_risk"),
+    )
