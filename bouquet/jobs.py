@@ -604,3 +604,9 @@ def session_campaign_conversion(spark: SparkSession, base_dir: str) -> DataFrame
 def customer_churn_risk(spark: SparkSession, base_dir: str, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """Customers whose time since their last visit is far above their own usual gap."""
     return customers.customer_churn_risk(Models.load(spark, base_dir).events, as_of)
+
+
+def address_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses whose state or city need trimming or case folding, with the customers and orders affected."""
+    m = Models.load(spark, base_dir)
+    return quality.address_quality_report(m.raw.addresses, m.raw.customers, m.orders)

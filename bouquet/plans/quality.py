@@ -109,3 +109,48 @@ def data_quality_report(
     return out.select(
         "relation", "column_name", "test", F.col("failures").cast("long"), (F.col("failures") == 0).alias("passed")
     )
+
+
+def address_quality_report(raw_addresses: DataFrame, raw_customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Addresses whose state or city need cleaning, with the customers and orders they affect.
+
+    The clean forms are the state trimmed and upper-cased and the city
+    trimmed with each word capitalised.  ``issue`` names what is wrong:
+    ``state_missing``, ``state_format``, ``city_missing``, ``city_format``
+    (the first that applies to the state, then to the city, joined by
+    commas).  ``customers`` counts accounts at the address, ``orders`` their
+    distinct valid orders.
+    """
+    state_fixed = F.upper(F.trim(F.col("state")))
+    city_fixed = F.initcap(F.trim(F.col("city")))
+    state_issue = F.when(F.col("state").isNull(), F.lit("state_missing")).when(
+        F.col("state") != state_fixed, F.lit("state_format")
+    )
+    city_issue = F.when(F.col("city").isNull(), F.lit("city_missing")).when(
+        F.col("city") != city_fixed, F.lit("city_format")
+    )
+    flagged = raw_addresses.select(
+        "address_id",
+        "state",
+        "city",
+        state_fixed.alias("state_fixed"),
+        city_fixed.alias("city_fixed"),
+        F.concat_ws(",", state_issue, city_issue).alias("issue"),
+    ).where(F.col("issue") != F.lit(""))
+    per_customer_orders = orders.groupBy("customer_id").agg(F.count_distinct("order_id").alias("n_orders"))
+    residents = raw_customers.select(F.col("id").alias("customer_id"), "address_id").join(
+        per_customer_orders, "customer_id", "left"
+    )
+    per_address = residents.groupBy("address_id").agg(
+        F.count(F.lit(1)).alias("customers"), F.coalesce(F.sum("n_orders"), F.lit(0)).alias("orders")
+    )
+    return flagged.join(per_address, "address_id", "left").select(
+        F.col("address_id").cast("long"),
+        "state",
+        "city",
+        "state_fixed",
+        "city_fixed",
+        "issue",
+        F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"),
+        F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
+    )
