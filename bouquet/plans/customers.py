@@ -420,7 +420,11 @@ def customer_profile_360(
         .agg(F.min(F.struct("event_time", "order_id", "campaign_id")).alias("_t"))
         .select("customer_id", F.col("_t.campaign_id").alias("first_campaign_id"))
     )
-    out = people.join(ev, "customer_id", "left").join(od, "customer_id", "left").join(first_touch, "customer_id", "left")
+    out = (
+        people.join(ev, "customer_id", "left")
+        .join(od, "customer_id", "left")
+        .join(first_touch, "customer_id", "left")
+    )
     return out.select(
         F.col("customer_id").cast("long"),
         "full_name",

@@ -136,7 +136,13 @@ def removal_effects(transitions: pd.DataFrame) -> pd.DataFrame:
         rows.append((int(c), int(out_totals[c]), base, without, max(effect, 0.0)))
     result = pd.DataFrame(
         rows,
-        columns=["campaign_id", "transitions_out", "conversion_probability", "conversion_probability_without", "removal_effect"],
+        columns=[
+            "campaign_id",
+            "transitions_out",
+            "conversion_probability",
+            "conversion_probability_without",
+            "removal_effect",
+        ],
     )
     total_effect = result["removal_effect"].sum() if len(result) else 0.0
     share = result["removal_effect"] / total_effect if total_effect > 0 else result["removal_effect"] * 0.0

@@ -265,7 +265,8 @@ def stream_stage_website_events(spark: SparkSession, base_dir: str) -> DataFrame
     use_utc(spark)
     root = scratch_path(spark, "stream-stage-events")
     _await(start_stage_website_events(spark, _events_glob(base_dir), f"{root}/table", f"{root}/checkpoint", True))
-    return _files_or_empty(spark, f"{root}/table", staging.stg_website_events(spark.createDataFrame([], RAW_SCHEMAS[WEBSITE_EVENTS])).schema)
+    schema = staging.stg_website_events(spark.createDataFrame([], RAW_SCHEMAS[WEBSITE_EVENTS])).schema
+    return _files_or_empty(spark, f"{root}/table", schema)
 
 
 def stream_campaign_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,7 +289,8 @@ def stream_orders_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-orders")
     source = f"{base_dir.rstrip('/')}/{ORDERS}*.parquet"
     _await(*start_orders_ingest(spark, source, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint", True))
-    return _files_or_empty(spark, f"{root}/clean", staging.stg_flower_orders(spark.createDataFrame([], RAW_SCHEMAS[ORDERS])).schema)
+    schema = staging.stg_flower_orders(spark.createDataFrame([], RAW_SCHEMAS[ORDERS])).schema
+    return _files_or_empty(spark, f"{root}/clean", schema)
 
 
 def stream_web_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -301,7 +303,10 @@ def stream_web_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_late_event_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     root = scratch_path(spark, "stream-hourly-hits")
-    _await(start_late_event_watermark(spark, _events_glob(base_dir), f"{root}/table", f"{root}/checkpoint", available_now=True))
+    query = start_late_event_watermark(
+        spark, _events_glob(base_dir), f"{root}/table", f"{root}/checkpoint", available_now=True
+    )
+    _await(query)
     return _files_or_empty(spark, f"{root}/table", HOURLY_HITS_SCHEMA)
 
 
