@@ -610,3 +610,8 @@ def address_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Addresses whose state or city need trimming or case folding, with the customers and orders affected."""
     m = Models.load(spark, base_dir)
     return quality.address_quality_report(m.raw.addresses, m.raw.customers, m.orders)
+
+
+def cart_abandonment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and platform: visits with a cart, carts abandoned and the value left in them."""
+    return customers.cart_abandonment(Models.load(spark, base_dir).events)

@@ -658,3 +658,40 @@ def customer_churn_risk(
         risk.alias("risk_ratio"),
         ((F.col("active_days") >= min_active_days) & (F.coalesce(risk, F.lit(0.0)) >= ratio)).alias("at_risk"),
     )
+
+
+ADD_TO_CART = "add_to_cart"
+
+
+def cart_abandonment(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per UTC day and platform of the visit's start: carts filled and carts abandoned.
+
+    A visit is a 30-minute-gap session as in :func:`web_sessions`; it has a
+    cart when it contains an ``add_to_cart`` event and is abandoned when it
+    has no purchase.  ``abandoned_cart_value`` sums the ``add_to_cart``
+    values of abandoned visits; ``abandonment_rate`` is abandoned / carts.
+    """
+    sessioned = sessionize(events, gap_ms)
+    is_cart = F.col("event_name") == F.lit(ADD_TO_CART)
+    is_buy = F.col("event_name") == F.lit(PURCHASE)
+    visits = sessioned.groupBy("customer_id", "session_no").agg(
+        F.min("event_time").alias("session_start"),
+        F.min_by("platform", F.struct("event_time", "event_id")).alias("platform"),
+        F.count(F.when(is_cart, F.lit(1))).alias("carts"),
+        F.count(F.when(is_buy, F.lit(1))).alias("purchases"),
+        F.sum(F.when(is_cart, F.col("event_value"))).alias("cart_value"),
+    )
+    abandoned = (F.col("carts") > 0) & (F.col("purchases") == 0)
+    daily = visits.where(F.col("carts") > 0).groupBy(utc_date("session_start").alias("metric_date"), "platform").agg(
+        F.count(F.lit(1)).alias("cart_sessions"),
+        F.count(F.when(abandoned, F.lit(1))).alias("abandoned_sessions"),
+        F.coalesce(F.sum(F.when(abandoned, F.col("cart_value"))), F.lit(0)).alias("abandoned_cart_value"),
+    )
+    return daily.select(
+        "metric_date",
+        "platform",
+        F.col("cart_sessions").cast("long"),
+        F.col("abandoned_sessions").cast("long"),
+        safe_divide("abandoned_sessions", "cart_sessions").alias("abandonment_rate"),
+        F.col("abandoned_cart_value").cast("decimal(28,2)"),
+    )
