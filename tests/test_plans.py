@@ -24,6 +24,10 @@ EVENT_SIZED = [
     "daily_platform_metrics",
     "platform_performance_metrics",
     "order_purchase_reconciliation",
+    "session_campaign_conversion",
+    "cart_abandonment",
+    "customer_churn_risk",
+    "address_quality_report",
 ]
 
 ALL_BATCH = EVENT_SIZED + [
