@@ -615,3 +615,8 @@ def address_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def cart_abandonment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day and platform: visits with a cart, carts abandoned and the value left in them."""
     return customers.cart_abandonment(Models.load(spark, base_dir).events)
+
+
+def checkout_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and platform: visits reaching view, cart, checkout and purchase, with step rates."""
+    return customers.checkout_funnel(Models.load(spark, base_dir).events)

@@ -695,3 +695,35 @@ def cart_abandonment(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFra
         safe_divide("abandoned_sessions", "cart_sessions").alias("abandonment_rate"),
         F.col("abandoned_cart_value").cast("decimal(28,2)"),
     )
+
+
+FUNNEL_STEPS = ["view_product", "add_to_cart", "begin_checkout", "purchase"]
+
+
+def checkout_funnel(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per UTC day and platform of the visit's start: visits reaching each funnel step.
+
+    A visit counts at a step when it contains at least one event of that
+    name (steps are counted independently, so a visit that buys without a
+    recorded checkout still counts as a purchase).  Step rates divide each
+    step's visits by the previous step's; NULL when the previous is 0.
+    """
+    sessioned = sessionize(events, gap_ms)
+    visits = sessioned.groupBy("customer_id", "session_no").agg(
+        F.min("event_time").alias("session_start"),
+        F.min_by("platform", F.struct("event_time", "event_id")).alias("platform"),
+        *[F.max((F.col("event_name") == F.lit(step)).cast("int")).alias(step) for step in FUNNEL_STEPS],
+    )
+    daily = visits.groupBy(utc_date("session_start").alias("metric_date"), "platform").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.sum(step).alias(f"{step}_sessions") for step in FUNNEL_STEPS],
+    )
+    return daily.select(
+        "metric_date",
+        "platform",
+        F.col("sessions").cast("long"),
+        *[F.col(f"{step}_sessions").cast("long") for step in FUNNEL_STEPS],
+        safe_divide("add_to_cart_sessions", "view_product_sessions").alias("view_to_cart_rate"),
+        safe_divide("begin_checkout_sessions", "add_to_cart_sessions").alias("cart_to_checkout_rate"),
+        safe_divide("purchase_sessions", "begin_checkout_sessions").alias("checkout_to_purchase_rate"),
+    )

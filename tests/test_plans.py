@@ -26,6 +26,7 @@ EVENT_SIZED = [
     "order_purchase_reconciliation",
     "session_campaign_conversion",
     "cart_abandonment",
+    "checkout_funnel",
     "customer_churn_risk",
     "address_quality_report",
 ]
