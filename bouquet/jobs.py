@@ -620,3 +620,8 @@ def cart_abandonment(spark: SparkSession, base_dir: str) -> DataFrame:
 def checkout_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day and platform: visits reaching view, cart, checkout and purchase, with step rates."""
     return customers.checkout_funnel(Models.load(spark, base_dir).events)
+
+
+def campaign_spend_pacing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each campaign's daily ad spend against its average daily spend, with over-pace days flagged."""
+    return campaigns.campaign_spend_pacing(Models.load(spark, base_dir).raw.campaign_events)

@@ -721,3 +721,35 @@ def approx_campaign_reach(hits: DataFrame) -> DataFrame:
         )
     )
 
+
+
+PACING_LIMIT = 2.0
+
+
+def campaign_spend_pacing(raw_ads: DataFrame, limit: float = PACING_LIMIT) -> DataFrame:
+    """Each campaign id's daily ad spend against its average daily spend over its run.
+
+    The run spans the first to the last delivery day, idle days included;
+    ``avg_daily_spend`` is total spend over that many days.  ``over_pace``
+    marks days whose spend exceeds ``limit`` times the average.
+    """
+    ad_day = F.floor(F.col("event_time") / F.lit(86_400_000)).cast("long")
+    daily = raw_ads.where(F.col("event_time").isNotNull()).groupBy("campaign_id", ad_day.alias("day")).agg(
+        F.coalesce(F.sum("cost"), F.lit(0)).alias("spend")
+    )
+    w = Window.partitionBy("campaign_id")
+    run_days = F.max("day").over(w) - F.min("day").over(w) + 1
+    paced = daily.select(
+        "campaign_id",
+        "day",
+        "spend",
+        (F.sum("spend").over(w).cast("double") / run_days.cast("double")).alias("avg_daily_spend"),
+    )
+    return paced.select(
+        F.col("campaign_id").cast("long"),
+        F.date_from_unix_date(F.col("day").cast("int")).alias("metric_date"),
+        F.col("spend").cast("decimal(28,2)"),
+        "avg_daily_spend",
+        safe_divide("spend", "avg_daily_spend").alias("pace_ratio"),
+        (F.coalesce(safe_divide("spend", "avg_daily_spend"), F.lit(0.0)) > limit).alias("over_pace"),
+    )
