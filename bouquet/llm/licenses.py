@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bouquet.llm.text import attach
+
 #: Between words: everything but ASCII letters and digits, and characters beyond ASCII.
 NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -99,10 +101,9 @@ def license_report(docs: DataFrame, **options) -> DataFrame:
         F.max("coverage").alias("score"),
     )
     sizes = _words(docs).select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"))
-    same_row = sizes["doc_id"].eqNullSafe(found["doc_id"]) & sizes["text_hash"].eqNullSafe(found["text_hash"])
     none = F.array().cast("array<string>")
-    return sizes.join(found, same_row, "left").select(
-        sizes["doc_id"], "n_words",
+    return attach(sizes, found).select(
+        "doc_id", "n_words",
         F.coalesce("n_phrases", F.lit(0)).cast("long").alias("n_phrases"),
         "first_word", "last_word",
         F.coalesce("phrase_labels", none).alias("phrase_labels"),

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bouquet.llm.text import attach
 from bouquet.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -48,7 +49,7 @@ def _valid(kind: str, match: Column) -> Column:
     if kind == "ip":
         return F.forall(F.split(match, r"\."), lambda part: part.cast("double") <= 255)
     if kind == "card":
-        return F.length(_digits(match)).between(13, 19) & F.luhn_check(_digits(match))
+        return F.length(_digits(match)).between(13, 19) & F.call_function("luhn_check", _digits(match))
     if kind == "phone":
         return F.length(_digits(match)).between(9, 15)
     return F.lit(True)
@@ -157,9 +158,8 @@ def personal_spans(docs: DataFrame, rounds: int = 3, min_instances: int = 3, min
     discovered = others.join(trusted, "context").groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("kind", "start", "end", F.lit(False).alias("fixed"))).alias("discovered")
     )
-    same_row = found["doc_id"].eqNullSafe(discovered["doc_id"]) & (found["text_hash"] == discovered["text_hash"])
     spans = F.array_sort(F.concat("fixed", F.coalesce("discovered", F.array().cast("array<struct<kind:int,start:bigint,end:bigint,fixed:boolean>>"))))
-    return found.join(discovered, same_row, "left").select(found["doc_id"], found["text_hash"], spans.alias("spans"))
+    return attach(found.select("doc_id", "text_hash", "fixed"), discovered).select("doc_id", "text_hash", spans.alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, **options) -> DataFrame:
@@ -169,16 +169,20 @@ def mask_personal_data(docs: DataFrame, **options) -> DataFrame:
     Columns and rows stay as they are otherwise.
     """
     spans = personal_spans(docs, **options).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
-    same_row = docs["doc_id"].eqNullSafe(spans["doc_id"]) & (F.xxhash64(docs["text"]) == spans["text_hash"])
-    in_order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    spans = spans.withColumnRenamed("spans", "spans__found")
+    in_order = F.array_sort(F.transform("spans__found", lambda s: F.struct(s["start"], s["end"], s["kind"])))
     marks = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-    write = lambda state, s: F.when(s["start"] < state["at"], F.struct(state["done"].alias("done"), F.greatest(state["at"], s["end"]).alias("at"))).otherwise(
-        F.struct(
-            F.concat(state["done"], F.substring(docs["text"], state["at"].cast("int") + 1, (s["start"] - state["at"]).cast("int")), F.get(marks, s["kind"])).alias("done"),
-            s["end"].alias("at"),
+    text = F.col("text")
+
+    def write(done: Column, s: Column) -> Column:
+        overlaps = s["start"] < done["at"]
+        before = F.substring(text, done["at"].cast("int") + 1, (s["start"] - done["at"]).cast("int"))
+        return F.struct(
+            F.when(overlaps, done["text"]).otherwise(F.concat(done["text"], before, F.get(marks, s["kind"]))).alias("text"),
+            F.greatest(done["at"], s["end"]).alias("at"),
         )
-    )
-    masked = F.aggregate(in_order, start, write, lambda state: F.concat(state["done"], F.substring(docs["text"], state["at"].cast("int") + 1, F.length(docs["text"]))))
-    kept = [F.when(F.size("spans") > 0, masked).otherwise(docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns]
-    return docs.join(spans, same_row, "left").select(*kept)
+
+    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"].cast("int") + 1, F.length(text)))
+    masked = F.aggregate(in_order, F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")), write, rest)
+    rows = attach(docs.withColumn("text_hash", F.xxhash64("text")), spans)
+    return rows.withColumn("text", F.when(F.col("spans__found").isNotNull(), masked).otherwise(text)).select(*docs.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space that parts words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -26,6 +26,13 @@ def leading_words(text: Column, n: Column) -> Column:
     return F.array_join(F.slice(F.split(text, ends_of_words), F.lit(1), n.cast("int")), "")
 
 
+def attach(rows: DataFrame, found: DataFrame, keys: tuple[str, ...] = ("doc_id", "text_hash")) -> DataFrame:
+    """``rows`` with the columns of ``found`` for the same keys, null where there are none; null keys equal each other."""
+    other = found.withColumnsRenamed({k: f"{k}__found" for k in keys})
+    same = [rows[k].eqNullSafe(other[f"{k}__found"]) for k in keys]
+    return rows.join(other, same, "left").drop(*(f"{k}__found" for k in keys))
+
+
 def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
     """64-bit hash of every word in order; ``lower`` folds A-Z first."""
     data = (text or "").encode("utf-8", "surrogatepass")
