@@ -8,13 +8,20 @@ found.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bouquet.llm.language import identify_language, language_profiles
 from bouquet.llm.licenses import license_report
 from bouquet.llm.line_quality import line_quality
 from bouquet.llm.mixing import mix_sources
 from bouquet.llm.personal_data import KINDS, personal_spans
+from bouquet.llm.pieces import encode_pieces, lossless
+from bouquet.llm.vector_search import nearest_vectors
+from bouquet.llm.web_archive import normalise_archives, read_archives, write_archives
+from bouquet.session import scratch_path
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -61,3 +68,35 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return line_quality(_table(spark, base_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost"
     )
+
+
+def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written to archives, normalised, and read back: one row per page, repeats stored as revisits."""
+    folder = scratch_path(spark, "warc")
+    written = write_archives(_table(spark, base_dir, "pages"), f"{folder}/crawl")
+    records = read_archives(normalise_archives(written, f"{folder}/indexed"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest other vectors of every vector whose id is divisible by 50."""
+    return nearest_vectors(_table(spark, base_dir, "embeddings"), is_query=F.col("vec_id") % 50 == 0)
+
+
+def document_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language per document; a quarter of the documents is held out of learning to measure accuracy."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    profiles = language_profiles(docs.where(~held_out))
+    return identify_language(docs.select("doc_id", "text"), profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def tokenizer_model(folder: str | None = None) -> str:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether it decodes to the same text."""
+    encoded = encode_pieces(_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer_model())
+    return lossless(encoded, tokenizer_model()).select("doc_id", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), "pieces", "lossless")
