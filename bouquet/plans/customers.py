@@ -25,6 +25,7 @@ from bouquet.functions.columns import (
     threshold_ladder,
     utc_date,
 )
+from bouquet.operators.components import connected_components
 from bouquet.operators.ranking import with_ntile
 from bouquet.operators.sequence import with_neighbours, with_running, with_sessions
 from bouquet.plans.staging import PAGE_HIT, PURCHASE
@@ -490,7 +491,7 @@ def web_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 
 def normalized_email(email: Column) -> Column:
-    return F.lower(F.trim(email))
+    return F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
 
 
 def identity_links(raw_customers: DataFrame) -> DataFrame:
@@ -508,32 +509,16 @@ def identity_links(raw_customers: DataFrame) -> DataFrame:
 def customer_identity_clusters(raw_customers: DataFrame) -> DataFrame:
     """Connected groups of accounts sharing a normalised email or an address.
 
-    Label propagation: every account starts with its own id; each round a
-    shared key takes the smallest label of its accounts and each account the
-    smallest label of its keys.  Labels only decrease, so the loop ends when
-    a round changes nothing, after about the diameter of the largest group.
-    Each round's labels are checkpointed to the shared checkpoint folder,
-    which keeps the plan short and lets a lost executor recompute one round.
+    Accounts are linked to the smallest account with the same key; an account
+    without any link is a cluster of its own.
     """
-    links = identity_links(raw_customers).checkpoint(eager=True)
-    labels = raw_customers.select(F.col("id").alias("customer_id"), F.col("id").alias("label")).distinct()
-    labels = labels.checkpoint(eager=True)
-    while True:
-        key_label = links.join(labels, "customer_id").groupBy("link_key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_label, "link_key").groupBy("customer_id").agg(F.min("key_label").alias("offer"))
-        updated = (
-            labels.join(offered, "customer_id", "left")
-            .select(
-                "customer_id",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("customer_id", "label")
-        if changed == 0:
-            break
+    links = identity_links(raw_customers)
+    first = links.groupBy("link_key").agg(F.min("customer_id").alias("a"))
+    joined = connected_components(links.join(first, "link_key").select("a", F.col("customer_id").alias("b")))
+    accounts = raw_customers.select(F.col("id").alias("customer_id")).distinct()
+    labels = accounts.join(joined.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("customer_id").cast("long"),
