@@ -17,8 +17,10 @@ from bouquet.llm.language import identify_language, language_profiles
 from bouquet.llm.licenses import license_report
 from bouquet.llm.line_quality import line_quality
 from bouquet.llm.mixing import mix_sources
+from bouquet.llm.near_duplicates import near_duplicates
 from bouquet.llm.personal_data import KINDS, personal_spans
 from bouquet.llm.pieces import encode_pieces, lossless
+from bouquet.llm.repeated_spans import without_repeated_spans
 from bouquet.llm.vector_search import nearest_vectors
 from bouquet.llm.web_archive import normalise_archives, read_archives, write_archives
 from bouquet.session import scratch_path
@@ -100,3 +102,14 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the same text."""
     encoded = encode_pieces(_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer_model())
     return lossless(encoded, tokenizer_model()).select("doc_id", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), "pieces", "lossless")
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every document and whether it is the one that stays."""
+    return near_duplicates(_table(spark, base_dir, "documents")).drop("text_hash")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words per document, how many of them stand in a passage of an earlier document, and a digest of the rest."""
+    kept = without_repeated_spans(_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -33,6 +33,12 @@ def attach(rows: DataFrame, found: DataFrame, keys: tuple[str, ...] = ("doc_id",
     return rows.join(other, same, "left").drop(*(f"{k}__found" for k in keys))
 
 
+def small(rows: DataFrame, bytes_each: Column | int = 40, limit: int = 64_000_000) -> DataFrame:
+    """Checkpointed ``rows``, to be broadcast if together they are below ``limit`` bytes; else left to a shuffle join."""
+    size = rows.agg(F.sum(F.lit(bytes_each) if isinstance(bytes_each, int) else bytes_each)).first()[0] or 0
+    return F.broadcast(rows) if size <= limit else rows
+
+
 def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
     """64-bit hash of every word in order; ``lower`` folds A-Z first."""
     data = (text or "").encode("utf-8", "surrogatepass")
