@@ -9,17 +9,16 @@ is indexed once for every position left out: all such pairs share an index
 entry.
 
 Entries are shared by large groups, so pairs are never formed within an
-entry: its members are linked to one of them, drawn anew in each entry.
-Likely links are confirmed first; only members of an entry that are still in
-different components after that are compared with each other.  The result is
-the same as comparing all pairs, but a group of near copies costs a few
-comparisons per document.
+entry: its members are tied to one of them, drawn anew in each entry.  Of its
+ties, each document confirms the likeliest on the full sets, which joins most
+of a group.  Documents left outside the main component of their cluster are
+then compared with all of the cluster, in blocks of bounded size that hold
+every text once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +33,8 @@ from bouquet.session import checkpoint_dir, scratch_path
 POSITIONS, CHUNKS, CHUNK = 96, 10, 5
 #: Positions of 96 that may differ for a pair to be compared in full: five standard deviations above what similarity 0.8 gives.
 MAX_DIFFERENT = 37
+#: Documents of a cluster that meet in one task.
+BLOCK = 512
 
 _FACTORS = np.random.default_rng(20250101).integers(0, 2**63, POSITIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -135,31 +136,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80) -> Dat
     sketches = marks.select("node", "sketch").checkpoint()
 
     shared = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "node"), "node"))["node"].alias("centre"), F.count("*").alias("size")).where("size > 1")
-    index = members.join(shared, "key").select("key", "node", "centre").checkpoint()  # entries with company
-    stars = _close_pairs(index.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")), sketches).checkpoint()
+    index = members.join(shared, "key").where("node != centre").select("node", "centre").distinct()
+    stars = _close_pairs(index.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")), sketches).checkpoint()
 
-    wanted = small(index.select("node").distinct().join(nodes, "node").select("node", "first.*").checkpoint())
+    wanted = small(stars.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "first.*").checkpoint())
     path = scratch_path(spark, "near-duplicate-texts")
     ids = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     ids.join(wanted, ["doc_id", "text_hash"]).select("node", "text").write.parquet(path)
     texts = spark.read.parquet(path)
 
-    links = components = tried = None
-    for likeliest in (1, 4, None):
-        if likeliest:
-            pairs = stars
-        else:
-            pairs = _close_pairs(_divided_entries(index, components), sketches)
-        if components is not None:
-            pairs = _apart(pairs.join(tried, ["a", "b"], "left_anti"), components)
-        if likeliest:
-            nearest = Window.partitionBy("b").orderBy("different", "a")
-            pairs = pairs.withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= likeliest)
-        pairs = pairs.select("a", "b").checkpoint()
-        found = _confirmed(pairs, texts, shingle, percent).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        components = connected_components(links)
+    nearest = Window.partitionBy("b").orderBy("different", "a")
+    likeliest = stars.withColumn("nth", F.row_number().over(nearest)).where("nth = 1").select("a", "b")
+    links = _confirmed(likeliest, texts, shingle, percent).checkpoint()
+    links = links.unionByName(_links_of_outsiders(stars, connected_components(links), texts, shingle, percent))
+    components = connected_components(links)
 
     groups = nodes.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.col("first.doc_id").alias("first_id"))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -178,23 +168,44 @@ def _close_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return near.where(F.col("different") <= MAX_DIFFERENT).select("a", "b", "different")
 
 
-def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs whose ends are in different components."""
-    of = lambda end: components.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
-    joined = reduce(lambda rows, end: rows.join(of(end), end, "left"), ("a", "b"), pairs)
-    return joined.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select(*pairs.columns)
+def _links_of_outsiders(ties: DataFrame, components: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) that join components of one cluster, a cluster being what ``ties`` connect.
 
-
-def _divided_entries(index: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs across components within index entries: those outside an entry's main component against all its members."""
-    placed = index.select("key", "node").join(components, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    main = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")
-    ).where("parts > 1")
-    placed = placed.join(main, "key").checkpoint()
-    outside = placed.where("component != main").select("key", F.col("node").alias("x"), F.col("component").alias("component_x"))
-    across = outside.join(placed, "key").where("component != component_x")
-    return across.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
+    Every document outside its cluster's largest component is compared with
+    the whole cluster; of its links, one to each component is returned.
+    Clusters of two have been compared already.
+    """
+    placed = connected_components(ties.select("a", "b")).withColumnRenamed("component", "cluster").join(components, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node")).checkpoint()
+    parts = placed.groupBy("cluster", "component").agg(F.count("*").alias("size"))
+    clusters = parts.groupBy("cluster").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.sum("size").alias("members"), F.max("size").alias("inside"))
+    clusters = clusters.where("members > 2 and inside < members").select(
+        "cluster", "main", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"), F.ceil((F.col("members") - F.col("inside")) / BLOCK).cast("int").alias("outer_blocks")
+    )
+    rows = placed.join(clusters, "cluster").join(texts, "node")
+    dealt = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    held = ["cluster", "node", "component", "text"]
+    members = rows.select(*held, F.lit(False).alias("outside"), dealt("blocks").alias("block"), each("outer_blocks").alias("outer_block"))
+    outsiders = rows.where("component != main").select(*held, F.lit(True).alias("outside"), each("blocks").alias("block"), dealt("outer_blocks").alias("outer_block"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingle_set(text, n) for text in group["text"]]
+        sizes = np.array([len(x) for x in sets])
+        _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        node, component = group["node"].to_numpy(), group["component"].to_numpy()
+        inside, found = ~group["outside"].to_numpy(bool), []
+        for row in np.flatnonzero(~inside):
+            own = np.zeros(len(shingles), np.int32)
+            own[shingles[starts[row] : starts[row] + sizes[row]]] = 1
+            both = np.add.reduceat(own[shingles], starts)
+            linked = np.flatnonzero(inside & (component != component[row]) & (100 * both >= percent * (sizes + sizes[row] - both)))
+            _, one_each = np.unique(component[linked], return_index=True)
+            found += [(node[row], node[other]) for other in linked[one_each]]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return members.unionByName(outsiders).groupBy("cluster", "block", "outer_block").applyInPandas(compare, "a long, b long")
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
