@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bouquet.operators.sinks import AppendStore, TableStore, publish_view
@@ -77,8 +78,8 @@ def stg_flower_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, df: DataFrame, store_root: str | None) -> DataFrame:
-    """``df`` itself, or, given a table folder, ``df`` committed there as the new version."""
-    return df if store_root is None else TableStore(spark, store_root).write(df)
+    """``df`` committed as the new version of the table at ``store_root``, by default a new one in the shared folder."""
+    return TableStore(spark, store_root or scratch_path(spark, "table")).write(df)
 
 
 def stg_marketing_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -493,12 +494,18 @@ def markov_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def purchase_propensity(spark: SparkSession, base_dir: str, as_of: dt.datetime = PROPENSITY_AS_OF) -> DataFrame:
-    """Probability that each active customer purchases in the next 30 days."""
-    return forecasting.purchase_propensity(Models.load(spark, base_dir).events, as_of)
+    """Probability that each account purchases in the next 30 days.
+
+    Only campaigns with ad deliveries count as paid.
+    """
+    m = Models.load(spark, base_dir)
+    paid = m.raw.campaign_events.select(F.col("campaign_id").alias("paid_id")).distinct()
+    events = m.events.join(paid, F.col("campaign_id") == F.col("paid_id"), "left").withColumn("campaign_id", F.col("paid_id")).drop("paid_id")
+    return forecasting.purchase_propensity(m.raw.customers.select(F.col("id").alias("customer_id")), events, as_of)
 
 
 def customer_value_forecast(spark: SparkSession, base_dir: str, as_of: dt.datetime = FORECAST_AS_OF) -> DataFrame:
-    """Forecast purchase value of each active customer over the next 90 days."""
+    """Forecast purchase value of each customer over the next 90 days."""
     m = Models.load(spark, base_dir)
     return forecasting.customer_value_forecast(m.events, m.orders, as_of)
 

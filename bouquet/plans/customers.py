@@ -264,13 +264,20 @@ def as_of_literal(as_of: dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def _score(activity: DataFrame, purchases: DataFrame, as_of: dt.datetime) -> DataFrame:
-    scored = activity.join(purchases, "customer_id", "left")
+def _score(events: DataFrame, counts: Column, as_of: dt.datetime) -> DataFrame:
+    """Scores from one pass over ``events``; only rows where ``counts`` holds are activity, all purchases count."""
+    scored = events.groupBy("customer_id").agg(
+        conditional_count_distinct(counts, day_index("event_time")).alias("days_active_last_30"),
+        conditional_count_distinct(counts, "event_id").alias("events_last_30"),
+        conditional_count_distinct(counts, "event_name").alias("unique_event_types"),
+        conditional_count_distinct(_is_purchase(), "event_id").alias("purchases_last_30"),
+        conditional_sum(_is_purchase(), "event_value").alias("revenue_last_30"),
+    ).where("events_last_30 > 0")
     tenths = (
         F.col("days_active_last_30") * 20
         + F.col("events_last_30")
         + F.col("unique_event_types") * 50
-        + F.coalesce(F.col("purchases_last_30"), F.lit(0)) * 200
+        + F.col("purchases_last_30") * 200
     )
     scored = scored.withColumn("_tenths", tenths.cast("long")).withColumn(
         "engagement_score", F.col("_tenths").cast("double") / F.lit(10.0)
@@ -290,21 +297,6 @@ def _score(activity: DataFrame, purchases: DataFrame, as_of: dt.datetime) -> Dat
     )
 
 
-def _activity(events: DataFrame) -> DataFrame:
-    return events.groupBy("customer_id").agg(
-        F.count_distinct(day_index("event_time")).alias("days_active_last_30"),
-        F.count_distinct("event_id").alias("events_last_30"),
-        F.count_distinct("event_name").alias("unique_event_types"),
-    )
-
-
-def _purchase_activity(events: DataFrame) -> DataFrame:
-    return events.groupBy("customer_id").agg(
-        conditional_count_distinct(_is_purchase(), "event_id").alias("purchases_last_30"),
-        conditional_sum(_is_purchase(), "event_value").alias("revenue_last_30"),
-    )
-
-
 def in_engagement_window(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     start = engagement_window_start_ms(as_of)
     return events.where(F.unix_millis("event_time") >= F.lit(start))
@@ -317,8 +309,7 @@ def user_engagement_score(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     computed in integer tenths so equal scores tie exactly; deciles are
     ``ntile(10)`` over (score, customer id) across the whole table.
     """
-    window = in_engagement_window(events, as_of)
-    return _score(_activity(window), _purchase_activity(window), as_of)
+    return _score(in_engagement_window(events, as_of), F.lit(True), as_of)
 
 
 def rescore_since(events: DataFrame, mark_micros: int, as_of: dt.datetime) -> DataFrame:
@@ -328,9 +319,7 @@ def rescore_since(events: DataFrame, mark_micros: int, as_of: dt.datetime) -> Da
     purchases and revenue use the whole 30-day window; deciles rank the
     rescored customers among themselves.
     """
-    window = in_engagement_window(events, as_of)
-    fresh = window.where(F.unix_micros("event_time") > F.lit(mark_micros))
-    return _score(_activity(fresh), _purchase_activity(window), as_of)
+    return _score(in_engagement_window(events, as_of), F.unix_micros("event_time") > F.lit(mark_micros), as_of)
 
 
 def upsert(previous: DataFrame, updates: DataFrame, key: str) -> DataFrame:
@@ -345,7 +334,7 @@ def upsert(previous: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 def customer_rfm_segments(events: DataFrame, as_of: dt.date) -> DataFrame:
     """Recency, frequency and monetary quintile scores of purchasing customers."""
     as_of_day = (as_of - dt.date(1970, 1, 1)).days
-    p = distinct_events(events).where(_is_purchase() & (day_index("event_time") <= F.lit(as_of_day)))
+    p = distinct_events(events.where(_is_purchase() & (day_index("event_time") <= F.lit(as_of_day))))
     per = p.groupBy("customer_id").agg(
         (F.lit(as_of_day) - F.max(day_index("event_time"))).cast("long").alias("recency_days"),
         F.count(F.lit(1)).cast("long").alias("frequency"),
@@ -371,7 +360,7 @@ def customer_rfm_segments(events: DataFrame, as_of: dt.date) -> DataFrame:
 
 def monthly_cohort_retention(events: DataFrame) -> DataFrame:
     """Customers by month of first purchase and how many buy again N months later."""
-    p = distinct_events(events).where(_is_purchase())
+    p = distinct_events(events.where(_is_purchase()))
     month = month_start_date("event_time")
     cohorts = p.groupBy("customer_id").agg(F.min(month).alias("cohort_month"))
     active = p.select("customer_id", month.alias("month")).distinct()
@@ -536,8 +525,7 @@ def order_purchase_reconciliation(orders: DataFrame, events: DataFrame) -> DataF
         F.count(F.lit(1)).alias("orders"), F.sum("order_value").alias("order_amount")
     )
     p = (
-        distinct_events(events)
-        .where(_is_purchase())
+        distinct_events(events.where(_is_purchase()))
         .groupBy("customer_id", utc_date("event_time").alias("activity_date"))
         .agg(F.count(F.lit(1)).alias("purchase_events"), F.sum("event_value").alias("purchase_amount"))
     )

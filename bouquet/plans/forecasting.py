@@ -58,7 +58,7 @@ def customer_features(events: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Behaviour in the 30 and 90 days before ``cutoff``, per customer active in the 90 days."""
     end = _ms(cutoff)
     start90, start30 = end - LOOKBACK_DAYS * MS_PER_DAY, end - 30 * MS_PER_DAY
-    recent = events.dropDuplicates(["event_id"]).where(_between(start90, end))
+    recent = events.where(_between(start90, end)).dropDuplicates(["event_id"])
     in30 = F.unix_millis("event_time") >= F.lit(start30)
     buy = F.col("event_name") == F.lit(PURCHASE)
     hit = F.col("event_name") == F.lit(PAGE_HIT)
@@ -89,7 +89,7 @@ def order_features(orders: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """App orders (one per order id) in the 90 days before ``cutoff``, per customer."""
     end = _ms(cutoff)
     t = F.unix_millis("order_time")
-    recent = orders.dropDuplicates(["order_id"]).where((t >= F.lit(end - LOOKBACK_DAYS * MS_PER_DAY)) & (t < F.lit(end)))
+    recent = orders.where((t >= F.lit(end - LOOKBACK_DAYS * MS_PER_DAY)) & (t < F.lit(end))).dropDuplicates(["order_id"])
     return recent.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("double").alias("orders_90"),
         F.sum("order_value").cast("double").alias("order_value_90"),
@@ -104,17 +104,23 @@ def _with_orders(feats: DataFrame, orders: DataFrame, cutoff: dt.datetime) -> Da
 def outcomes(events: DataFrame, start: dt.datetime, days: int) -> DataFrame:
     """Per customer: purchases and purchase value in ``[start, start + days)``."""
     s = _ms(start)
-    buys = events.dropDuplicates(["event_id"]).where(
-        (F.col("event_name") == F.lit(PURCHASE)) & _between(s, s + days * MS_PER_DAY)
-    )
+    bought = (F.col("event_name") == F.lit(PURCHASE)) & _between(s, s + days * MS_PER_DAY)
+    buys = events.where(bought).dropDuplicates(["event_id"])
     return buys.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("future_purchases"),
         F.coalesce(F.sum("event_value"), F.lit(0)).cast("double").alias("future_value"),
     )
 
 
-def _labelled(events: DataFrame, cutoff: dt.datetime, days: int) -> DataFrame:
-    feats = customer_features(events, cutoff)
+def features_of(accounts: DataFrame, events: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """:func:`customer_features` for every account; one that was idle for 90 days has zeros and the longest gaps."""
+    idle = {c: float(LOOKBACK_DAYS + 1) if c.startswith("days_since") else 0.0 for c in FEATURES}
+    found = customer_features(events, cutoff)
+    return accounts.select("customer_id").distinct().join(found, "customer_id", "left").fillna(idle)
+
+
+def _labelled(accounts: DataFrame, events: DataFrame, cutoff: dt.datetime, days: int) -> DataFrame:
+    feats = features_of(accounts, events, cutoff)
     return feats.join(outcomes(events, cutoff, days), "customer_id", "left").select(
         *feats.columns,
         (F.coalesce(F.col("future_purchases"), F.lit(0)) > 0).cast("double").alias("label_buy"),
@@ -122,9 +128,11 @@ def _labelled(events: DataFrame, cutoff: dt.datetime, days: int) -> DataFrame:
     )
 
 
-def purchase_propensity(events: DataFrame, as_of: dt.datetime, horizon_days: int = PROPENSITY_HORIZON_DAYS) -> DataFrame:
-    """Probability of a purchase in the ``horizon_days`` after ``as_of``, per active customer."""
-    train = _labelled(events, as_of - dt.timedelta(days=horizon_days), horizon_days)
+def purchase_propensity(
+    accounts: DataFrame, events: DataFrame, as_of: dt.datetime, horizon_days: int = PROPENSITY_HORIZON_DAYS
+) -> DataFrame:
+    """Probability of a purchase in the ``horizon_days`` after ``as_of``, for every account (customer_id), idle ones too."""
+    train = _labelled(accounts, events, as_of - dt.timedelta(days=horizon_days), horizon_days)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
@@ -133,7 +141,7 @@ def purchase_propensity(events: DataFrame, as_of: dt.datetime, horizon_days: int
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(customer_features(events, as_of))
+    scored = model.transform(features_of(accounts, events, as_of))
     return scored.select(
         F.col("customer_id").cast("long"),
         *[F.col(c) for c in ["events_30", "paid_hits_30", "purchases_90", "days_since_last_event"]],
@@ -145,13 +153,14 @@ def purchase_propensity(events: DataFrame, as_of: dt.datetime, horizon_days: int
 def customer_value_forecast(
     events: DataFrame, orders: DataFrame, as_of: dt.datetime, horizon_days: int = VALUE_HORIZON_DAYS
 ) -> DataFrame:
-    """Forecast purchase value in the ``horizon_days`` after ``as_of``, per active customer.
+    """Forecast purchase value in the ``horizon_days`` after ``as_of``, for every customer ever seen.
 
     Site behaviour is joined with the customer's recent app orders; a
     gradient-boosted regression learns the next-horizon purchase value.
     """
     cutoff = as_of - dt.timedelta(days=horizon_days)
-    train = _with_orders(_labelled(events, cutoff, horizon_days), orders, cutoff)
+    accounts = events.select("customer_id").union(orders.select("customer_id")).where("customer_id is not null").distinct()
+    train = _with_orders(_labelled(accounts, events, cutoff, horizon_days), orders, cutoff)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES + ORDER_FEATURES, outputCol="features"),
@@ -159,7 +168,7 @@ def customer_value_forecast(
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(_with_orders(customer_features(events, as_of), orders, as_of))
+    scored = model.transform(_with_orders(features_of(accounts, events, as_of), orders, as_of))
     return scored.select(
         F.col("customer_id").cast("long"),
         *[F.col(c) for c in ["purchases_90", "revenue_90", "orders_90", "days_since_last_purchase"]],

@@ -26,6 +26,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor of the cluster can reach")
         configured = tempfile.mkdtemp(prefix="bouquet-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -17,7 +17,7 @@ under the session's checkpoint folder and return the resulting table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +35,7 @@ SESSIONS_SCHEMA = (
 )
 HOURLY_HITS_SCHEMA = "hour_start timestamp, platform string, page_hits bigint"
 
-SESSION_GAP = "1800001 milliseconds"  # times are whole milliseconds: a gap of exactly 30 minutes continues a visit
+SESSION_GAP = "30 minutes"  # windows that touch are merged: a gap of exactly 30 minutes continues a visit
 LATENESS = "2 hours"
 
 
@@ -219,9 +219,11 @@ def start_late_event_watermark(
 
     The watermark trails the latest event time by ``lateness``; rows older
     than the watermark when they arrive are dropped, and each hour is
-    appended once, when it can no longer change.
+    appended once, when it can no longer change.  Rows dated after their
+    arrival (wrong device clocks) would close hours that are still filling;
+    they are left out here and kept by :func:`start_future_event_quarantine`.
     """
-    events = staging.stg_website_events(raw_stream(spark, source, WEBSITE_EVENTS))
+    events = staging.stg_website_events(raw_stream(spark, source, WEBSITE_EVENTS)).where(~from_the_future())
     hourly = (
         staging.page_hits(events)
         .withWatermark("event_time", lateness)
@@ -233,6 +235,20 @@ def start_late_event_watermark(
     return _run(writer, checkpoint, available_now)
 
 
+def from_the_future() -> Column:
+    """Events dated more than a day after the batch that brings them."""
+    return F.col("event_time") > F.current_timestamp() + F.expr("interval 1 day")
+
+
+def start_future_event_quarantine(
+    spark: SparkSession, source: str, quarantine_path: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Events dated after their arrival, kept apart for inspection."""
+    events = staging.stg_website_events(raw_stream(spark, source, WEBSITE_EVENTS)).where(from_the_future())
+    writer = events.writeStream.format("parquet").option("path", quarantine_path).outputMode("append")
+    return _run(writer, checkpoint, available_now)
+
+
 # ------------------------------------------------------ run over landed files
 
 
@@ -306,13 +322,15 @@ def stream_late_event_watermark(spark: SparkSession, base_dir: str) -> DataFrame
     query = start_late_event_watermark(
         spark, _events_glob(base_dir), f"{root}/table", f"{root}/checkpoint", available_now=True
     )
-    _await(query)
+    apart = start_future_event_quarantine(spark, _events_glob(base_dir), f"{root}/quarantine", f"{root}/checkpoint-quarantine", True)
+    _await(query, apart)
     return _files_or_empty(spark, f"{root}/table", HOURLY_HITS_SCHEMA)
 
 
 __all__ = [
     "start_campaign_hit_counts",
     "start_daily_revenue",
+    "start_future_event_quarantine",
     "start_late_event_watermark",
     "start_orders_ingest",
     "start_stage_website_events",

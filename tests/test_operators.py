@@ -114,3 +114,17 @@ def test_sessions_match_gap_flags_and_running_count(spark, timeline, gap_ms):
     want = flagged.withColumn("session_no", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     cols = ["customer_id", "event_id", "session_no"]
     assert _collect(got, cols) == _collect(want, cols)
+
+
+def test_tiles_of_many_rows_match_a_single_window(spark):
+    """Range bounds are sampled; with a tiny sample, ranges of two shuffles would differ."""
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(setting, 5)
+    try:
+        rows = spark.range(100_000).select("id", F.pmod(F.xxhash64("id"), F.lit(997)).alias("score"), F.repeat(F.lit("x"), 20).alias("extra"))
+        tiled = with_ntile(rows, 10, [F.col("score"), F.col("id")], "tile")
+        expected = F.ntile(10).over(Window.orderBy("score", "id"))
+        assert tiled.withColumn("expected", expected).where("tile != expected").count() == 0
+        assert tiled.count() == 100_000
+    finally:
+        spark.conf.unset(setting)
