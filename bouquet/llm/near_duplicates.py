@@ -139,7 +139,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80) -> Dat
     index = members.join(shared, "key").where("node != centre").select("node", "centre").distinct()
     stars = _close_pairs(index.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")), sketches).checkpoint()
 
-    wanted = small(stars.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "first.*").checkpoint())
+    wanted = small(stars.select(F.col("a").alias("node")).distinct().union(stars.select("b").distinct()).distinct().join(nodes, "node").select("node", "first.*").checkpoint())
     path = scratch_path(spark, "near-duplicate-texts")
     ids = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     ids.join(wanted, ["doc_id", "text_hash"]).select("node", "text").write.parquet(path)
