@@ -73,25 +73,28 @@ class Segmenter:
 
     def __init__(self, vocabulary: Vocabulary, sharpness: float):
         self.vocabulary = vocabulary
-        keys, ids, weights = [], [], []
+        keys, ids, weights, beginnings = [], [], [], set()
         for i in np.flatnonzero(np.isfinite(vocabulary.weights)):
             if SPACE_MARK not in vocabulary.pieces[i][1:]:  # units have their space in front
-                keys.append(self._hash(vocabulary.pieces[i].replace(SPACE_MARK, " ")))
+                hashes = self._hashes(vocabulary.pieces[i].replace(SPACE_MARK, " "))
+                keys.append(hashes[-1])
+                beginnings.update(hashes)
                 ids.append(i)
                 weights.append(vocabulary.weights[i] * sharpness)
         order = np.argsort(np.array(keys, np.uint64))
         self.keys, self.ids, self.weights = np.array(keys, np.uint64)[order], np.array(ids)[order], np.array(weights)[order]
         self.longest = max(len(vocabulary.pieces[i]) for i in ids)
-        self.seen = np.zeros(1 << _FILTER_BITS, bool)
-        self.seen[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
+        self.begins_piece = np.zeros(1 << _FILTER_BITS, bool)  # by the first bits of the hash, so also a few others
+        self.begins_piece[np.array(list(beginnings), np.uint64) >> np.uint64(64 - _FILTER_BITS)] = True
         self.byte_weight = vocabulary.byte_weight * sharpness
 
     @staticmethod
-    def _hash(text: str) -> int:
-        value = 0
+    def _hashes(text: str) -> list[int]:
+        """Hashes of the first character, the first two, and so on."""
+        values = [0]
         for c in text:
-            value = ((value + ord(c) + 1) * int(_BASE)) % 2**64
-        return value
+            values.append(((values[-1] + ord(c) + 1) * int(_BASE)) % 2**64)
+        return values[1:]
 
     def lattice(self, units: list[str]) -> tuple[np.ndarray, ...]:
         """The incoming edges of every position after a character, with cumulative chances.
@@ -114,21 +117,23 @@ class Segmenter:
             if not len(at):
                 break
             value = (value + codes[at + length - 1] + np.uint64(1)) * _BASE
-            maybe = np.flatnonzero(self.seen[value >> np.uint64(64 - _FILTER_BITS)])
-            slot = np.minimum(np.searchsorted(self.keys, value[maybe]), len(self.keys) - 1)
-            hit = self.keys[slot] == value[maybe]
-            maybe, slot = maybe[hit], slot[hit]
-            starts.append(at[maybe]), ends.append(at[maybe] + length), pieces.append(self.ids[slot]), weights.append(self.weights[slot])
+            goes_on = self.begins_piece[value >> np.uint64(64 - _FILTER_BITS)]
+            at, value = at[goes_on], value[goes_on]
+            slot = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
+            hit = self.keys[slot] == value
+            found, slot = at[hit], slot[hit]
+            starts.append(found), ends.append(found + length), pieces.append(self.ids[slot]), weights.append(self.weights[slot])
             if length == 1:
-                single[at[maybe]] = True
+                single[found] = True
         rare = np.flatnonzero(~single)  # no piece of its own: its bytes
         starts.append(rare), ends.append(rare + 1), pieces.append(-1 - codes[rare].astype(np.int64)), weights.append(_byte_count(codes[rare]) * self.byte_weight)
         start, end, piece, weight = (np.concatenate(x) for x in (starts, ends, pieces, weights))
 
         # Forward filtering, one character further in all units at a time.
         depth = end - np.repeat(bounds[:-1], lengths)[end - 1]
-        order = np.lexsort((end, depth))
-        start, end, piece, weight, depth = (x[order] for x in (start, end, piece, weight, depth))
+        place = end * (self.longest + 1) + end - start  # every edge has its own, so sorting leaves nothing open
+        order = np.argsort(depth * (place.max(initial=0) + 1) + place)
+        start, end, piece, weight, depth, place = (x[order] for x in (start, end, piece, weight, depth, place))
         total = np.zeros(len(codes) + 1)  # log weight of all paths from the unit's start to after character p - 1
         chance = np.empty(len(start))
         steps = np.searchsorted(depth, np.arange(1, depth.max(initial=0) + 2))
@@ -144,7 +149,7 @@ class Segmenter:
             total[end[lo:hi][heads]] = top + np.log(sums)
             running = np.cumsum(share / np.repeat(sums, sizes))
             chance[lo:hi] = running - np.repeat(np.concatenate([[0.0], running[heads[1:] - 1]]), sizes)
-        order = np.lexsort((chance, end))
+        order = np.argsort(place)
         return start[order], piece[order], end[order] + chance[order], end[order], bounds
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> list[np.ndarray]:
@@ -158,25 +163,27 @@ class Segmenter:
         noise = _mix(np.repeat(seeds, counts) ^ _mix(place.astype(np.uint64)))
         last_edge = np.searchsorted(end, np.arange(1, len(bounds) and bounds[-1] + 1), side="right") - 1
 
-        # Backward sampling: all words step from their ends to their starts together.
-        active, at, stop = np.arange(len(unit)), bounds[unit + 1], bounds[unit]
-        who, what = [], []
-        step = 0
+        # Backward sampling: all words step from their ends to their starts together, equal words side by side.
+        active = np.argsort(unit, kind="stable")
+        at, stop = bounds[unit[active] + 1], bounds[unit[active]]
+        steps = []
         while len(active):
-            step += 1
-            chance = (_mix(noise[active] + np.uint64(step * int(_BASE) % 2**64)) >> np.uint64(11)) / 2.0**53
+            chance = (_mix(noise[active] + np.uint64((len(steps) + 1) * int(_BASE) % 2**64)) >> np.uint64(11)) / 2.0**53
             edge = np.minimum(np.searchsorted(reach, at + chance, side="right"), last_edge[at - 1])
-            who.append(active), what.append(piece[edge])
+            steps.append((active, piece[edge]))
             at = start[edge]
             more = at > stop
             active, at, stop = active[more], at[more], stop[more]
-        who, what = np.concatenate(who[::-1]), np.concatenate(what[::-1])
-        order = np.argsort(who, kind="stable")  # the pieces of each word from first to last
-        who, what = who[order], what[order]
+        taken = np.zeros(len(unit), np.int64)  # pieces of each word, which were drawn from last to first
+        for step, (who, _) in enumerate(steps, 1):
+            taken[who] = step
+        ends = np.cumsum(taken)
+        what = np.empty(ends[-1], np.int64)
+        for step, (who, pieces) in enumerate(steps, 1):
+            what[ends[who] - step] = pieces
         ids = self._with_bytes(what)
         sizes = np.where(what < 0, _byte_count(np.maximum(-1 - what, 0)), 1)
-        ends = np.searchsorted(who, np.cumsum(counts))  # the first piece of the next text
-        cuts = np.concatenate([[0], np.cumsum(sizes)])[ends]
+        cuts = np.cumsum(sizes)[ends[np.cumsum(counts) - 1] - 1]  # after each text's last piece
         return np.split(ids, cuts[:-1])
 
     def _with_bytes(self, pieces: np.ndarray) -> np.ndarray:
