@@ -29,7 +29,7 @@ SPACE_MARK = "▁"
 #: What is segmented by itself: a run of up to 48 characters with the space before it, or other white space.
 UNIT = re.compile(r" ?[^\s]{1,48}|\s")
 #: Characters handled at a time; bounds a task's memory.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
 
@@ -225,19 +225,16 @@ def encode_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         segmenter = Segmenter(vocabulary, sharpness)
         for batch in batches:
-            texts, keys = batch["text"].tolist(), batch[key].tolist()
-            out: list = [None if text is None else np.zeros(0, np.int32) for text in texts]
-            held, size = [], 0
-            for row, text in enumerate(texts):
-                if text:
-                    held.append(row)
-                    size += len(text)
-                if held and (size > CHUNK_CHARS or row == len(texts) - 1):
-                    seeds = np.array([xxhash.xxh3_64_intdigest(str(keys[r]), seed) for r in held], np.uint64)
-                    for r, ids in zip(held, segmenter.sample([texts[r] for r in held], seeds), strict=True):
-                        out[r] = ids
-                    held, size = [], 0
-            yield batch.assign(pieces=out)
+            sizes = batch["text"].str.len().fillna(0).cumsum()
+            for _, part in batch.groupby(sizes // CHUNK_CHARS):  # passed on piece by piece, so that little is held
+                out: list = [None if text is None else np.zeros(0, np.int32) for text in part["text"]]
+                held = [row for row, text in enumerate(part["text"]) if text]
+                if held:
+                    some = part.iloc[held]
+                    seeds = np.array([xxhash.xxh3_64_intdigest(str(int(k) if isinstance(k, float) and k == k else k), seed) for k in some[key].tolist()], np.uint64)
+                    for row, ids in zip(held, segmenter.sample(some["text"].tolist(), seeds), strict=True):
+                        out[row] = ids
+                yield part.assign(pieces=out)
 
     docs = docs.drop("pieces")
     return docs.mapInPandas(encode, StructType([*docs.schema.fields, StructField("pieces", ArrayType(IntegerType()))]))
