@@ -19,17 +19,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 SPACE_MARK = "▁"
 #: What is segmented by itself: a run of up to 48 characters with the space before it, or other white space.
 UNIT = re.compile(r" ?[^\s]{1,48}|\s")
 #: Characters handled at a time; bounds a task's memory.
-CHUNK_CHARS = 1_500_000
+CHUNK_CHARS = 600_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
 
@@ -211,6 +211,43 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _parts(batches: Batches) -> Batches:
+    """The batches cut where their texts reach CHUNK_CHARS, so that little is held at a time."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths, dtype=np.int64) // CHUNK_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(start, end - start) for start, end in zip(cuts[:-1], cuts[1:], strict=True) if end > start)
+
+
+def _with_pieces(batches: Batches, vocabulary: Vocabulary, key: str, seed: int, sharpness: float) -> Batches:
+    segmenter = Segmenter(vocabulary, sharpness)
+    for part in _parts(batches):
+        texts, keys = part.column("text").to_pylist(), part.column(key).to_pylist()
+        held = [row for row, text in enumerate(texts) if text]
+        sizes, ids = np.zeros(len(texts) + 1, np.int32), [np.zeros(0, np.int32)]
+        if held:
+            seeds = np.array([xxhash.xxh3_64_intdigest(str(keys[row]), seed) for row in held], np.uint64)
+            ids = segmenter.sample([texts[row] for row in held], seeds)
+            sizes[np.array(held) + 1] = [len(x) for x in ids]
+        missing = np.array([*(text is None for text in texts), False])
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32), mask=missing), pa.array(np.concatenate(ids)))
+        yield part.append_column("pieces", lists)
+
+
+def _spelled(pieces: pa.ListArray, words: list[bytes]) -> list[bytes | None]:
+    """The text of every list of ids, in UTF-8 and without the space that it begins with."""
+    parts = [words[i] for i in pieces.flatten().to_numpy().tolist()]
+    out, start = [], 0
+    for size in pieces.value_lengths().to_pylist():
+        out.append(None if size is None else b"".join(parts[start : start + size])[1:])
+        start += size or 0
+    return out
+
+
 def encode_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: int = 7, sharpness: float = 1.0) -> DataFrame:
     """``docs`` with pieces (array of ids), a segmentation of text sampled by the row's key.
 
@@ -221,37 +258,41 @@ def encode_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
     equal key and text are cut alike.  A column called pieces is replaced.
     """
     vocabulary = load_vocabulary(model_file)
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        segmenter = Segmenter(vocabulary, sharpness)
-        for batch in batches:
-            sizes = batch["text"].str.len().fillna(0).cumsum()
-            for _, part in batch.groupby(sizes // CHUNK_CHARS):  # passed on piece by piece, so that little is held
-                out: list = [None if text is None else np.zeros(0, np.int32) for text in part["text"]]
-                held = [row for row, text in enumerate(part["text"]) if text]
-                if held:
-                    some = part.iloc[held]
-                    seeds = np.array([xxhash.xxh3_64_intdigest(str(int(k) if isinstance(k, float) and k == k else k), seed) for k in some[key].tolist()], np.uint64)
-                    for row, ids in zip(held, segmenter.sample(some["text"].tolist(), seeds), strict=True):
-                        out[row] = ids
-                yield part.assign(pieces=out)
-
     docs = docs.drop("pieces")
-    return docs.mapInPandas(encode, StructType([*docs.schema.fields, StructField("pieces", ArrayType(IntegerType()))]))
+    schema = StructType([*docs.schema.fields, StructField("pieces", ArrayType(IntegerType()))])
+    return docs.mapInArrow(lambda batches: _with_pieces(batches, vocabulary, key, seed, sharpness), schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` with decoded, the text that its pieces spell; null pieces give null."""
     words = load_vocabulary(model_file).decoded()
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Batches) -> Batches:
         for batch in batches:
-            yield batch.assign(decoded=[None if ids is None else b"".join([words[i] for i in ids.tolist()]).decode()[1:] for ids in batch["pieces"]])
+            texts = [None if text is None else text.decode() for text in _spelled(batch.column("pieces"), words)]
+            yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     encoded = encoded.drop("decoded")
-    return encoded.mapInPandas(decode, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
+
+
+def replace_text_by_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: int = 7, sharpness: float = 1.0) -> DataFrame:
+    """``docs`` with pieces, as :func:`encode_pieces` gives them, and lossless instead of text.
+
+    ``lossless`` tells whether decoding the pieces gave back the text exactly;
+    true for a null text.  Both are done in one pass, so texts and pieces
+    travel between Spark and Python once.  Columns called pieces or lossless
+    are replaced.
+    """
+    vocabulary = load_vocabulary(model_file)
+    words = vocabulary.decoded()
+    docs = docs.drop("pieces", "lossless")
 
+    def encode(batches: Batches) -> Batches:
+        for part in _with_pieces(batches, vocabulary, key, seed, sharpness):
+            texts = [None if text is None else text.encode() for text in part.column("text").to_pylist()]
+            same = [text == spelled for text, spelled in zip(texts, _spelled(part.column("pieces"), words), strict=True)]
+            yield part.append_column("lossless", pa.array(same)).drop_columns(["text"])
 
-def lossless(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``encoded`` with lossless: whether decoding its pieces gives back its text exactly."""
-    return decode_pieces(encoded, model_file).withColumn("lossless", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
+    kept = [field for field in docs.schema.fields if field.name != "text"]
+    return docs.mapInArrow(encode, StructType([*kept, StructField("pieces", ArrayType(IntegerType())), StructField("lossless", BooleanType())]))

@@ -19,7 +19,7 @@ from bouquet.llm.line_quality import line_quality
 from bouquet.llm.mixing import mix_sources
 from bouquet.llm.near_duplicates import near_duplicates
 from bouquet.llm.personal_data import KINDS, personal_spans
-from bouquet.llm.pieces import encode_pieces, lossless
+from bouquet.llm.pieces import replace_text_by_pieces
 from bouquet.llm.repeated_spans import without_repeated_spans
 from bouquet.llm.vector_search import nearest_vectors
 from bouquet.llm.web_archive import normalise_archives, read_archives, write_archives
@@ -100,8 +100,8 @@ def tokenizer_model(folder: str | None = None) -> str:
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the same text."""
-    encoded = encode_pieces(_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer_model())
-    return lossless(encoded, tokenizer_model()).select("doc_id", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), "pieces", "lossless")
+    encoded = replace_text_by_pieces(_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer_model())
+    return encoded.select("doc_id", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), "pieces", "lossless")
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

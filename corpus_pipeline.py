@@ -14,7 +14,7 @@ from bouquet.llm.language import UNDETERMINED, identify_language, language_profi
 from bouquet.llm.mixing import mixed_documents
 from bouquet.llm.near_duplicates import without_near_duplicates
 from bouquet.llm.personal_data import mask_personal_data
-from bouquet.llm.pieces import encode_pieces, lossless
+from bouquet.llm.pieces import replace_text_by_pieces
 from bouquet.llm.queries import tokenizer_model
 from bouquet.session import scratch_path
 
@@ -47,8 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document: doc_id, lang, source, pieces, and lossless (they decode to the text)."""
-    model = tokenizer_model()
-    return lossless(encode_pieces(docs.select("doc_id", "lang", "source", "text"), model), model).drop("text")
+    return replace_text_by_pieces(docs.select("doc_id", "lang", "source", "text"), tokenizer_model())
 
 
 STAGES = [

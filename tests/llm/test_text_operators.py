@@ -17,7 +17,7 @@ from bouquet.llm.line_quality import line_quality
 from bouquet.llm.mixing import deal_blocks, mix_sources, mixed_documents
 from bouquet.llm.near_duplicates import near_duplicates, without_near_duplicates
 from bouquet.llm.personal_data import KINDS, mask_personal_data, personal_spans
-from bouquet.llm.pieces import encode_pieces, lossless
+from bouquet.llm.pieces import decode_pieces, encode_pieces, replace_text_by_pieces
 from bouquet.llm.repeated_spans import without_repeated_spans
 
 SCHEMA = "doc_id long, text string, lang string, source string, words string, spans string, score string, size string, pieces string"
@@ -203,8 +203,9 @@ def test_language_by_profile(spark):
 def test_pieces_decode_to_the_same_text_and_repeat(spark, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = table(spark, [*texts, " two  spaces\n\n\ttab ", "▁ mark 😀 ünï", " "])
-    encoded = lossless(encode_pieces(docs, model), model).collect()
+    encoded = replace_text_by_pieces(docs, model).collect()
     assert all(r["lossless"] for r in encoded)
+    assert all(r["decoded"] == r["text"] for r in decode_pieces(encode_pieces(docs, model), model).collect())
     again = {r["doc_id"]: r["pieces"] for r in encode_pieces(docs.repartition(5), model).collect()}
     assert again == {r["doc_id"]: r["pieces"] for r in encoded}
 
