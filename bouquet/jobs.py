@@ -384,7 +384,7 @@ def flower_orders_merge(spark: SparkSession, base_dir: str, store_root: str | No
     """Merge the raw orders (as one batch) into the keyed orders table at ``store_root``."""
     m = Models.load(spark, base_dir)
     store = TableStore(spark, store_root or scratch_path(spark, "flower-orders"))
-    return store.write(incremental.merge_orders(store.read(), m.raw.orders))
+    return store.write(incremental.merge_orders(store.read(), m.raw.orders, incremental.file_order()))
 
 
 STAGING_RELATIONS = [
@@ -632,3 +632,15 @@ def checkout_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 def campaign_spend_pacing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each campaign's daily ad spend against its average daily spend, with over-pace days flagged."""
     return campaigns.campaign_spend_pacing(Models.load(spark, base_dir).raw.campaign_events)
+
+
+def coupon_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases and revenue of visits with a coupon next to those without, per campaign and platform."""
+    m = Models.load(spark, base_dir)
+    return customers.coupon_conversion(m.events, m.hits)
+
+
+def regional_sales_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly orders, buyers and order value per home state, with each state's share."""
+    m = Models.load(spark, base_dir)
+    return trends.regional_sales_monthly(m.orders, m.raw.customers, m.raw.addresses)

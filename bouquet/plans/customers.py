@@ -634,31 +634,36 @@ def customer_churn_risk(
 
 
 ADD_TO_CART = "add_to_cart"
+REMOVE_FROM_CART = "remove_from_cart"
 
 
 def cart_abandonment(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per UTC day and platform of the visit's start: carts filled and carts abandoned.
 
     A visit is a 30-minute-gap session as in :func:`web_sessions`; it has a
-    cart when it contains an ``add_to_cart`` event and is abandoned when it
-    has no purchase.  ``abandoned_cart_value`` sums the ``add_to_cart``
-    values of abandoned visits; ``abandonment_rate`` is abandoned / carts.
+    cart when it contains an ``add_to_cart`` event.  A purchase empties the
+    cart.  A visit is abandoned when more items were added than removed after
+    its last purchase, or in all of it without one; ``abandoned_cart_value``
+    sums their values less the removed ones, at least 0 per visit.
+    ``abandonment_rate`` is abandoned / carts.
     """
-    sessioned = sessionize(events, gap_ms)
+    at = F.struct("event_time", "event_id")
     is_cart = F.col("event_name") == F.lit(ADD_TO_CART)
-    is_buy = F.col("event_name") == F.lit(PURCHASE)
+    last_purchase = F.max(F.when(F.col("event_name") == F.lit(PURCHASE), at)).over(Window.partitionBy("customer_id", "session_no"))
+    sessioned = sessionize(events, gap_ms).withColumn("last_purchase", last_purchase)
+    change = F.when(F.col("last_purchase").isNull() | (at > F.col("last_purchase")), F.when(is_cart, 1).when(F.col("event_name") == F.lit(REMOVE_FROM_CART), -1))
     visits = sessioned.groupBy("customer_id", "session_no").agg(
         F.min("event_time").alias("session_start"),
         F.min_by("platform", F.struct("event_time", "event_id")).alias("platform"),
         F.count(F.when(is_cart, F.lit(1))).alias("carts"),
-        F.count(F.when(is_buy, F.lit(1))).alias("purchases"),
-        F.sum(F.when(is_cart, F.col("event_value"))).alias("cart_value"),
+        F.sum(change).alias("items_left"),
+        F.greatest(F.sum(change * F.col("event_value")), F.lit(0)).alias("value_left"),
     )
-    abandoned = (F.col("carts") > 0) & (F.col("purchases") == 0)
+    abandoned = F.col("items_left") > 0
     daily = visits.where(F.col("carts") > 0).groupBy(utc_date("session_start").alias("metric_date"), "platform").agg(
         F.count(F.lit(1)).alias("cart_sessions"),
         F.count(F.when(abandoned, F.lit(1))).alias("abandoned_sessions"),
-        F.coalesce(F.sum(F.when(abandoned, F.col("cart_value"))), F.lit(0)).alias("abandoned_cart_value"),
+        F.coalesce(F.sum(F.when(abandoned, F.col("value_left"))), F.lit(0)).alias("abandoned_cart_value"),
     )
     return daily.select(
         "metric_date",
@@ -676,10 +681,9 @@ FUNNEL_STEPS = ["view_product", "add_to_cart", "begin_checkout", "purchase"]
 def checkout_funnel(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per UTC day and platform of the visit's start: visits reaching each funnel step.
 
-    A visit counts at a step when it contains at least one event of that
-    name (steps are counted independently, so a visit that buys without a
-    recorded checkout still counts as a purchase).  Step rates divide each
-    step's visits by the previous step's; NULL when the previous is 0.
+    A visit counts at a step when it contains an event of that name and of
+    every step before it, in any order.  Step rates divide each step's visits
+    by the previous step's, so they are at most 1; NULL when the previous is 0.
     """
     sessioned = sessionize(events, gap_ms)
     visits = sessioned.groupBy("customer_id", "session_no").agg(
@@ -687,6 +691,8 @@ def checkout_funnel(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFram
         F.min_by("platform", F.struct("event_time", "event_id")).alias("platform"),
         *[F.max((F.col("event_name") == F.lit(step)).cast("int")).alias(step) for step in FUNNEL_STEPS],
     )
+    for before, step in zip(FUNNEL_STEPS[:-1], FUNNEL_STEPS[1:]):
+        visits = visits.withColumn(step, F.col(before) * F.col(step))
     daily = visits.groupBy(utc_date("session_start").alias("metric_date"), "platform").agg(
         F.count(F.lit(1)).alias("sessions"),
         *[F.sum(step).alias(f"{step}_sessions") for step in FUNNEL_STEPS],
@@ -700,3 +706,33 @@ def checkout_funnel(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFram
         safe_divide("begin_checkout_sessions", "add_to_cart_sessions").alias("cart_to_checkout_rate"),
         safe_divide("purchase_sessions", "begin_checkout_sessions").alias("checkout_to_purchase_rate"),
     )
+
+
+def coupon_conversion(events: DataFrame, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Visits with and without a coupon per campaign and platform: how many buy, and for how much.
+
+    A visit belongs to the campaign of its first paid page hit, or to -1, and
+    to the platform of its first event.  It is a coupon visit when it contains
+    an ``apply_coupon`` event, before or after a purchase.
+    """
+    paid = hits.where(F.col("campaign_id") != F.lit(-1)).select(F.col("order_id").alias("event_id"), "campaign_id").distinct()
+    is_buy = F.col("event_name") == F.lit(PURCHASE)
+    paid_hit = F.when(F.col("campaign_id").isNotNull(), F.struct("event_time", "event_id", "campaign_id"))
+    visits = sessionize(events, gap_ms).join(paid, "event_id", "left").groupBy("customer_id", "session_no").agg(
+        F.coalesce(F.min(paid_hit)["campaign_id"], F.lit(-1)).alias("campaign_id"),
+        F.min_by("platform", F.struct("event_time", "event_id")).alias("platform"),
+        F.max(F.col("event_name") == F.lit("apply_coupon")).alias("coupon"),
+        F.max(is_buy).alias("bought"),
+        F.sum(F.when(is_buy, F.col("event_value"))).alias("revenue"),
+    )
+    kinds = {"coupon": F.col("coupon"), "plain": ~F.col("coupon")}
+    totals = visits.groupBy("campaign_id", "platform").agg(
+        *(F.count_if(kind).alias(f"{name}_visits") for name, kind in kinds.items()),
+        *(F.count_if(kind & F.col("bought")).alias(f"{name}_purchases") for name, kind in kinds.items()),
+        *(F.coalesce(F.sum(F.when(kind, F.col("revenue"))), F.lit(0)).cast("decimal(28,2)").alias(f"{name}_value") for name, kind in kinds.items()),
+    )
+    columns = [
+        [f"{name}_visits", f"{name}_purchases", f"{name}_value", conversion_rate(f"{name}_purchases", f"{name}_visits").alias(f"{name}_rate")]
+        for name in kinds
+    ]
+    return totals.select("campaign_id", "platform", *columns[0], *columns[1])

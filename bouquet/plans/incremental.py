@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bouquet.operators.sinks import AppendStore
@@ -31,32 +33,41 @@ def staged_event_schema(spark: SparkSession):
 def append_new_event_files(spark: SparkSession, source: str, store: AppendStore) -> DataFrame:
     """Append valid, unseen event ids from raw files the store has not loaded.
 
-    Which files are new is decided in Spark by an anti-join of each row's
-    input file against the store's manifest, and unseen ids by an anti-join
-    against the ids already stored.  A rerun finds no new file and adds
-    nothing; a failed run leaves no committed increment.
+    The files are listed and those in the store's manifest left out, so only
+    new files are read.  Ids already stored are left out by an anti-join.  A
+    rerun finds no new file and adds nothing; a failed run leaves no committed
+    increment.
     """
     schema = staged_event_schema(spark)
-    raw = spark.read.schema(RAW_SCHEMAS[WEBSITE_EVENTS]).parquet(source).withColumn("_file", F.input_file_name())
-    loaded = store.loaded_files().withColumnRenamed("file", "_file")
-    new_rows = raw.join(loaded, "_file", "left_anti")
-    new_files = [r["_file"] for r in new_rows.select("_file").distinct().collect()]
+    reader = spark.read.schema(RAW_SCHEMAS[WEBSITE_EVENTS])
+    loaded = {row["file"] for row in store.loaded_files().collect()}  # one entry per file
+    new_files = sorted(set(reader.parquet(source).inputFiles()) - loaded)
     if new_files:
-        batch = staging.stg_website_events(new_rows.drop("_file")).dropDuplicates(["event_id"])
+        new_rows = reader.parquet(*map(unquote, new_files))  # listed as URLs
+        batch = staging.stg_website_events(new_rows).dropDuplicates(["event_id"])
         existing = store.read(schema).select("event_id")
         fresh = batch.join(existing, "event_id", "left_anti")
         store.append(fresh, new_files)
     return store.read(schema)
 
 
-def merge_orders(target: DataFrame | None, raw_batch: DataFrame) -> DataFrame:
+def file_order() -> Column:
+    """Where a row of a table read from Parquet stands: by file path, then row.
+
+    Spark reads large files first, so the order in which rows are read says
+    nothing about the order in which they were delivered.
+    """
+    return F.struct("_metadata.file_path", "_metadata.row_index")
+
+
+def merge_orders(target: DataFrame | None, raw_batch: DataFrame, position: Column | None = None) -> DataFrame:
     """Upsert a batch of raw orders into ``target`` by ``order_id``.
 
-    Rows are numbered as they are read, so "last in the batch" follows file
-    order; the latest valid row of each order id is picked with a combinable
-    ``max_by``, then replaces the target row or is inserted.
+    Of several valid rows of an order the last by ``position`` counts (see
+    :func:`file_order`), by default the last in the DataFrame.  It is picked
+    with a combinable ``max_by``, then replaces the target row or is inserted.
     """
-    numbered = raw_batch.withColumn("_pos", F.monotonically_increasing_id())
+    numbered = raw_batch.withColumn("_pos", F.monotonically_increasing_id() if position is None else position)
     row = F.struct(*[F.col(c) for c in staging.ORDER_COLUMNS])
     latest = (
         numbered.where(staging.valid_order())

@@ -1,15 +1,16 @@
 """Data-quality checks: the declared uniqueness and not-null tests, as Spark jobs.
 
-Each check scans its whole relation.  Not-null checks of one relation share
-a single pass; each uniqueness check is one grouped count with map-side
-partial aggregation, so a very common value is pre-counted before it moves.
+Each check scans its whole relation.  A column's uniqueness and not-null
+checks share one grouped count with map-side partial aggregation, so a very
+common value is pre-counted before it moves; further not-null checks of a
+relation share a single pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # (relation, column) pairs declared unique.
@@ -88,21 +89,29 @@ def data_quality_report(
     not_null=NOT_NULL_COLUMNS,
 ) -> DataFrame:
     """One row per declared test: relation, column, test, failing count, passed."""
+
+    def result(rel: str, col: str, test: str, failures: Column) -> Column:
+        values = {"relation": F.lit(rel), "column_name": F.lit(col), "test": F.lit(test), "failures": failures.cast("long")}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
     parts = []
     for rel, col in unique:
-        failures = check_unique(relations[rel], col).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(failures.select(F.lit(rel).alias("relation"), F.lit(col).alias("column_name"),
-                                     F.lit("unique").alias("test"), "failures"))
-    by_relation: dict[str, list[str]] = {}
-    for rel, col in not_null:
-        by_relation.setdefault(rel, []).append(col)
-    for rel, cols in by_relation.items():
-        counts = relations[rel].agg(
-            *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"n{i}") for i, c in enumerate(cols)]
+        # The rows per value answer both tests: repeated values, and the size of the null group.
+        found = relations[rel].groupBy(F.col(col).alias("value")).agg(F.count("*").alias("n")).agg(
+            F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).alias("repeated"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
         )
-        for i, c in enumerate(cols):
-            parts.append(counts.select(F.lit(rel).alias("relation"), F.lit(c).alias("column_name"),
-                                       F.lit("not_null").alias("test"), F.col(f"n{i}").alias("failures")))
+        rows = [result(rel, col, "unique", F.col("repeated"))]
+        if (rel, col) in not_null:
+            rows.append(result(rel, col, "not_null", F.col("missing")))
+        parts.append(found.select(F.inline(F.array(*rows))))
+    others: dict[str, list[str]] = {}
+    for rel, col in not_null:
+        if (rel, col) not in unique:
+            others.setdefault(rel, []).append(col)
+    for rel, cols in others.items():
+        found = relations[rel].agg(*(F.count_if(F.col(c).isNull()).alias(c) for c in cols))
+        parts.append(found.select(F.inline(F.array(*(result(rel, c, "not_null", F.col(c)) for c in cols)))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

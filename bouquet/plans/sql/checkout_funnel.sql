@@ -17,8 +17,8 @@ WITH e AS (SELECT DISTINCT * FROM stg_website_events), flagged AS (
     FROM numbered GROUP BY 1, 2
 ), daily AS (
     SELECT CAST(session_start AS DATE) AS metric_date, platform, count(*) AS sessions,
-           sum(v) AS view_product_sessions, sum(c) AS add_to_cart_sessions,
-           sum(k) AS begin_checkout_sessions, sum(p) AS purchase_sessions
+           sum(v) AS view_product_sessions, sum(v * c) AS add_to_cart_sessions,
+           sum(v * c * k) AS begin_checkout_sessions, sum(v * c * k * p) AS purchase_sessions
     FROM visits GROUP BY 1, 2
 )
 SELECT *, add_to_cart_sessions::DOUBLE / nullif(view_product_sessions, 0) AS view_to_cart_rate,

@@ -173,6 +173,9 @@ def stg_marketing_campaigns(raw_ads: DataFrame) -> DataFrame:
     )
 
 
+HIT_SHARES = 64
+
+
 def ad_labels(raw_ads: DataFrame) -> DataFrame:
     """Distinct ``(campaign_id, campaign_name, c_name)`` with their ad row count.
 
@@ -194,10 +197,18 @@ def purchases(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_name") == F.lit(PURCHASE))
 
 
-def _labelled_hits(events: DataFrame, raw_ads: DataFrame) -> DataFrame:
-    hits = page_hits(events).alias("h")
-    labels = ad_labels(raw_ads).alias("a")
-    joined = hits.join(labels, F.col("h.campaign_id") == F.col("a.campaign_id"), "left")
+def labelled_hits(events: DataFrame, raw_ads: DataFrame) -> DataFrame:
+    """Page hits with each label of their campaign and its number of ad rows, or organic.
+
+    Most hits have no campaign and some campaigns have most of the others.
+    Each key is therefore dealt over ``HIT_SHARES`` join keys by event id, and
+    the few labels are repeated for every share.
+    """
+    hits = page_hits(events).withColumn("share", F.pmod(F.xxhash64("event_id"), F.lit(HIT_SHARES)).cast("int")).alias("h")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(HIT_SHARES - 1)))
+    labels = ad_labels(raw_ads).withColumn("share", shares).alias("a")
+    same = (F.col("h.campaign_id") == F.col("a.campaign_id")) & (F.col("h.share") == F.col("a.share"))
+    joined = hits.join(labels, same, "left")
     return joined.select(
         F.col("h.event_id").alias("event_id"),
         F.col("h.customer_id").alias("customer_id"),
@@ -218,7 +229,7 @@ def stg_website_hits(events: DataFrame, raw_ads: DataFrame) -> DataFrame:
     The type is the ad's ``c_name`` as stored.
     """
     return (
-        _labelled_hits(events, raw_ads)
+        labelled_hits(events, raw_ads)
         .select(
             F.col("event_id").alias("order_id"),
             "customer_id",
@@ -236,7 +247,7 @@ def stg_web_events_per_campaign(events: DataFrame, raw_ads: DataFrame) -> DataFr
     A hit counts once per ad row of its campaign (organic once) and a
     repeated raw hit counts again, as the joined rows do.
     """
-    weighted = _labelled_hits(events, raw_ads).select(
+    weighted = labelled_hits(events, raw_ads).select(
         *LABEL,
         "platform",
         "event_time",

@@ -280,3 +280,22 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> D
         F.col("_q")[1].cast("decimal(18,2)").alias("p90"),
         F.col("_q")[2].cast("decimal(18,2)").alias("p99"),
     )
+
+
+def regional_sales_monthly(orders: DataFrame, raw_customers: DataFrame, raw_addresses: DataFrame) -> DataFrame:
+    """Orders, buyers and order value per month and home state of the customer, with the state's share of the month.
+
+    States are compared trimmed and in upper case; orders of customers without
+    a known state form a group of their own (NULL).  Orders are added up per
+    customer before the joins, so a customer with very many moves one row a month.
+    """
+    state = F.nullif(F.upper(F.regexp_replace("state", r"^\s+|\s+$", "")), F.lit(""))
+    homes = raw_customers.join(raw_addresses.select("address_id", state.alias("state")), "address_id").select(F.col("id").alias("customer_id"), "state")
+    per_customer = orders.dropDuplicates(["order_id"]).groupBy(month_start("order_time").alias("revenue_month"), "customer_id").agg(
+        F.count("*").alias("orders"), F.sum("order_value").alias("order_value")
+    )
+    sales = per_customer.join(homes, "customer_id", "left").groupBy("revenue_month", "state").agg(
+        F.sum("orders").alias("orders"), F.count("*").alias("customers"), F.sum("order_value").cast("decimal(28,2)").alias("order_value")
+    )
+    month = F.sum("order_value").over(Window.partitionBy("revenue_month"))
+    return sales.select("revenue_month", "state", "orders", "customers", "order_value", safe_divide("order_value", month).alias("value_share"))

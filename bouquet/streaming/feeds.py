@@ -106,14 +106,10 @@ def start_campaign_hit_counts(
     after every batch.
     """
     events = staging.stg_website_events(raw_stream(spark, source, WEBSITE_EVENTS))
-    labels = staging.ad_labels(raw_ads)
-    hits = staging.page_hits(events).alias("h").join(
-        labels.alias("a"), F.col("h.campaign_id") == F.col("a.campaign_id"), "left"
-    )
-    weighted = hits.select(
-        F.coalesce(F.col("a.campaign_name"), F.lit(staging.ORGANIC_LABEL)).alias("campaign_name"),
-        F.col("h.platform").alias("platform"),
-        F.when(F.col("h.event_id").isNotNull(), F.coalesce(F.col("a.ad_rows"), F.lit(1))).otherwise(F.lit(0)).alias("w"),
+    weighted = staging.labelled_hits(events, raw_ads).select(
+        "campaign_name",
+        "platform",
+        F.when(F.col("event_id").isNotNull(), F.coalesce(F.col("ad_rows"), F.lit(1))).otherwise(F.lit(0)).alias("w"),
     )
     totals = weighted.groupBy("campaign_name", "platform").agg(F.sum("w").cast("long").alias("distinct_events"))
     writer = totals.writeStream.outputMode("complete").foreachBatch(_versioned_sink(spark, store_root))
