@@ -269,6 +269,12 @@ def repeat_purchase_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.repeat_purchase_analysis(m.events, m.customers)
 
 
+def engagement_events(spark: SparkSession, base_dir: str, as_of: dt.datetime = ENGAGEMENT_AS_OF) -> DataFrame:
+    """The staged events that engagement at ``as_of`` is scored from."""
+    start = customers.engagement_window_start_ms(as_of)
+    return staging.stg_website_events(Models.load(spark, base_dir).raw.website_events, min_event_time_ms=start)
+
+
 def user_engagement_score(
     spark: SparkSession,
     base_dir: str,
@@ -280,9 +286,7 @@ def user_engagement_score(
     Given ``store_root``, the scores replace the stored table as a new
     committed version (keyed by ``customer_id``).
     """
-    m = Models.load(spark, base_dir)
-    start = customers.engagement_window_start_ms(as_of)
-    events = staging.stg_website_events(m.raw.website_events, min_event_time_ms=start)
+    events = engagement_events(spark, base_dir, as_of)
     return _stored(spark, customers.user_engagement_score(events, as_of), store_root)
 
 

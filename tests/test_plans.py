@@ -71,7 +71,7 @@ def test_validation_reaches_the_scan(spark):
 
 
 def test_engagement_window_reaches_the_scan(spark):
-    plan = plan_of(spark, "user_engagement_score")
+    plan = plan_of(spark, "engagement_events")  # the scores themselves are read back from their stored table
     assert "GreaterThanOrEqual(event_time,1732579200000)" in plan
 
 
