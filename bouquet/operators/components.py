@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     execution can split it.  Each round is checkpointed.
     """
     checkpoint_dir(links.sparkSession)
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null and a != b").distinct().checkpoint()
+    tasks = 2 * links.sparkSession.sparkContext.defaultParallelism  # links are short rows: more tasks would only cost their start
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null and a != b").distinct().coalesce(tasks).checkpoint()
     state = None
     while True:
         found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -38,4 +39,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(near, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         below = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(below, "a").select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("least").alias("b")), F.struct("a", F.col("least").alias("b")))).alias("link"))
-        links = small.select("link.*").where("a != b").distinct().checkpoint()
+        links = small.select("link.*").where("a != b").distinct().coalesce(tasks).checkpoint()
