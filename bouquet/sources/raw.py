@@ -11,7 +11,7 @@ downstream plan, and column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -86,22 +86,38 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The five raw inputs as lazy DataFrames."""
+    """The five raw inputs as lazy DataFrames.
 
-    website_events: DataFrame
-    orders: DataFrame
-    customers: DataFrame
-    addresses: DataFrame
-    campaign_events: DataFrame
+    Tables given by name are used as they are; with :meth:`load`, each is
+    opened when first asked for, so a job needs only the tables it reads.
+    """
+
+    def __init__(self, **tables: DataFrame):
+        self.__dict__.update(tables)
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "RawTables":
-        return cls(
-            website_events=read_raw(spark, base_dir, WEBSITE_EVENTS),
-            orders=read_raw(spark, base_dir, ORDERS),
-            customers=read_raw(spark, base_dir, CUSTOMERS),
-            addresses=read_raw(spark, base_dir, ADDRESSES),
-            campaign_events=read_raw(spark, base_dir, CAMPAIGN_EVENTS),
-        )
+        tables = cls()
+        tables._open = partial(read_raw, spark, base_dir)
+        return tables
+
+    @cached_property
+    def website_events(self) -> DataFrame:
+        return self._open(WEBSITE_EVENTS)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._open(ORDERS)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._open(CUSTOMERS)
+
+    @cached_property
+    def addresses(self) -> DataFrame:
+        return self._open(ADDRESSES)
+
+    @cached_property
+    def campaign_events(self) -> DataFrame:
+        return self._open(CAMPAIGN_EVENTS)
