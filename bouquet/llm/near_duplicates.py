@@ -148,10 +148,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80) -> Dat
     nearest = Window.partitionBy("b").orderBy("different", "a")
     likeliest = stars.withColumn("nth", F.row_number().over(nearest)).where("nth = 1").select("a", "b")
     links = _confirmed(likeliest, texts, shingle, percent).checkpoint()
-    links = links.unionByName(_links_of_outsiders(stars, connected_components(links), texts, shingle, percent))
     components = connected_components(links)
+    merged = connected_components(_links_of_outsiders(stars, components, texts, shingle, percent))
 
-    groups = nodes.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.col("first.doc_id").alias("first_id"))
+    groups = _relabelled(nodes.select("node", F.col("first.doc_id").alias("first_id")).join(components, "node", "left"), merged)
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = groups.join(smallest, "component").select(F.col("node").alias("set_key"), "component_id")
     out = rows.select("doc_id", "text_hash", "n_shingles", "set_key").join(groups, "set_key", "left")
@@ -168,15 +168,27 @@ def _close_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return near.where(F.col("different") <= MAX_DIFFERENT).select("a", "b", "different")
 
 
+def _relabelled(rows: DataFrame, merged: DataFrame, name: str = "component") -> DataFrame:
+    """``rows`` (node, component, ...) with what their component belongs to after ``merged``, as column ``name``.
+
+    A node without a component is one of its own.
+    """
+    own = rows.withColumn("component", F.coalesce("component", "node"))
+    other = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    return own.join(other, "component", "left").withColumn(name, F.coalesce("merged", "component")).drop("merged")
+
+
 def _links_of_outsiders(ties: DataFrame, components: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (a, b) that join components of one cluster, a cluster being what ``ties`` connect.
+    """Links (a, b) between components of one cluster, a cluster being what ``ties`` connect.
 
     Every document outside its cluster's largest component is compared with
     the whole cluster; of its links, one to each component is returned.
     Clusters of two have been compared already.
     """
-    placed = connected_components(ties.select("a", "b")).withColumnRenamed("component", "cluster").join(components, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node")).checkpoint()
+    component_of = lambda end: components.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
+    between = ties.join(component_of("a"), "a", "left").join(component_of("b"), "b", "left")
+    between = between.select(F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b"))
+    placed = _relabelled(texts.select("node").distinct().join(components, "node", "left"), connected_components(between), "cluster").checkpoint()
     parts = placed.groupBy("cluster", "component").agg(F.count("*").alias("size"))
     clusters = parts.groupBy("cluster").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.sum("size").alias("members"), F.max("size").alias("inside"))
     clusters = clusters.where("members > 2 and inside < members").select(
@@ -194,7 +206,7 @@ def _links_of_outsiders(ties: DataFrame, components: DataFrame, texts: DataFrame
         sizes = np.array([len(x) for x in sets])
         _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
         starts = np.cumsum(sizes) - sizes
-        node, component = group["node"].to_numpy(), group["component"].to_numpy()
+        component = group["component"].to_numpy()
         inside, found = ~group["outside"].to_numpy(bool), []
         for row in np.flatnonzero(~inside):
             own = np.zeros(len(shingles), np.int32)
@@ -202,7 +214,7 @@ def _links_of_outsiders(ties: DataFrame, components: DataFrame, texts: DataFrame
             both = np.add.reduceat(own[shingles], starts)
             linked = np.flatnonzero(inside & (component != component[row]) & (100 * both >= percent * (sizes + sizes[row] - both)))
             _, one_each = np.unique(component[linked], return_index=True)
-            found += [(node[row], node[other]) for other in linked[one_each]]
+            found += [(component[row], component[other]) for other in linked[one_each]]
         return pd.DataFrame(found, columns=["a", "b"])
 
     return members.unionByName(outsiders).groupBy("cluster", "block", "outer_block").applyInPandas(compare, "a long, b long")
