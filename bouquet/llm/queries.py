@@ -106,7 +106,7 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is the one that stays."""
-    return near_duplicates(_table(spark, base_dir, "documents")).drop("text_hash")
+    return near_duplicates(_table(spark, base_dir, "documents"), shingle=2).drop("text_hash")
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,8 +31,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    """One document of each group of near duplicates.
+
+    Shingles of five words tell texts made from one template apart, which differ in a few words each.
+    """
+    return without_near_duplicates(docs, shingle=5)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
