@@ -1,8 +1,8 @@
-"""Mix sources to target weights: draw a fixed number of words from each source and deal them to output shards.
+"""Mix sources to target weights: draw whole documents from each source and deal them to output shards.
 
 The documents of a source stand in one pseudo-random order, laid end to end
-and repeated as often as needed; the mix takes the first words of that
-stream, exactly as many as the source's target.  The stream is cut into
+and repeated as often as needed; the mix takes the first documents of that
+stream, as many as come nearest to the source's target.  The stream is cut into
 equal blocks.  A splitting tree deals the blocks: the root holds every
 source's number of blocks, each node hands a multivariate hypergeometric
 draw of them to its left half of the shards and the rest to its right half.
@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bouquet.llm.text import count_words, leading_words
+from bouquet.llm.text import count_words
 from bouquet.session import checkpoint_dir
 
 WEIGHTS = (5, 2, 1)
@@ -110,8 +110,9 @@ def mix_sources(
     that columns of the names added here are replaced.  Added: size (words;
     null text 0), source_size, target, draw (0 for the first time; null when
     never drawn), words (taken this time), shard, and place (sort by it within
-    the shard to shuffle locally).  The last document drawn from a source may
-    be taken in part, so each source gives its target to the word.  Empty
+    the shard to shuffle locally).  Documents are taken whole: the one that
+    reaches beyond its source's target is drawn if at least half of it lies
+    within, so a source misses its target by half a document at most.  Empty
     documents are never drawn.  Rows with equal ids are separate documents.
     The result depends on the rows and ``seed`` only, not on partitioning.
     """
@@ -140,11 +141,12 @@ def mix_sources(
     in_bucket = Window.partitionBy("source_key", "bucket").orderBy("order_key", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = docs.withColumn("offset", F.coalesce(F.sum("size").over(in_bucket), F.lit(0))).join(layout, ["source_key", "bucket"])
     placed = placed.withColumn("offset", F.col("offset") + F.col("start"))
-    draws = F.when((F.col("size") > 0) & (F.col("offset") < F.col("quota")), F.expr("sequence(0L, (quota - offset - 1) div source_size)"))
+    room = "(2 * (quota - offset) - size)"  # twice the words from the document's middle to the target
+    draws = F.when((F.col("size") > 0) & (F.expr(room) >= 0), F.expr(f"sequence(0L, {room} div (2 * source_size))"))
     drawn = placed.select("*", F.explode_outer(draws).alias("draw"))
     at = F.col("draw") * F.col("source_size") + F.col("offset")
     drawn = drawn.withColumn("block", F.floor(at / F.col("block_words"))).withColumn(
-        "words", F.when(F.col("draw").isNull(), 0).otherwise(F.least("size", F.col("quota") - at))
+        "words", F.when(F.col("draw").isNull(), 0).otherwise(F.col("size"))
     )
     if dealt.count() <= BROADCAST_BLOCKS:
         dealt = F.broadcast(dealt)
@@ -156,9 +158,7 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, shards: int = 64, **options) -> DataFrame:
     """The mix itself: the drawn documents with the columns of ``docs``, shard by shard in local random order.
 
-    A document drawn several times appears as often; one drawn in part keeps
-    its first words.
+    A document drawn several times appears as often, always whole.
     """
     mix = mix_sources(docs, shards=shards, **options).where(F.col("draw").isNotNull())
-    cut = F.when(F.col("words") < F.col("size"), leading_words(F.col("text"), F.col("words"))).otherwise(F.col("text"))
-    return mix.withColumn("text", cut).repartition("shard").sortWithinPartitions("shard", "place").select(*docs.columns)
+    return mix.repartition("shard").sortWithinPartitions("shard", "place").select(*docs.columns)

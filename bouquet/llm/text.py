@@ -20,12 +20,6 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def leading_words(text: Column, n: Column) -> Column:
-    """The text up to the end of its n-th word, white space unchanged."""
-    ends_of_words = rf"(?<={WORD[:-1]})(?={SPACE})"
-    return F.array_join(F.slice(F.split(text, ends_of_words), F.lit(1), n.cast("int")), "")
-
-
 def attach(rows: DataFrame, found: DataFrame, keys: tuple[str, ...] = ("doc_id", "text_hash")) -> DataFrame:
     """``rows`` with the columns of ``found`` for the same keys, null where there are none; null keys equal each other."""
     other = found.withColumnsRenamed({k: f"{k}__found" for k in keys})

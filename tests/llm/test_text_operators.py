@@ -129,9 +129,9 @@ def test_quality_counts(spark, texts):
 def test_mix_gives_each_source_its_target(spark, texts):
     docs = table(spark, texts)
     drawn = mix_sources(docs, shards=5, blocks_per_shard=8)
-    per_source = drawn.groupBy("source").agg(F.sum("words").alias("words"), F.max("target").alias("target"), F.max("source_size").alias("size")).collect()
+    per_source = drawn.groupBy("source").agg(F.sum("words").alias("words"), F.max("target").alias("target"), F.max("source_size").alias("size"), F.max("size").alias("longest")).collect()
     for row in per_source:
-        assert abs(row["words"] - row["target"]) <= 1 and row["target"] <= 3 * row["size"]
+        assert abs(row["words"] - row["target"]) <= row["longest"] / 2 + 0.5 and row["target"] <= 3 * row["size"]
     assert sum(r["target"] for r in per_source) == pytest.approx(sum(r["size"] for r in per_source))
     again = mix_sources(docs.repartition(7), shards=5, blocks_per_shard=8)
     columns = ["doc_id", "draw", "words", "shard"]
@@ -141,6 +141,19 @@ def test_mix_gives_each_source_its_target(spark, texts):
     assert sum(len(WORD.findall(r["text"])) for r in mixed.collect()) == sum(r["words"] for r in per_source)
 
 
+def test_mix_takes_whole_documents_up_to_the_nearest_to_the_target(spark):
+    sizes = {"a": [10] * 30, "b": [7] * 50, "c": [100, 90, 80], "d": [1] * 500}
+    rows = [(source, " ".join([source] * n)) for source, all_sizes in sizes.items() for n in all_sizes]
+    docs = spark.createDataFrame([(k, f"{text}{k}", source) for k, (source, text) in enumerate(rows)], "doc_id long, text string, source string")
+    drawn = mix_sources(docs, shards=5, blocks_per_shard=8)
+    taken = {r["source"]: r for r in drawn.groupBy("source").agg(F.sum("words").alias("words"), F.max("target").alias("target")).collect()}
+    for source, row in taken.items():
+        assert abs(row["words"] - row["target"]) <= max(sizes[source]) / 2 + 0.5  # targets are rounded to words
+    mixed = [r["text"] for r in mixed_documents(docs, shards=5, blocks_per_shard=8).collect()]
+    assert set(mixed) <= {r["text"] for r in docs.collect()}
+    assert sum(len(WORD.findall(text)) for text in mixed) == sum(r["words"] for r in taken.values())
+
+
 def test_splitting_tree_deals_every_block_once_and_evenly(spark):
     quotas = spark.createDataFrame([("a", 400), ("b", 100), ("c", 0), ("d", 7)], "source_key string, blocks long")
     dealt = deal_blocks(quotas, 6, seed=1).collect()
