@@ -113,6 +113,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> Data
     return pairs.select("a", "b").join(right, "b").join(left, "a").mapInPandas(compare, "a long, b long")
 
 
+def _given(doc_id: str) -> Column:
+    """A doc_id as it was in the documents."""
+    return F.nullif(F.col(doc_id), F.lit(LAST_ID))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80) -> DataFrame:
     """The group of every row of ``docs``: doc_id, text_hash, n_shingles, component_id, kept.
 
@@ -123,6 +128,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80) -> Dat
     exact copies cost nothing.  Rows without doc_id come last (component_id
     null if they reach no other); rows that repeat an id are one document.
     """
+    rows = _grouped(docs, shingle, percent).withColumn("component_id", F.coalesce("first.doc_id", "doc_id"))
+    kept = F.col("doc_id") == F.col("component_id")
+    return rows.select(_given("doc_id").alias("doc_id"), "text_hash", "n_shingles", _given("component_id").alias("component_id"), kept.alias("kept"))
+
+
+def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Every row of ``docs`` with the first doc_id and text_hash of its group: doc_id, text_hash, n_shingles, first.
+
+    Rows without doc_id have LAST_ID; ``first`` is null for texts without shingles.
+    """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     rows = _fingerprints(docs, shingle).checkpoint()
@@ -151,13 +166,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80) -> Dat
     components = connected_components(links)
     merged = connected_components(_links_of_outsiders(stars, components, texts, shingle, percent))
 
-    groups = _relabelled(nodes.select("node", F.col("first.doc_id").alias("first_id")).join(components, "node", "left"), merged)
-    smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = groups.join(smallest, "component").select(F.col("node").alias("set_key"), "component_id")
-    out = rows.select("doc_id", "text_hash", "n_shingles", "set_key").join(groups, "set_key", "left")
-    given = lambda c: F.nullif(c, F.lit(LAST_ID))
-    component = F.coalesce("component_id", "doc_id")
-    return out.select(given(F.col("doc_id")).alias("doc_id"), "text_hash", "n_shingles", given(component).alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    groups = _relabelled(nodes.join(components, "node", "left"), merged)
+    smallest = groups.groupBy("component").agg(F.min("first").alias("first"))
+    groups = groups.drop("first").join(smallest, "component").select(F.col("node").alias("set_key"), "first")
+    return rows.select("doc_id", "text_hash", "n_shingles", "set_key").join(groups, "set_key", "left").drop("set_key")
 
 
 def _close_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -220,7 +232,17 @@ def _links_of_outsiders(ties: DataFrame, components: DataFrame, texts: DataFrame
     return members.unionByName(outsiders).groupBy("cluster", "block", "outer_block").applyInPandas(compare, "a long, b long")
 
 
-def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates."""
-    dropped = near_duplicates(docs, **options).where("not kept").select("doc_id", "text_hash", F.lit(True).alias("dropped__found")).distinct().checkpoint()
-    return attach(docs.withColumn("text_hash", F.xxhash64("text")), small(dropped)).where("dropped__found is null").select(*docs.columns)
+def without_near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, whether or not ids are missing or repeated.
+
+    Texts without words are in no group and stay.
+    """
+    is_first = F.struct("doc_id", "text_hash") == F.col("first")
+    texts = _grouped(docs, shingle, percent).where("first is not null").groupBy("doc_id", "text_hash").agg(F.min(is_first).alias("first__found"), F.count("*").alias("copies"))
+    # Only what doesn't simply stay: texts to drop, and first ones that stand in several rows.
+    marks = texts.where("not first__found or copies > 1").select(_given("doc_id").alias("doc_id"), "text_hash", "first__found").checkpoint()
+    marked = attach(docs.withColumn("text_hash", F.xxhash64("text")), small(marks))
+    out = marked.where("first__found is null")
+    if not marks.where("first__found").isEmpty():
+        out = out.unionByName(marked.where("first__found").dropDuplicates(["doc_id", "text_hash"]))
+    return out.select(*docs.columns)

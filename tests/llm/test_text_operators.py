@@ -94,6 +94,18 @@ def test_near_duplicate_groups_match_comparing_all_pairs(spark, texts):
     assert kept == {x for x, (_, group) in got.items() if x == group}
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    base = [f"w{i}" for i in range(100)]
+    near, other = " ".join([*base[:-1], "end"]), " ".join(f"v{i}" for i in range(100))
+    base = " ".join(base)
+    third = other.replace("v", "u")
+    rows = [(1, base), (1, base), (2, near), (2, near), (None, other), (None, other), (None, f"{other} end"), (None, third), (1, third + " end"), (3, None), (None, ""), (None, "")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(r["doc_id"] for r in kept if r["text"]) == {1: 2, None: 1}
+    assert {(r["text"] or "-")[:2] for r in kept if r["text"]} == {"w0", "v0", "u0"}
+    assert sum(not r["text"] for r in kept) == 3
+
+
 def test_a_group_of_near_copies_larger_than_a_block_is_complete(spark, monkeypatch):
     from bouquet.llm import near_duplicates as module
 
