@@ -16,7 +16,7 @@ from bouquet.llm.near_duplicates import without_near_duplicates
 from bouquet.llm.personal_data import mask_personal_data
 from bouquet.llm.pieces import replace_text_by_pieces
 from bouquet.llm.queries import tokenizer_model
-from bouquet.session import scratch_path
+from bouquet.session import checkpoint_dir, scratch_path
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -25,8 +25,15 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents written in a language that the labelled ones teach; others go.  A missing lang is filled in."""
-    found = identify_language(docs, language_profiles(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Documents written in a language that the labelled ones teach; others go.  A missing lang is filled in.
+
+    If no document is labelled, all that have a letter stay, with lang null.
+    """
+    checkpoint_dir(spark)
+    profiles = language_profiles(docs).checkpoint()
+    if profiles.isEmpty():
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = identify_language(docs, profiles).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

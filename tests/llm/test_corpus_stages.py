@@ -13,3 +13,9 @@ def test_texts_from_one_template_all_stay(spark):
     copy = [*words[:-1], "end"]
     docs = spark.createDataFrame([(k, " ".join(text), "en", "s") for k, text in enumerate([words, filled, copy])], SCHEMA)
     assert {r["doc_id"] for r in corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()} == {0, 1}
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    texts = ["the red roses", "ดอกกุหลาบ", "123 !?", "", None]
+    docs = spark.createDataFrame([(k, text, None, "s") for k, text in enumerate(texts)], SCHEMA)
+    assert {(r["doc_id"], r["lang"]) for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {(0, None), (1, None)}
