@@ -1,9 +1,9 @@
 """Clean documents line by line, then reject those that lost too much.
 
 Each line with a word is judged alone: lines made of symbols, shouted lines,
-navigation bars and tables, boilerplate notices, and long lines without any
-punctuation fail, as do repeats of an earlier line.  Failing lines are taken
-out, and a document that lost more of its text than allowed is rejected.
+navigation bars and tables, and boilerplate notices fail, as do repeats of an
+earlier line.  Failing lines are taken out, and a document that lost more of
+its text than allowed is rejected.
 
 One pass over the rows with Spark's own expressions; nothing is shuffled.
 """
@@ -17,6 +17,8 @@ from bouquet.llm.text import SPACE, WORD
 
 #: Characters that mark up or decorate rather than write.
 SYMBOLS = r"[#*$%&|<>]"
+#: What parts the entries of navigation bars and table rows, and how many characters there are to each at most.
+SEPARATOR, ENTRY = r"[|»›•·>]\s", 30
 #: Site notices that are no text of their own.
 BOILERPLATE = r"(?i)\b(all rights reserved|cookie policy|accept (all )?cookies|enable javascript|terms of (use|service)|privacy policy|lorem ipsum|click here|subscribe to our)\b"
 
@@ -30,10 +32,10 @@ def failing_line(line: Column) -> Column:
     """Whether a line by itself is no running text."""
     shouted = (_count(line, r"\p{Lu}") > 0.5 * _count(line, r"\p{L}")) & (_count(line, r"\p{L}") >= 20)
     decorated = _count(line, SYMBOLS) * 20 > F.length(line)
-    navigation = F.regexp_like(line, F.lit(r"(?:[|»›•·>]\s[^|»›•·>]*){3}"))
-    unpunctuated = ~F.regexp_like(line, F.lit(r"\p{P}")) & (F.length(line) > 200)
+    separators = F.regexp_count(line, F.lit(SEPARATOR))
+    navigation = (separators >= 3) & (F.length(line) <= separators * ENTRY)
     boilerplate = F.regexp_like(line, F.lit(BOILERPLATE)) & (F.length(line) < 300)
-    return decorated | navigation | shouted | unpunctuated | boilerplate
+    return decorated | navigation | shouted | boilerplate
 
 
 def line_quality(docs: DataFrame, min_words: int = 10, max_repeated: int = 20, max_lost: float = 0.5) -> DataFrame:

@@ -138,6 +138,19 @@ def test_quality_counts(spark, texts):
     assert got[len(texts) - 1]["clean_text"] == "the end of this text is here, at last."
 
 
+def test_long_lines_are_judged_by_how_much_of_them_is_navigation(spark):
+    prose = "the count of roses in a vase is larger when the vase is wide, as everybody knows. " * 3
+    distinct = " ".join(f"word{k}" for k in range(300))  # made-up texts, no word of which repeats
+    texts = [
+        f"{distinct}, so a > b and b > c, hence a > d {prose}",
+        distinct,
+        "Home » Shop » Flowers » Roses » Red roses\nHome • About us • Contact • Imprint\n" + prose,
+    ]
+    got = {r["doc_id"]: r for r in line_quality(table(spark, texts)).collect()}
+    assert [got[k]["clean_text"] for k in range(3)] == [texts[0], texts[1], prose]
+    assert got[0]["kept"] and got[1]["kept"]
+
+
 def test_mix_gives_each_source_its_target(spark, texts):
     docs = table(spark, texts)
     drawn = mix_sources(docs, shards=5, blocks_per_shard=8)
