@@ -11,9 +11,11 @@ entry.
 Entries are shared by large groups, so pairs are never formed within an
 entry: its members are tied to one of them, drawn anew in each entry.  Of its
 ties, each document confirms the likeliest on the full sets, which joins most
-of a group.  Documents left outside the main component of their cluster are
-then compared with all of the cluster, in blocks of bounded size that hold
-every text once.
+of a group.  Documents left outside the main component of their cluster then
+meet all of the cluster, in blocks of bounded size that hold every text once.
+Ties hold a cluster together however far apart their ends are, so members of
+an entry meet even if neither is near the one they are tied to.  Only pairs
+with near signatures are compared on the full sets.
 """
 
 from __future__ import annotations
@@ -58,8 +60,11 @@ def index_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def sketch(signature: np.ndarray) -> np.ndarray:
-    """Four bits of every position, packed into longs, to count differing positions quickly."""
-    nibbles = (signature >> np.uint64(60)).reshape(-1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
+    """Four bits of every position, packed into longs, to count differing positions quickly.
+
+    Low bits, as the high ones of a minimum are nearly always 0.
+    """
+    nibbles = (signature >> np.uint64(8) & np.uint64(15)).reshape(-1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
     return np.bitwise_or.reduce(nibbles, axis=1)
 
 
@@ -74,6 +79,14 @@ def _different(a: str, b: str) -> Column:
     return F.expr(" + ".join(count(k) for k in range(POSITIONS // 16)))
 
 
+def count_different(sketches: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Number of positions in which each of ``sketches`` differs from ``other``."""
+    x = sketches ^ other
+    x |= x >> np.uint64(1)
+    x |= x >> np.uint64(2)
+    return np.bitwise_count(x & np.uint64(0x1111111111111111)).sum(axis=1)
+
+
 def _fingerprints(docs: DataFrame, n: int) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -152,7 +165,7 @@ def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 
     shared = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "node"), "node"))["node"].alias("centre"), F.count("*").alias("size")).where("size > 1")
     index = members.join(shared, "key").where("node != centre").select("node", "centre").distinct()
-    stars = _close_pairs(index.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")), sketches).checkpoint()
+    stars = _with_distances(index.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")), sketches).checkpoint()
 
     wanted = small(stars.select(F.col("a").alias("node")).distinct().union(stars.select("b").distinct()).distinct().join(nodes, "node").select("node", "first.*").checkpoint())
     path = scratch_path(spark, "near-duplicate-texts")
@@ -161,10 +174,10 @@ def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     texts = spark.read.parquet(path)
 
     nearest = Window.partitionBy("b").orderBy("different", "a")
-    likeliest = stars.withColumn("nth", F.row_number().over(nearest)).where("nth = 1").select("a", "b")
+    likeliest = stars.where(F.col("different") <= MAX_DIFFERENT).withColumn("nth", F.row_number().over(nearest)).where("nth = 1").select("a", "b")
     links = _confirmed(likeliest, texts, shingle, percent).checkpoint()
     components = connected_components(links)
-    merged = connected_components(_links_of_outsiders(stars, components, texts, shingle, percent))
+    merged = connected_components(_links_of_outsiders(stars, components, texts.join(sketches, "node"), shingle, percent))
 
     groups = _relabelled(nodes.join(components, "node", "left"), merged)
     smallest = groups.groupBy("component").agg(F.min("first").alias("first"))
@@ -172,12 +185,11 @@ def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return rows.select("doc_id", "text_hash", "n_shingles", "set_key").join(groups, "set_key", "left").drop("set_key")
 
 
-def _close_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Distinct pairs whose signatures are near enough to be worth comparing: a, b, different."""
+def _with_distances(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Distinct pairs with the number of positions in which their signatures differ: a, b, different."""
     a = sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"))
     b = sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
-    near = pairs.distinct().join(a, "a").join(b, "b").withColumn("different", _different("sketch_a", "sketch_b"))
-    return near.where(F.col("different") <= MAX_DIFFERENT).select("a", "b", "different")
+    return pairs.distinct().join(a, "a").join(b, "b").select("a", "b", _different("sketch_a", "sketch_b").alias("different"))
 
 
 def _relabelled(rows: DataFrame, merged: DataFrame, name: str = "component") -> DataFrame:
@@ -193,9 +205,10 @@ def _relabelled(rows: DataFrame, merged: DataFrame, name: str = "component") ->
 def _links_of_outsiders(ties: DataFrame, components: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) between components of one cluster, a cluster being what ``ties`` connect.
 
-    Every document outside its cluster's largest component is compared with
-    the whole cluster; of its links, one to each component is returned.
-    Clusters of two have been compared already.
+    Every document outside its cluster's largest component meets the whole
+    cluster, and is compared with those whose signature is near its own; of
+    its links, one to each component is returned.  ``texts`` has node, text
+    and sketch.  Clusters of two have been compared already.
     """
     component_of = lambda end: components.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
     between = ties.join(component_of("a"), "a", "left").join(component_of("b"), "b", "left")
@@ -209,22 +222,30 @@ def _links_of_outsiders(ties: DataFrame, components: DataFrame, texts: DataFrame
     rows = placed.join(clusters, "cluster").join(texts, "node")
     dealt = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
     each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    held = ["cluster", "node", "component", "text"]
+    held = ["cluster", "node", "component", "text", "sketch"]
     members = rows.select(*held, F.lit(False).alias("outside"), dealt("blocks").alias("block"), each("outer_blocks").alias("outer_block"))
     outsiders = rows.where("component != main").select(*held, F.lit(True).alias("outside"), each("blocks").alias("block"), dealt("outer_blocks").alias("outer_block"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingle_set(text, n) for text in group["text"]]
-        sizes = np.array([len(x) for x in sets])
-        _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
-        starts = np.cumsum(sizes) - sizes
-        component = group["component"].to_numpy()
-        inside, found = ~group["outside"].to_numpy(bool), []
+        sketches = np.stack(group["sketch"]).view(np.uint64)
+        component, inside, found = group["component"].to_numpy(), ~group["outside"].to_numpy(bool), []
+        near = {}
         for row in np.flatnonzero(~inside):
+            others = np.flatnonzero(inside & (component != component[row]) & (count_different(sketches, sketches[row]) <= MAX_DIFFERENT))
+            if len(others):
+                near[row] = others
+        if near:
+            read = np.unique(np.concatenate([[*near], *near.values()]))
+            sets = [shingle_set(text, n) for text in group["text"].iloc[read]]
+            sizes = np.array([len(x) for x in sets])
+            _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+            starts = np.cumsum(sizes) - sizes
+        for row, others in near.items():
+            at, others_at = np.searchsorted(read, row), np.searchsorted(read, others)
             own = np.zeros(len(shingles), np.int32)
-            own[shingles[starts[row] : starts[row] + sizes[row]]] = 1
-            both = np.add.reduceat(own[shingles], starts)
-            linked = np.flatnonzero(inside & (component != component[row]) & (100 * both >= percent * (sizes + sizes[row] - both)))
+            own[shingles[starts[at] : starts[at] + sizes[at]]] = 1
+            both = np.add.reduceat(own[shingles], starts)[others_at]
+            linked = others[100 * both >= percent * (sizes[others_at] + sizes[at] - both)]
             _, one_each = np.unique(component[linked], return_index=True)
             found += [(component[row], component[other]) for other in linked[one_each]]
         return pd.DataFrame(found, columns=["a", "b"])

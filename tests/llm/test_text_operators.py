@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +123,29 @@ def test_a_group_of_near_copies_larger_than_a_block_is_complete(spark, monkeypat
     assert got == _groups(texts)
 
 
+def test_signatures_of_unrelated_texts_are_far_apart_and_those_of_near_copies_are_not():
+    from bouquet.llm.near_duplicates import MAX_DIFFERENT, count_different, signature, sketch
+
+    rng = np.random.default_rng(4)
+    for n in (5, 30, 100, 1000):
+        for _ in range(100):
+            one, other = rng.integers(0, 2**64, (2, n), np.uint64)
+            near = np.concatenate([one[n // 5 :], other[: n // 20]])
+            far, close = count_different(np.stack([sketch(signature(other)), sketch(signature(near))]), sketch(signature(one)))
+            assert close <= MAX_DIFFERENT < far
+
+
+def test_near_copies_meet_among_texts_that_share_half_of_their_words(spark):
+    rng = random.Random(6)
+    form = [f"w{i}" for i in range(100)]
+    filled = [form + [f"x{rng.randrange(10**9)}" for _ in range(80)] for _ in range(150)]  # made-up entries of one form
+    near = [[*words[:-8], *(f"y{k}-{i}" for i in range(8))] for k, words in enumerate(filled[:40])]
+    texts = [" ".join(words) for words in filled + near]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(table(spark, texts)).collect()}
+    assert got == _groups(texts)
+    assert len({group for _, group in got.values()}) == 150
+
+
 def test_quality_counts(spark, texts):
     texts = [*texts, "buy $$$ now!\n\nbuy $$$ now!\n  \nthe end of this text is here, at last."]
     got = {r["doc_id"]: r for r in line_quality(table(spark, texts)).collect()}
