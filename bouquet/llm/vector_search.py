@@ -2,9 +2,10 @@
 
 In each block of vectors, every component has a list of its values in order.
 The lists are read from the end that suits the sign of the query's component,
-all to the same depth.  What has been read of a vector bounds its score from
-below and above; once the k-th best lower bound beats the upper bounds of all
-others, reading stops, and only the remaining few get their final scores.
+all to the same depth, which grows step by step.  What has been read of a
+vector bounds its score from below and above; once the k-th best lower bound
+beats the upper bounds of all but a few, reading stops for that query, and only
+these few get their final scores.
 
 Queries and vectors meet in blocks of bounded size, each a task's work.
 """
@@ -24,41 +25,40 @@ def _survivors(queries: np.ndarray, vectors: np.ndarray, k: int, own: np.ndarray
 
     ``own`` marks pairs that don't count (a query and itself).
     """
-    n = len(vectors)
+    n, alive = len(vectors), ~own
+    if n <= k:
+        return alive
     lists = np.sort(vectors, axis=0)[::-1]
-    rank = np.empty(vectors.shape, np.int64)
-    np.put_along_axis(rank, np.argsort(-vectors, axis=0, kind="stable"), np.arange(n)[:, None], axis=0)
-    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-    alive = ~own
-    for depth in (n // 4, n // 2):
-        if depth < k + 1:
-            continue
-        top, bottom = rank < depth, rank >= n - depth
-        read = up @ np.where(top, vectors, 0).T + down @ np.where(bottom, vectors, 0).T
-        most = read + up @ np.where(top, 0, lists[depth - 1]).T + down @ np.where(bottom, 0, lists[n - depth]).T
-        least = read + up @ np.where(top, 0, lists[-1]).T + down @ np.where(bottom, 0, lists[0]).T
-        least[own] = -np.inf
+    reading, depth = np.arange(len(queries)), max(k, n // 16)
+    while len(reading):
+        last, first = lists[depth - 1], lists[n - depth]  # the last values read from either end, and all equal to them
+        up, down = np.maximum(queries[reading], 0), np.minimum(queries[reading], 0)
+        most = up @ np.maximum(vectors, last).T + down @ np.minimum(vectors, first).T
+        least = up @ np.where(vectors >= last, vectors, lists[-1]).T + down @ np.where(vectors <= first, vectors, lists[0]).T
+        least[own[reading]] = -np.inf
         bar = np.partition(least, n - k, axis=1)[:, n - k]
-        alive = (most >= bar[:, None]) & ~own
-        if alive.sum() <= 2 * k * len(queries):
+        alive[reading] &= most >= bar[:, None]
+        if depth == n:
             break
+        reading = reading[alive[reading].sum(axis=1) > 4 * k]
+        depth = min(2 * depth, (depth + n + 1) // 2)
     return alive
 
 
 def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
     """The k best vectors of one block for each query: query_id, vec_id, score."""
     own = query_ids[:, None] == ids[None, :]
-    exact = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1] < 2**53
-    if exact:
-        alive = _survivors(queries.astype(float), vectors.astype(float), k, own) if len(ids) > 4 * k else ~own
-        scores = queries.astype(float) @ vectors.T.astype(float)
+    if np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1] < 2**53:
+        queries, vectors = queries.astype(float), vectors.astype(float)
+        alive = _survivors(queries, vectors, k, own)
     else:  # too large for doubles: integers, without bounds
-        alive, scores = ~own, queries @ vectors.T
+        alive = ~own
     found = []
-    for q, keep in enumerate(alive):
+    for query_id, query, keep in zip(query_ids, queries, alive, strict=True):
         at = np.flatnonzero(keep)
-        at = at[np.lexsort((ids[at], -scores[q, at]))[:k]]
-        found.append(pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[at], "score": scores[q, at].astype(np.int64)}))
+        scores = vectors[at] @ query
+        best = np.lexsort((ids[at], -scores))[:k]
+        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at[best]], "score": scores[best].astype(np.int64)}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 

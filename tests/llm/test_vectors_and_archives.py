@@ -6,9 +6,10 @@ import hashlib
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from bouquet.llm.vector_search import nearest_vectors
+from bouquet.llm.vector_search import _survivors, nearest_vectors
 from bouquet.llm.web_archive import normalise_archives, read_archives, write_archives
 from bouquet.session import scratch_path
 
@@ -28,6 +29,18 @@ def test_nearest_vectors_match_brute_force(spark):
     assert sorted(tuple(r) for r in got.collect()) == expected
 
 
+def test_reading_stops_when_few_vectors_can_still_be_among_the_best():
+    rng = np.random.default_rng(3)
+    for n in (4, 6, 20, 2000):
+        vectors = np.floor(256 * rng.normal(size=(n, 32)))
+        own = np.eye(min(n, 40), n, dtype=bool)
+        alive = _survivors(vectors[:40], vectors, 5, own)
+        scores = np.where(own, -np.inf, vectors[:40] @ vectors.T)
+        best = np.argsort(-scores, axis=1)[:, : min(5, n - 1)]
+        assert np.take_along_axis(alive, best, axis=1).all()
+        assert not (alive & own).any() and alive.sum(axis=1).max() <= 20
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (3, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest_vectors(table, F.col("vec_id") == 0).collect()] == [(0, 1, 3, 256 * 512)]
