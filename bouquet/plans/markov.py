@@ -11,9 +11,10 @@ The chain's conversion probability is the probability of reaching
 "conversion" from "start".  Removing a campaign sends every journey that
 reaches it to "null"; its removal effect is the relative drop in that
 probability.  Conversions and revenue are credited in proportion to the
-removal effects.  The linear algebra runs on the aggregated transition
-table (one row per pair of states, so its size is bounded by the number of
-campaigns squared, not by traffic) inside one ``applyInPandas`` group.
+removal effects.  All this runs on the aggregated transition table (one row
+per pair of states, so its size is bounded by the number of campaigns squared,
+not by traffic).  With few campaigns one task solves the chains directly; with
+many, all chains are followed step by step in Spark, so no task holds them.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bouquet.operators.sequence import with_neighbours
 from bouquet.plans.campaigns import distinct_purchases, paid
+from bouquet.session import checkpoint_dir
 
 # The solver runs in Python workers; ship this module's code with it so the
 # workers need not have the package installed.
@@ -38,18 +39,21 @@ START = "(start)"
 CONVERSION = "(conversion)"
 NULL_STATE = "(null)"
 
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("campaign_id", T.LongType()),
-        T.StructField("transitions_out", T.LongType()),
-        T.StructField("conversion_probability", T.DoubleType()),
-        T.StructField("conversion_probability_without", T.DoubleType()),
-        T.StructField("removal_effect", T.DoubleType()),
-        T.StructField("attribution_share", T.DoubleType()),
-        T.StructField("attributed_conversions", T.DoubleType()),
-        T.StructField("attributed_revenue", T.DoubleType()),
-    ]
-)
+#: Campaigns up to which one task solves all chains.
+FEW = 200
+#: Steps between checkpoints, and the share of journeys that may be on their way when a chain counts as settled.
+STEPS, SETTLED = 4, 1e-12
+
+RESULT_COLUMNS = [
+    "campaign_id",
+    "transitions_out",
+    "conversion_probability",
+    "conversion_probability_without",
+    "removal_effect",
+    "attribution_share",
+    "attributed_conversions",
+    "attributed_revenue",
+]
 
 
 def journey_transitions(hits: DataFrame, events: DataFrame) -> DataFrame:
@@ -118,48 +122,79 @@ def _conversion_probability(probs: dict, channels: list[str], removed: str | Non
     return float(x[0])
 
 
-def removal_effects(transitions: pd.DataFrame) -> pd.DataFrame:
-    """Removal effect and credit per campaign from a counted transition table."""
+def _solve_chains(transitions: pd.DataFrame) -> pd.DataFrame:
+    """Conversion probability without each state, solved directly: removed, probability."""
     out_totals = transitions.groupby("from_state")["n"].sum()
     probs = {
         (row.from_state, row.to_state): row.n / out_totals[row.from_state] for row in transitions.itertuples()
     }
     channels = sorted(s for s in out_totals.index if s != START)
-    conversions = transitions.loc[transitions.to_state == CONVERSION]
-    total_conversions = float(conversions["n"].sum())
-    total_revenue = float(conversions["value"].fillna(0).sum())
-    base = _conversion_probability(probs, channels, None) if channels else 0.0
-    rows = []
-    for c in channels:
-        without = _conversion_probability(probs, channels, c)
-        effect = 1.0 - without / base if base > 0 else 0.0
-        rows.append((int(c), int(out_totals[c]), base, without, max(effect, 0.0)))
-    result = pd.DataFrame(
-        rows,
-        columns=[
-            "campaign_id",
-            "transitions_out",
-            "conversion_probability",
-            "conversion_probability_without",
-            "removal_effect",
-        ],
-    )
-    total_effect = result["removal_effect"].sum() if len(result) else 0.0
-    share = result["removal_effect"] / total_effect if total_effect > 0 else result["removal_effect"] * 0.0
-    result["attribution_share"] = share
-    result["attributed_conversions"] = share * total_conversions
-    result["attributed_revenue"] = share * total_revenue
-    return result
+    found = [(c, _conversion_probability(probs, channels, c)) for c in [START, *channels]]
+    return pd.DataFrame(found, columns=["removed", "probability"])
+
+
+def _follow_chains(transitions: DataFrame) -> DataFrame:
+    """Conversion probability without each state, by following all chains at once: removed, probability.
+
+    Repeats of a campaign are skipped, as they don't change where a journey goes next.
+    """
+    leaving = transitions.where("from_state != to_state")
+    totals = leaving.groupBy("from_state").agg(F.sum("n").alias("total"))
+    steps = leaving.join(totals, "from_state").where(F.col("to_state") != NULL_STATE)
+    steps = steps.select("from_state", "to_state", (F.col("n") / F.col("total")).alias("p"))
+    stay = transitions.sparkSession.range(1).select(F.lit(CONVERSION).alias("from_state"), F.lit(CONVERSION).alias("to_state"), F.lit(1.0).alias("p"))
+    steps = steps.unionByName(stay).checkpoint()
+    opening = steps.where(F.col("from_state") == START).select(F.col("to_state").alias("state"), F.col("p").alias("probability"))
+    reached = totals.select(F.col("from_state").alias("removed")).crossJoin(opening).where("state != removed")
+    while True:
+        for _ in range(STEPS):
+            onward = reached.join(steps, F.col("state") == F.col("from_state")).where("to_state != removed")
+            reached = onward.groupBy("removed", F.col("to_state").alias("state")).agg(F.sum(F.col("probability") * F.col("p")).alias("probability"))
+        reached = reached.checkpoint()
+        moving = reached.where(F.col("state") != CONVERSION).groupBy("removed").agg(F.sum("probability").alias("share"))
+        if (moving.agg(F.max("share")).first()[0] or 0) <= SETTLED:
+            return reached.where(F.col("state") == CONVERSION).select("removed", "probability")
 
 
 def markov_channel_attribution(hits: DataFrame, events: DataFrame) -> DataFrame:
     """Campaign credit by removal effect in a first-order Markov chain of touch journeys."""
+    checkpoint_dir(hits.sparkSession)
     transitions = journey_transitions(hits, events).select(
         "from_state", "to_state", F.col("n").cast("long"), F.col("value").cast("double")
-    )
-    # the transition table has one row per pair of states: one group holds it all
-    return transitions.withColumn("_chain", F.lit(0)).groupBy("_chain").applyInPandas(_solve_chain, RESULT_SCHEMA)
+    ).checkpoint()
+    channels = transitions.where(F.col("from_state") != START).groupBy("from_state").agg(F.sum("n").alias("transitions_out"))
+    if channels.count() <= FEW:
+        found = transitions.groupBy().applyInPandas(_solve_chains, "removed string, probability double")
+    else:
+        found = _follow_chains(transitions)
+    return removal_effects(channels, found.checkpoint(), transitions.where(F.col("to_state") == CONVERSION))
+
 
+def removal_effects(channels: DataFrame, found: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Removal effect and credit per campaign.
 
-def _solve_chain(pdf: pd.DataFrame) -> pd.DataFrame:
-    return removal_effects(pdf.drop(columns=["_chain"]))
+    ``found`` has the conversion probability without each campaign, and the
+    full chain's as that without the start, which no journey returns to.  A
+    campaign that is missing there leaves no conversions when removed.
+    """
+    whole = found.where(F.col("removed") == START).first()
+    base = whole["probability"] if whole else 0.0
+    total = conversions.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("value"), F.lit(0.0)).alias("value")).first()
+    without = F.coalesce("probability", F.lit(0.0))
+    effect = F.greatest(1 - without / F.lit(base), F.lit(0.0)) if base > 0 else F.lit(0.0)
+    rows = channels.join(found, F.col("from_state") == F.col("removed"), "left").select(
+        F.col("from_state").cast("long").alias("campaign_id"),
+        "transitions_out",
+        F.lit(base).alias("conversion_probability"),
+        without.alias("conversion_probability_without"),
+        effect.alias("removal_effect"),
+    )
+    total_effect = rows.agg(F.sum("removal_effect")).first()[0] or 0.0
+    share = F.col("removal_effect") / F.lit(total_effect) if total_effect > 0 else F.lit(0.0)
+    rows = rows.withColumn("attribution_share", share)
+    return rows.withColumns(
+        {
+            "attributed_conversions": F.col("attribution_share") * F.lit(float(total["n"])),
+            "attributed_revenue": F.col("attribution_share") * F.lit(total["value"]),
+        }
+    ).select(RESULT_COLUMNS)

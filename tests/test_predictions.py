@@ -66,6 +66,21 @@ def test_markov_removal_effects_match_direct_chain(spark):
     assert sum(r["attributed_revenue"] for r in got.values()) == pytest.approx(60)
 
 
+def test_markov_chains_followed_in_spark_match_those_solved_in_one_task(spark, monkeypatch):
+    base = os.path.join(data_dir(), "sf0.001")
+    solved = {r["campaign_id"]: r.asDict() for r in jobs.markov_channel_attribution(spark, base).collect()}
+
+    def refuse(transitions):
+        raise AssertionError("one task got all transitions")
+
+    monkeypatch.setattr(markov, "FEW", 0)
+    monkeypatch.setattr(markov, "_solve_chains", refuse)
+    followed = {r["campaign_id"]: r.asDict() for r in jobs.markov_channel_attribution(spark, base).collect()}
+    assert len(solved) > 5 and followed.keys() == solved.keys()
+    for campaign, row in solved.items():
+        assert followed[campaign] == pytest.approx(row, abs=1e-9)
+
+
 def _auc(pairs):
     pos = [p for p, y in pairs if y]
     neg = [p for p, y in pairs if not y]
