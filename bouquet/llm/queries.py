@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bouquet.llm.exact_duplicates import exact_duplicates
 from bouquet.llm.language import identify_language, language_profiles
+from bouquet.llm.lexical_search import rank_documents
 from bouquet.llm.licenses import license_report
 from bouquet.llm.line_quality import line_quality
 from bouquet.llm.mixing import mix_sources
@@ -21,6 +23,7 @@ from bouquet.llm.near_duplicates import near_duplicates
 from bouquet.llm.personal_data import KINDS, personal_spans
 from bouquet.llm.pieces import replace_text_by_pieces
 from bouquet.llm.repeated_spans import without_repeated_spans
+from bouquet.llm.token_alignment import align_tokens, link_usage
 from bouquet.llm.vector_search import nearest_vectors
 from bouquet.llm.web_archive import normalise_archives, read_archives, write_archives
 from bouquet.session import scratch_path
@@ -93,9 +96,9 @@ def document_language(spark: SparkSession, base_dir: str) -> DataFrame:
     return identify_language(docs.select("doc_id", "text"), profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def tokenizer_model(folder: str | None = None) -> str:
-    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def tokenizer_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> str:
+    """A model's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,3 +116,20 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words per document, how many of them stand in a passage of an earlier document, and a digest of the rest."""
     kept = without_repeated_spans(_table(spark, base_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document the first one with the same text, white space aside, and how many there are."""
+    return exact_duplicates(_table(spark, base_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by their terms."""
+    return rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece model cover each other in every document, with a digest of the groups."""
+    aligned = align_tokens(_table(spark, base_dir, "documents"), tokenizer_model(name="byte_bpe_50k.json"), tokenizer_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return link_usage(aligned.withColumn("groups_sha256", digest).drop("groups"))

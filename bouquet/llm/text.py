@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: White space that parts words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -27,6 +31,20 @@ def attach(rows: DataFrame, found: DataFrame, keys: tuple[str, ...] = ("doc_id",
     return rows.join(other, same, "left").drop(*(f"{k}__found" for k in keys))
 
 
+def bounded_batches(spark: SparkSession, size: str = "4m") -> None:
+    """From now on the session hands texts to Python tasks in batches of about ``size``, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
+def text_parts(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[pa.RecordBatch]:
+    """Batches cut between rows where their texts (column text) reach ``chars`` characters."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths, dtype=np.int64) // chars
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(start, end - start) for start, end in zip(cuts[:-1], cuts[1:], strict=True) if end > start)
+
+
 def small(rows: DataFrame, bytes_each: Column | int = 40, limit: int = 64_000_000) -> DataFrame:
     """Checkpointed ``rows``, to be broadcast if together they are below ``limit`` bytes; else left to a shuffle join."""
     size = rows.agg(F.sum(F.lit(bytes_each) if isinstance(bytes_each, int) else bytes_each)).first()[0] or 0
