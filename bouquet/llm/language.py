@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from bouquet.llm.text import bounded_batches
+
 UNDETERMINED = "und"
 GRAM_SIZES = (2, 3)
 _BITS = np.uint64(21)  # a code point
@@ -60,6 +62,7 @@ def language_profiles(labelled: DataFrame, size: int = 400) -> DataFrame:
                 grams, counts = np.unique(np.concatenate([gram_codes(text) for text in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": counts})
 
+    bounded_batches(labelled.sparkSession)
     counts = labelled.select("lang", "text").where("lang is not null and text is not null").mapInPandas(count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
@@ -74,6 +77,7 @@ def identify_language(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     languages equally near, the first in code point order is taken.
     The profiles (a few hundred rows a language) travel with the tasks.
     """
+    bounded_batches(docs.sparkSession)
     rows = profiles.toPandas().sort_values(["lang", "rank"])
     known = {lang: own["gram"].to_numpy(np.uint64) for lang, own in rows.groupby("lang")}
     size = max(map(len, known.values()), default=0)

@@ -8,8 +8,8 @@ drawn with exactly its probability.  Random numbers are a hash of the row's
 key, the word's place and the step: a row is cut alike in every run, on every
 machine.
 
-Lattices are built once for each different word of a batch and sampled for
-all its occurrences together, in arrays.
+Lattices are built once for each different word, kept by the task for as long
+as there is room, and sampled for all occurrences together, in arrays.
 """
 
 from __future__ import annotations
@@ -17,19 +17,23 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
+from bouquet.llm.text import bounded_batches, text_parts
+
 SPACE_MARK = "▁"
-#: What is segmented by itself: a run of up to 48 characters with the space before it, or other white space.
-UNIT = re.compile(r" ?[^\s]{1,48}|\s")
-#: Characters handled at a time; bounds a task's memory.
+#: What is segmented by itself: a run without white space, with the space before it, or other white space.
+UNIT = re.compile(r" ?\S+|\s")
+#: Characters handled at a time, or one longer text.
 CHUNK_CHARS = 600_000
+#: Characters of words whose lattices a task keeps.
+KEPT_CHARS = 1_500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
 
@@ -87,6 +91,24 @@ class Segmenter:
         self.begins_piece = np.zeros(1 << _FILTER_BITS, bool)  # by the first bits of the hash, so also a few others
         self.begins_piece[np.array(list(beginnings), np.uint64) >> np.uint64(64 - _FILTER_BITS)] = True
         self.byte_weight = vocabulary.byte_weight * sharpness
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with the lattices of no word."""
+        self.words: dict[str, int] = {}
+        self.edges = self.lattice([])
+
+    def lattices(self, texts: list[str]) -> tuple[list[np.ndarray], tuple[np.ndarray, ...]]:
+        """The words of each text by number, and the lattices of all words known so far."""
+        if self.edges[-1][-1] > KEPT_CHARS:
+            self._forget()
+        known = len(self.words)
+        numbers = [np.array([self.words.setdefault(u, len(self.words)) for u in UNIT.findall(f" {text}")]) for text in texts]
+        start, piece, reach, end, bounds = self.lattice(list(islice(self.words, known, None)))
+        first = self.edges[-1][-1]  # new lattices follow those that are kept
+        added = start + first, piece, reach + first, end + first, bounds[1:] + first
+        self.edges = tuple(np.concatenate(x) for x in zip(self.edges, added, strict=True))
+        return numbers, self.edges
 
     @staticmethod
     def _hashes(text: str) -> list[int]:
@@ -104,8 +126,8 @@ class Segmenter:
         chance, which grows along the whole array; and the units' bounds.
         Position p lies before flat character p; a unit starts at its bound.
         """
-        lengths = np.array([len(u) for u in units])
-        bounds = np.concatenate([[0], np.cumsum(lengths)])
+        lengths = np.array([len(u) for u in units], np.int64)
+        bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
         codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(np.uint64)
         left = np.repeat(bounds[1:], lengths) - np.arange(len(codes))  # characters to the unit's end
         starts, ends, pieces, weights = [], [], [], []
@@ -154,9 +176,7 @@ class Segmenter:
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> list[np.ndarray]:
         """Piece ids of every text (not empty), drawn by its seed."""
-        index: dict[str, int] = {}
-        per_text = [np.array([index.setdefault(u, len(index)) for u in UNIT.findall(f" {text}")]) for text in texts]
-        start, piece, reach, end, bounds = self.lattice(list(index))
+        per_text, (start, piece, reach, end, bounds) = self.lattices(texts)
         counts = np.array([len(x) for x in per_text])
         unit = np.concatenate(per_text)
         place = np.arange(len(unit)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -214,18 +234,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
 Batches = Iterator[pa.RecordBatch]
 
 
-def _parts(batches: Batches) -> Batches:
-    """The batches cut where their texts reach CHUNK_CHARS, so that little is held at a time."""
-    for batch in batches:
-        lengths = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(lengths, dtype=np.int64) // CHUNK_CHARS
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-        yield from (batch.slice(start, end - start) for start, end in zip(cuts[:-1], cuts[1:], strict=True) if end > start)
-
-
 def _with_pieces(batches: Batches, vocabulary: Vocabulary, key: str, seed: int, sharpness: float) -> Batches:
     segmenter = Segmenter(vocabulary, sharpness)
-    for part in _parts(batches):
+    for part in text_parts(batches, CHUNK_CHARS):
         texts, keys = part.column("text").to_pylist(), part.column(key).to_pylist()
         held = [row for row, text in enumerate(texts) if text]
         sizes, ids = np.zeros(len(texts) + 1, np.int32), [np.zeros(0, np.int32)]
@@ -258,6 +269,7 @@ def encode_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", seed: i
     equal key and text are cut alike.  A column called pieces is replaced.
     """
     vocabulary = load_vocabulary(model_file)
+    bounded_batches(docs.sparkSession)
     docs = docs.drop("pieces")
     schema = StructType([*docs.schema.fields, StructField("pieces", ArrayType(IntegerType()))])
     return docs.mapInArrow(lambda batches: _with_pieces(batches, vocabulary, key, seed, sharpness), schema)
@@ -286,6 +298,7 @@ def replace_text_by_pieces(docs: DataFrame, model_file: str, key: str = "doc_id"
     """
     vocabulary = load_vocabulary(model_file)
     words = vocabulary.decoded()
+    bounded_batches(docs.sparkSession)
     docs = docs.drop("pieces", "lossless")
 
     def encode(batches: Batches) -> Batches:

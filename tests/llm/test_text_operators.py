@@ -18,7 +18,7 @@ from bouquet.llm.line_quality import line_quality
 from bouquet.llm.mixing import deal_blocks, mix_sources, mixed_documents
 from bouquet.llm.near_duplicates import near_duplicates, without_near_duplicates
 from bouquet.llm.personal_data import KINDS, mask_personal_data, personal_spans
-from bouquet.llm.pieces import decode_pieces, encode_pieces, replace_text_by_pieces
+from bouquet.llm.pieces import Segmenter, decode_pieces, encode_pieces, load_vocabulary, replace_text_by_pieces
 from bouquet.llm.repeated_spans import without_repeated_spans
 
 SCHEMA = "doc_id long, text string, lang string, source string, words string, spans string, score string, size string, pieces string"
@@ -285,3 +285,26 @@ def test_empty_tables(spark):
 def test_digest_of_no_words_is_that_of_the_empty_text(spark):
     kept = without_repeated_spans(table(spark, [None, ""])).select(F.sha2("kept_text", 256)).collect()
     assert {r[0] for r in kept} == {hashlib.sha256(b"").hexdigest()}
+
+
+def test_segmentations_are_drawn_by_their_weight():
+    """Against all ways to cut a word; in a long one, pieces may stand anywhere."""
+    vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    weight = {piece.replace("▁", " "): np.exp(w) for piece, w in zip(vocabulary.pieces, vocabulary.weights, strict=True) if np.isfinite(w)}
+
+    def ways(word):
+        if not word:
+            return {(): 1.0}
+        return {(word[:n], *rest): weight[word[:n]] * w for n in range(1, len(word) + 1) if word[:n] in weight for rest, w in ways(word[n:]).items()}
+
+    every, n, segmenter = ways(" thing"), 40_000, Segmenter(vocabulary, 1.0)
+    drawn = Counter(tuple(vocabulary.pieces[i].replace("▁", " ") for i in ids) for ids in segmenter.sample(["thing"] * n, np.arange(n, dtype=np.uint64)))
+    assert drawn.keys() <= every.keys()
+    for way, w in every.items():
+        share = w / sum(every.values())
+        assert abs(drawn[way] / n - share) < 5 * (share * (1 - share) / n) ** 0.5 + 1e-4
+
+    ends = Counter()
+    for ids in segmenter.sample(["an" * 60] * 500, np.arange(500, dtype=np.uint64)):
+        ends.update(np.cumsum([len(vocabulary.pieces[i]) for i in ids]).tolist())
+    assert max(ends[k] for k in range(2, 120)) < 500  # no place parts all segmentations
