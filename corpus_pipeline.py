@@ -1,12 +1,16 @@
 """From raw documents to training tokens, stage by stage.
 
 Each stage takes ``(spark, docs, base_dir)`` and returns a DataFrame.  Its
-result is written before the next stage reads it, so a stopped run loses one
-stage at most and no plan grows over the whole pipeline.
+result is written before the next stage reads it, so a lost executor costs a
+part of one stage and no plan grows over the whole pipeline.  Documents need
+doc_id, text, lang and source; other columns, whatever their names, keep
+their values, except that n_chars follows the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,15 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumns({c: F.length("text").cast(kind) for c, kind in docs.dtypes if c == "n_chars"})
 
 
+def _with_other_columns(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage`` applied to the columns it needs; the others travel in a single one, so that no operator meets their names."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "lang", "source")]
+    if not others:
+        return stage(docs)
+    out = stage(docs.select("doc_id", "text", "lang", "source", F.struct(*(F.col(f"`{c}`") for c in others)).alias("other_columns")))
+    return out.select(*(F.col("other_columns")[c].alias(c) if c in others else c for c in docs.columns))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents written in a language that the labelled ones teach; others go.  A missing lang is filled in.
 
@@ -33,8 +46,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
     profiles = language_profiles(docs).checkpoint()
     if profiles.isEmpty():
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
-    found = identify_language(docs, profiles).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+
+    def known(docs: DataFrame) -> DataFrame:
+        found = identify_language(docs, profiles).where(F.col("lang_pred") != UNDETERMINED)
+        return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+
+    return _with_other_columns(docs, known)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -42,21 +59,29 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
 
     Shingles of five words tell texts made from one template apart, which differ in a few words each.
     """
-    return without_near_duplicates(docs, shingle=5)
+    return _with_other_columns(docs, lambda docs: without_near_duplicates(docs, shingle=5))
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
-    return _measured(mask_personal_data(docs))
+    """All documents, with personal data replaced by its kind; null and empty texts stay as they are."""
+    return _measured(_with_other_columns(docs, mask_personal_data))
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents in the proportions of the mix, repeated or left out as their source's weight asks."""
-    return _measured(mixed_documents(docs))
+    """Documents in the proportions of the mix, repeated or left out as their source's weight asks.
+
+    Null and empty texts add nothing to a mix and are left out.  There are as
+    many shards as the session shuffles into, 64 at least.
+    """
+    shards = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return _measured(_with_other_columns(docs, lambda docs: mixed_documents(docs, shards=shards)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every document: doc_id, lang, source, pieces, and lossless (they decode to the text)."""
+    """Token ids of every document: doc_id, lang, source, pieces, and lossless (they decode to the text).
+
+    A null text has null pieces, an empty one none.
+    """
     return replace_text_by_pieces(docs.select("doc_id", "lang", "source", "text"), tokenizer_model())
 
 
