@@ -305,6 +305,6 @@ def test_segmentations_are_drawn_by_their_weight():
         assert abs(drawn[way] / n - share) < 5 * (share * (1 - share) / n) ** 0.5 + 1e-4
 
     ends = Counter()
-    for ids in segmenter.sample(["an" * 60] * 500, np.arange(500, dtype=np.uint64)):
+    for ids in Segmenter(vocabulary, 0.1).sample(["an" * 60] * 500, np.arange(500, dtype=np.uint64)):
         ends.update(np.cumsum([len(vocabulary.pieces[i]) for i in ids]).tolist())
     assert max(ends[k] for k in range(2, 120)) < 500  # no place parts all segmentations
