@@ -20,12 +20,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bouquet.operators.sinks import AppendStore, TableStore, publish_view
-from bouquet.plans import campaigns, customers, forecasting, incremental, markov, quality, staging, trends
+from bouquet.plans import (
+    campaigns,
+    customers,
+    demand,
+    forecasting,
+    incremental,
+    journeys,
+    markov,
+    quality,
+    recommendations,
+    searches,
+    staging,
+    trends,
+)
 from bouquet.session import checkpoint_dir, scratch_path, use_utc
 from bouquet.sources.raw import RawTables
 
 ENGAGEMENT_AS_OF = dt.datetime(2024, 12, 26, tzinfo=dt.timezone.utc)
 RFM_AS_OF = dt.date(2025, 12, 31)
+DEMAND_AS_OF = dt.date(2025, 10, 1)
 
 
 @dataclass
@@ -216,7 +230,20 @@ def rolling_metrics(
 ) -> DataFrame:
     """Gap-free daily visitors, revenue and active users with 7- and 30-day frames."""
     m = Models.load(spark, base_dir)
-    return trends.rolling_metrics(spark, m.hits, m.events, start_date, end_date)
+    events = staging.stg_website_events(staging.raw_events_between(m.raw.website_events, start_date, end_date))
+    return trends.rolling_metrics(spark, staging.stg_website_hits(events, m.raw.campaign_events), events, start_date, end_date)
+
+
+def revenue_anomalies(
+    spark: SparkSession,
+    base_dir: str,
+    start_date: dt.date | str = trends.ROLLING_START,
+    end_date: dt.date | str = trends.ROLLING_END,
+) -> DataFrame:
+    """Days whose revenue is unusually high or low for their weekday."""
+    raw = Models.load(spark, base_dir).raw.website_events
+    events = staging.stg_website_events(staging.raw_events_between(raw, start_date, end_date))
+    return trends.revenue_anomalies(spark, events, start_date, end_date)
 
 
 def weekly_growth_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -504,7 +531,8 @@ def purchase_propensity(spark: SparkSession, base_dir: str, as_of: dt.datetime =
     """
     m = Models.load(spark, base_dir)
     paid = m.raw.campaign_events.select(F.col("campaign_id").alias("paid_id")).distinct()
-    events = m.events.join(paid, F.col("campaign_id") == F.col("paid_id"), "left").withColumn("campaign_id", F.col("paid_id")).drop("paid_id")
+    campaign = F.coalesce("campaign_id", -F.col("event_id"))  # most events have none: spread them instead of joining them in one task
+    events = m.events.join(paid, campaign == F.col("paid_id"), "left").withColumn("campaign_id", F.col("paid_id")).drop("paid_id")
     return forecasting.purchase_propensity(m.raw.customers.select(F.col("id").alias("customer_id")), events, as_of)
 
 
@@ -648,3 +676,38 @@ def regional_sales_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly orders, buyers and order value per home state, with each state's share."""
     m = Models.load(spark, base_dir)
     return trends.regional_sales_monthly(m.orders, m.raw.customers, m.raw.addresses)
+
+
+def campaign_journey_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sequences of paid campaigns that lead to purchases, with their conversion rates."""
+    m = Models.load(spark, base_dir)
+    return journeys.campaign_journey_paths(m.hits, m.events)
+
+
+def campaign_payback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days the customers a campaign first brought in take to pay back its ad spend."""
+    m = Models.load(spark, base_dir)
+    return journeys.campaign_payback(m.hits, m.events, m.raw.campaign_events)
+
+
+def campaign_fatigue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign, how often hits convert by the number of its hits the customer saw before."""
+    m = Models.load(spark, base_dir)
+    return journeys.campaign_fatigue(m.hits, m.events)
+
+
+def site_search_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per search term: demand, searches that found nothing, and searches followed by a purchase."""
+    return searches.site_search_report(Models.load(spark, base_dir).events)
+
+
+def product_recommendations(spark: SparkSession, base_dir: str, as_of: dt.date = RFM_AS_OF) -> DataFrame:
+    """Three products for each customer, from the categories that suit them best."""
+    checkpoint_dir(spark)
+    return recommendations.product_recommendations(Models.load(spark, base_dir).events, as_of)
+
+
+def item_demand_forecast(spark: SparkSession, base_dir: str, as_of: dt.date = DEMAND_AS_OF) -> DataFrame:
+    """Expected daily demand of flowers, vases and chocolates for the next 90 days."""
+    checkpoint_dir(spark)
+    return demand.item_demand_forecast(Models.load(spark, base_dir).orders, as_of)

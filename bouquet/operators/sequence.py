@@ -37,14 +37,21 @@ _B = "_seq_bucket"
 _K = ["_seq_kv", "_seq_kn"]
 
 
+#: Columns that the rows of a time line are dealt by.
+BUCKET = [*_K, _B]
+
+
 def _with_bucket(df: DataFrame, key: str, time: str, bucket_ms: int) -> DataFrame:
     """Add the time bucket and a non-NULL stand-in for the key.
 
     The key is replaced by (value or a default, is-NULL flag), so rows with
     a NULL key form their own group and every window, aggregate and join
     below uses the same plain columns; the row side therefore keeps its
-    partitioning through the final join.
+    partitioning through the final join.  Rows of :func:`dealt_by_bucket`
+    have these columns already.
     """
+    if set(BUCKET) <= set(df.columns):
+        return df
     key_type = df.schema[key].dataType
     return (
         df.withColumn("_seq_kv", F.coalesce(F.col(key), F.lit(0).cast(key_type)))
@@ -53,6 +60,15 @@ def _with_bucket(df: DataFrame, key: str, time: str, bucket_ms: int) -> DataFram
     )
 
 
+def dealt_by_bucket(df: DataFrame, key: str, time: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Shuffle rows the way the operators below need them, with the columns ``BUCKET``.
+
+    Aggregates that group by ``BUCKET`` and more, and then one of these
+    operators, need no shuffle of their own.
+    """
+    return _with_bucket(df, key, time, bucket_ms).repartition(*BUCKET)
+
+
 def _join_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Join per-bucket summary values back to the rows on (key stand-in, bucket)."""
     return rows.join(summary, on=[*_K, _B], how="inner")

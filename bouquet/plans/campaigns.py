@@ -30,7 +30,7 @@ from bouquet.functions.columns import (
     utc_date,
 )
 from bouquet.operators.ranking import percent_rank_from, with_global_position, with_value_rank
-from bouquet.operators.sequence import with_running
+from bouquet.operators.sequence import BUCKET, dealt_by_bucket, with_running
 from bouquet.plans.staging import LABEL, ORGANIC_ID, PURCHASE
 
 TIER_STEPS = [(0.75, "Top Performer"), (0.50, "Above Average"), (0.25, "Below Average")]
@@ -133,15 +133,15 @@ def events_after_each_instant(events: DataFrame) -> DataFrame:
     ``after_purchase_value`` (sum of purchase values over rows) and
     ``after_purchase_values`` (non-NULL purchase values counted).
 
-    Rows are first summed per event id and then per instant; both steps
-    group on the customer and instant, so a single shuffle serves them.
+    Rows are first summed per event id, then per instant, then along the
+    customer's time line; one shuffle by customer and hour serves all steps.
     "Strictly later" is the customer's total minus the running total up to
     and including the instant.
     """
     is_purchase = (F.col("event_name") == F.lit(PURCHASE)).cast("int")
     per_event = (
-        events.repartition("customer_id", "event_time")
-        .groupBy("customer_id", "event_time", "event_id")
+        dealt_by_bucket(events.select("customer_id", "event_time", "event_id", "event_name", "event_value"), "customer_id", "event_time")
+        .groupBy(*BUCKET, "customer_id", "event_time", "event_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.max(is_purchase).alias("is_purchase"),
@@ -149,7 +149,7 @@ def events_after_each_instant(events: DataFrame) -> DataFrame:
             F.count(F.when(is_purchase == 1, F.col("event_value"))).alias("values"),
         )
     )
-    points = per_event.groupBy("customer_id", "event_time").agg(
+    points = per_event.groupBy(*BUCKET, "customer_id", "event_time").agg(
         F.sum("rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_events"),
         F.sum("is_purchase").alias("n_purchases"),

@@ -9,6 +9,7 @@ use :mod:`bouquet.operators.ranking` instead of an unpartitioned window.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -435,18 +436,30 @@ def customer_profile_360(
 # --------------------------------------------------------------- sessions
 
 
-def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS, carry: Sequence[str] = ()) -> DataFrame:
     """Events (one per id) with ``session_no``: a customer's visit number.
 
     A new visit starts at a customer's first event and whenever the gap to
     the previous event exceeds ``gap_ms`` (exactly the gap continues it).
+    ``carry`` names further columns to keep.
     """
     ev = distinct_events(events).select(
-        "customer_id", "event_time", "event_id", "event_name", "event_value", "platform"
+        "customer_id", "event_time", "event_id", "event_name", "event_value", "platform", *carry
     )
     return with_sessions(ev, key="customer_id", time="event_time", tiebreak=["event_id"], gap_ms=gap_ms)
 
 
+def with_last_purchase(sessioned: DataFrame) -> DataFrame:
+    """Events of :func:`sessionize` with ``last_purchase``: time and id of the last purchase in their visit, or NULL.
+
+    Purchases are aggregated before they meet the other events, so a visit of
+    any length is spread over tasks.
+    """
+    visit = ["customer_id", "session_no"]
+    bought = sessioned.where(_is_purchase()).groupBy(*visit).agg(F.max(F.struct("event_time", "event_id")).alias("last_purchase"))
+    return sessioned.join(bought, visit, "left")
+
+
 def summarize_sessions(sessioned: DataFrame) -> DataFrame:
     is_hit = F.col("event_name") == F.lit(PAGE_HIT)
     grouped = sessioned.groupBy("customer_id", "session_no").agg(
@@ -649,8 +662,7 @@ def cart_abandonment(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFra
     """
     at = F.struct("event_time", "event_id")
     is_cart = F.col("event_name") == F.lit(ADD_TO_CART)
-    last_purchase = F.max(F.when(F.col("event_name") == F.lit(PURCHASE), at)).over(Window.partitionBy("customer_id", "session_no"))
-    sessioned = sessionize(events, gap_ms).withColumn("last_purchase", last_purchase)
+    sessioned = with_last_purchase(sessionize(events, gap_ms))
     change = F.when(F.col("last_purchase").isNull() | (at > F.col("last_purchase")), F.when(is_cart, 1).when(F.col("event_name") == F.lit(REMOVE_FROM_CART), -1))
     visits = sessioned.groupBy("customer_id", "session_no").agg(
         F.min("event_time").alias("session_start"),

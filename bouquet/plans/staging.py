@@ -7,10 +7,12 @@ and epoch-millisecond times become UTC timestamps with milliseconds kept.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bouquet.functions.columns import epoch_millis_to_timestamp
+from bouquet.functions.columns import MS_PER_DAY, epoch_millis_to_timestamp
 
 ORGANIC_ID = -1
 ORGANIC_LABEL = "organic"
@@ -116,6 +118,12 @@ def stg_flower_orders(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def raw_events_between(raw_events: DataFrame, start_date: dt.date | str, end_date: dt.date | str) -> DataFrame:
+    """Raw events on the UTC dates from ``start_date`` to ``end_date``; the bounds reach the Parquet scan."""
+    midnight = lambda day: (dt.date.fromisoformat(str(day)) - dt.date(1970, 1, 1)).days * MS_PER_DAY
+    return raw_events.where((F.col("event_time") >= midnight(start_date)) & (F.col("event_time") < midnight(end_date) + MS_PER_DAY))
+
+
 def invalid_events(raw_events: DataFrame) -> DataFrame:
     """Raw events that staging drops, with the first failed check as ``reason``."""
     return raw_events.where(~valid_event()).select(

@@ -299,3 +299,41 @@ def regional_sales_monthly(orders: DataFrame, raw_customers: DataFrame, raw_addr
     )
     month = F.sum("order_value").over(Window.partitionBy("revenue_month"))
     return sales.select("revenue_month", "state", "orders", "customers", "order_value", safe_divide("order_value", month).alias("value_share"))
+
+
+#: A day is compared with the same weekday of so many weeks before.
+ANOMALY_WEEKS = 8
+#: Turns a median distance into a standard deviation, if values are spread normally.
+NORMAL_SPREAD = 1.4826
+ANOMALY_LIMIT = 3
+
+
+def _median(values: Column) -> Column:
+    """Median of an array with an even number of values."""
+    middle = ANOMALY_WEEKS // 2
+    ordered = F.array_sort(values)
+    return (F.get(ordered, F.lit(middle - 1)) + F.get(ordered, F.lit(middle))) / 2
+
+
+def revenue_anomalies(
+    spark: SparkSession, events: DataFrame, start_date: dt.date | str = ROLLING_START, end_date: dt.date | str = ROLLING_END
+) -> DataFrame:
+    """Days whose purchase value is far above or below that of the same weekday in the eight weeks before.
+
+    ``expected`` is the median of these days and ``spread`` their median
+    distance from it, scaled like a standard deviation; single odd days move
+    neither.  A day more than three spreads off is ``high`` or ``low``.  The
+    first eight weeks have no verdict, and later days never change one.
+    """
+    sums = events.where(_is_purchase()).groupBy(utc_date("event_time").alias("metric_date")).agg(F.sum("event_value").alias("value"))
+    days = date_spine(spark, start_date, end_date).withColumnRenamed("date_day", "metric_date").join(sums, "metric_date", "left")
+    days = days.select("metric_date", F.coalesce("value", F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+    calendar = Window.orderBy("metric_date")  # one row per day of the calendar
+    past = F.array(*(F.lag(F.col("revenue").cast("double"), 7 * week).over(calendar) for week in range(1, ANOMALY_WEEKS + 1)))
+    days = days.withColumn("past", past).withColumn("past", F.when(~F.exists("past", F.isnull), F.col("past")))
+    days = days.withColumn("expected", _median(F.col("past")))
+    days = days.withColumn("spread", NORMAL_SPREAD * _median(F.transform("past", lambda x: F.abs(x - F.col("expected")))))
+    off = F.col("revenue").cast("double") - F.col("expected")
+    limit = ANOMALY_LIMIT * F.col("spread")
+    verdict = F.when(off > limit, "high").when(-off > limit, "low").when(off.isNotNull(), "normal")
+    return days.select("metric_date", "revenue", "expected", "spread", verdict.alias("verdict"))

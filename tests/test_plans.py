@@ -7,6 +7,7 @@ import os
 import pytest
 
 from bouquet import jobs
+from bouquet.plans import campaigns
 from conftest import data_dir
 
 EVENT_SIZED = [
@@ -29,6 +30,8 @@ EVENT_SIZED = [
     "checkout_funnel",
     "customer_churn_risk",
     "address_quality_report",
+    "site_search_report",
+    "campaign_fatigue",
 ]
 
 ALL_BATCH = EVENT_SIZED + [
@@ -79,3 +82,23 @@ def test_hits_read_only_needed_columns(spark):
     plan = plan_of(spark, "stg_website_hits")
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "raw_website_events" in line]
     assert schemas and all("additional_details" not in line and "event_value" not in line for line in schemas)
+
+
+def test_calendar_bounds_reach_the_scan(spark):
+    for name in ("rolling_metrics", "revenue_anomalies"):
+        plan = plan_of(spark, name)
+        scans = [line for line in plan.splitlines() if "PushedFilters" in line and "raw_website_events" in line]
+        assert scans
+        assert all("GreaterThanOrEqual(event_time,1577836800000)" in line and "LessThan(event_time,1767225600000)" in line for line in scans)
+
+
+def test_later_events_are_summed_and_ordered_in_one_shuffle(spark):
+    df = jobs.Models.load(spark, os.path.join(data_dir(), "sf0.001")).events
+    plan = campaigns.events_after_each_instant(df)._jdf.queryExecution().executedPlan().toString()
+    by_rows = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "_seq_bucket" in line]
+    assert by_rows
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "event_time" in line]
+
+
+def test_a_visit_is_not_gathered_to_find_its_last_purchase(spark):
+    assert not [line for line in plan_of(spark, "cart_abandonment").splitlines() if "Window" in line and "session_no" in line.split("windowspecdefinition")[-1]]
