@@ -711,3 +711,26 @@ def item_demand_forecast(spark: SparkSession, base_dir: str, as_of: dt.date = DE
     """Expected daily demand of flowers, vases and chocolates for the next 90 days."""
     checkpoint_dir(spark)
     return demand.item_demand_forecast(Models.load(spark, base_dir).orders, as_of)
+
+
+def campaign_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much more often a campaign's visitors buy than similar visitors without a campaign."""
+    m = Models.load(spark, base_dir)
+    return journeys.campaign_uplift(m.hits, m.events)
+
+
+def repeat_purchase_survival(spark: SparkSession, base_dir: str, as_of: dt.date = RFM_AS_OF) -> DataFrame:
+    """How long new buyers take to buy again, per platform."""
+    return customers.repeat_purchase_survival(Models.load(spark, base_dir).events, as_of)
+
+
+def products_seen_together(spark: SparkSession, base_dir: str, item_field: str = "category", min_support: float = 0.001) -> DataFrame:
+    """Groups of products that customers often look at in the same visit."""
+    checkpoint_dir(spark)
+    return recommendations.products_seen_together(Models.load(spark, base_dir).events, item_field, min_support)
+
+
+def misspelt_account_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of accounts that may belong to one person whose name or email was typed differently."""
+    m = Models.load(spark, base_dir)
+    return customers.misspelt_account_matches(m.raw.customers, m.raw.addresses)

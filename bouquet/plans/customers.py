@@ -748,3 +748,75 @@ def coupon_conversion(events: DataFrame, hits: DataFrame, gap_ms: int = SESSION_
         for name in kinds
     ]
     return totals.select("campaign_id", "platform", *columns[0], *columns[1])
+
+
+def repeat_purchase_survival(events: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per platform of the first purchase: how many new buyers have not bought again after each number of days.
+
+    ``not_returned_share`` is the Kaplan-Meier estimate: buyers without a
+    second purchase count as at risk for as long as they have been watched,
+    up to ``as_of``.  There is a row for each wait after which somebody
+    returned.
+    """
+    as_of_day = (as_of - dt.date(1970, 1, 1)).days
+    bought = distinct_events(events.where(_is_purchase() & (day_index("event_time") <= as_of_day)))
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("event_time", "event_id"))
+    first_two = bought.select("customer_id", "platform", day_index("event_time").alias("day"), place.alias("place")).where("place <= 2")
+    second = F.max(F.when(F.col("place") == 2, F.col("day")))
+    buyers = first_two.groupBy("customer_id").agg(
+        F.max(F.when(F.col("place") == 1, F.col("platform"))).alias("platform"),
+        (F.coalesce(second, F.lit(as_of_day)) - F.min("day")).cast("long").alias("days"),
+        second.isNotNull().alias("returned"),
+    )
+    waits = buyers.groupBy("platform", "days").agg(F.count("*").alias("n"), F.count_if("returned").alias("returned"))
+    per_platform = Window.partitionBy("platform")  # at most one row per day of the calendar
+    waits = waits.withColumn("at_risk", F.sum("n").over(per_platform.orderBy(F.desc("days")))).where("returned > 0")
+    share = F.product(1 - F.col("returned") / F.col("at_risk")).over(per_platform.orderBy("days"))
+    return waits.select("platform", "days", "at_risk", "returned", share.alias("not_returned_share"))
+
+
+MAX_EDITS = 2
+
+
+def _plain(text: Column) -> Column:
+    """Lower case, single spaces, none at the ends; NULL if nothing is left."""
+    return F.nullif(F.lower(F.btrim(F.regexp_replace(text, r"(?U)\s+", " "))), F.lit(""))
+
+
+def _shortened(text: Column) -> Column:
+    """Hashes of a text with 0 to ``MAX_EDITS`` characters left out.
+
+    Two texts at most that many edits apart have one of them in common.
+    """
+    forms = F.array(text)
+    for _ in range(MAX_EDITS):
+        without_one = lambda t: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))), lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t)))
+        )
+        forms = F.array_distinct(F.concat(forms, F.flatten(F.transform(forms, without_one))))
+    return F.transform(forms, lambda t: F.xxhash64(t))
+
+
+def misspelt_account_matches(raw_customers: DataFrame, raw_addresses: DataFrame) -> DataFrame:
+    """Pairs of accounts whose names differ by two typing errors at most, and so do their emails, or their towns are equal.
+
+    Case and extra white space don't matter, accents do.  Accounts meet only
+    under a shortened form of their email, or of their name within a town, so
+    no group is compared that isn't close already.
+    """
+    towns = raw_addresses.select("address_id", F.struct(_plain(F.col("city")).alias("city"), _plain(F.col("state")).alias("state")).alias("town"))
+    first, last = _plain(F.col("first_name")), _plain(F.col("last_name"))
+    people = raw_customers.select("id", "address_id", F.concat(first, F.lit(" "), last).alias("name"), _plain(F.col("email")).alias("email"))
+    people = people.where("name is not null").join(towns, "address_id", "left").drop("address_id")
+    people = people.withColumn("town", F.when(F.col("town.city").isNotNull() & F.col("town.state").isNotNull(), F.col("town")))
+    by_email = people.where("email is not null").select("id", F.explode(_shortened(F.col("email"))).alias("form"), F.lit(0).cast("long").alias("place"))
+    by_town = people.where("town is not null").select("id", F.explode(_shortened(F.col("name"))).alias("form"), F.xxhash64("town").alias("place"))
+    forms = by_email.unionByName(by_town)
+    pairs = forms.alias("a").join(forms.alias("b"), ["form", "place"]).where("a.id < b.id").select(F.col("a.id").alias("customer_a"), F.col("b.id").alias("customer_b")).distinct()
+    side = lambda s: people.select(F.col("id").alias(f"customer_{s}"), *(F.col(c).alias(f"{c}_{s}") for c in ("name", "email", "town")))
+    found = pairs.join(side("a"), "customer_a").join(side("b"), "customer_b").select(
+        "customer_a", "customer_b",
+        F.levenshtein("name_a", "name_b").cast("long").alias("name_edits"), F.levenshtein("email_a", "email_b").cast("long").alias("email_edits"),
+        F.coalesce(F.col("town_a") == F.col("town_b"), F.lit(False)).alias("same_town"),
+    )
+    return found.where((F.col("name_edits") <= MAX_EDITS) & ((F.col("email_edits") <= MAX_EDITS) | F.col("same_town")))

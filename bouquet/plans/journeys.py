@@ -1,4 +1,4 @@
-"""Customers' ways through paid campaigns: paths to a purchase, pay-back time and fatigue.
+"""Customers' ways through paid campaigns: paths to a purchase, pay-back time, fatigue and uplift.
 
 A touch is a page hit that a paid campaign brought.  Time lines are ordered by
 :mod:`bouquet.operators.sequence`, so no task holds all rows of a customer.
@@ -9,12 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bouquet.functions.columns import MS_PER_DAY, conversion_rate
+from bouquet.functions.columns import (
+    MS_PER_DAY,
+    conversion_rate,
+    month_start_date,
+    safe_divide,
+    threshold_ladder,
+    utc_date,
+)
 from bouquet.operators.ranking import with_value_rank
 from bouquet.operators.sequence import with_neighbours, with_running
 from bouquet.plans.campaigns import paid
 from bouquet.plans.customers import SESSION_GAP_MS, distinct_events, sessionize, with_last_purchase
-from bouquet.plans.staging import purchases
+from bouquet.plans.staging import ORGANIC_ID, purchases
 
 
 def touches(hits: DataFrame) -> DataFrame:
@@ -102,3 +109,51 @@ def campaign_fatigue(hits: DataFrame, events: DataFrame, gap_ms: int = SESSION_G
         F.count("*").alias("hits"), F.count_if("converts").alias("converting_hits")
     )
     return totals.select("*", conversion_rate("converting_hits", "hits").alias("conversion_rate"))
+
+
+UPLIFT_DAYS = 30
+#: Customers are alike if they bought equally often before: 0, 1, 2, 3-4, 5-9, or 10 times and more.
+HABIT_STEPS = [(10, 10), (5, 5), (3, 3), (2, 2), (1, 1)]
+
+
+def arrivals(hits: DataFrame, events: DataFrame, days: int = UPLIFT_DAYS) -> DataFrame:
+    """A customer's visits of one UTC date: customer_id, start, campaigns (paid ones), month, habit, succeeds.
+
+    ``habit`` is the least number of earlier purchases in the customer's
+    class; ``succeeds`` tells whether they buy within ``days`` after the
+    start.  Purchases at the very instant of the start are neither.
+    """
+    campaigns = F.collect_set(F.when(F.col("campaign_id") != ORGANIC_ID, F.col("campaign_id"))).alias("campaigns")
+    starts = hits.groupBy("customer_id", utc_date("event_time").alias("date")).agg(F.min("event_time").alias("event_time"), campaigns)
+    bought = distinct_events(purchases(events)).select("customer_id", "event_time", F.unix_millis("event_time").alias("bought_at"))
+    line = starts.unionByName(bought, allowMissingColumns=True).withColumns({"sale": F.col("bought_at").isNotNull().cast("int"), "start": F.col("bought_at").isNull().cast("int")})
+    # At one instant a start comes before the purchases, whichever way the time line is read.
+    line = with_running(line, "customer_id", "event_time", ["sale"], {"earlier": ("sum", "sale")})
+    line = with_running(line, "customer_id", "event_time", ["start"], {"next_sale": ("min", "bought_at")}, descending=True)
+    return line.where("start = 1").select(
+        "customer_id", F.col("event_time").alias("start"), "campaigns", month_start_date("event_time").alias("month"),
+        threshold_ladder("earlier", HABIT_STEPS, 0).alias("habit"),
+        F.coalesce(F.col("next_sale") - F.unix_millis("event_time") <= days * MS_PER_DAY, F.lit(False)).alias("succeeds"),
+    )
+
+
+def campaign_uplift(hits: DataFrame, events: DataFrame) -> DataFrame:
+    """How much more often a campaign's visitors buy than similar visitors who came without any campaign.
+
+    Visitors are similar if they came in the same month and had bought about
+    as often.  ``expected_rate`` is what the similar ones reach; visits without
+    any similar one are not ``compared``.
+    """
+    came = arrivals(hits, events)
+    alike = ["month", "habit"]
+    organic = came.where(F.size("campaigns") == 0).groupBy(*alike).agg(F.avg(F.col("succeeds").cast("double")).alias("share"))
+    classes = came.select(F.explode("campaigns").alias("campaign_id"), *alike, "succeeds").groupBy("campaign_id", *alike).agg(
+        F.count("*").alias("n"), F.count_if("succeeds").alias("sales")
+    )
+    found = classes.join(organic, alike, "left").withColumn("known", F.when(F.col("share").isNotNull(), F.col("n")).otherwise(0))
+    totals = found.groupBy("campaign_id").agg(
+        F.sum("n").alias("arrivals"), F.sum("known").alias("compared"),
+        safe_divide(F.sum(F.when(F.col("known") > 0, F.col("sales"))), F.sum("known")).alias("purchase_rate"),
+        safe_divide(F.sum(F.col("share") * F.col("n")), F.sum("known")).alias("expected_rate"),
+    )
+    return totals.withColumn("uplift", F.col("purchase_rate") - F.col("expected_rate"))

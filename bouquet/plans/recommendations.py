@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from bouquet.functions.columns import day_index
 from bouquet.functions.payload import text_field
 from bouquet.operators.ranking import with_global_position
+from bouquet.plans.customers import sessionize
 
 #: How much interest an event shows.
 INTEREST = {"view_product": 1.0, "wishlist_add": 2.0, "add_to_cart": 3.0}
@@ -103,3 +105,24 @@ def product_recommendations(events: DataFrame, as_of: dt.date, k: int = 3) -> Da
     choice = wanted.join(shelf, "category", "left").join(known, ["customer_id", "sku"], "left")
     best = F.min(F.struct(F.coalesce("known", F.lit(False)).alias("known"), "place", "sku"))
     return choice.groupBy("customer_id", "rank", "category", "score").agg(best["sku"].alias("sku")).select("customer_id", "rank", "category", "sku", "score")
+
+
+def products_seen_together(events: DataFrame, item_field: str = "category", min_support: float = 0.001) -> DataFrame:
+    """All groups of two or more products that customers view, wish for or put in the cart during the same visit.
+
+    ``item_field`` is the payload field that names a product: ``category``, or
+    ``sku`` for single ones.  ``support`` is the share of visits with any
+    product that hold all of a group, at least ``min_support``; ``lift`` is how
+    much larger that is than if the products were chosen independently.
+    """
+    named = F.when(F.col("event_name").isin(*INTEREST), text_field("additional_details", item_field))
+    seen = sessionize(events.withColumn("item", named), carry=["item"]).where("item is not null")
+    visits = seen.select("customer_id", "session_no", "item").distinct().groupBy("customer_id", "session_no").agg(F.collect_list("item").alias("items")).select("items").checkpoint()
+    total = max(1, visits.count())
+    groups = FPGrowth(itemsCol="items", minSupport=min_support).fit(visits).freqItemsets.select(F.array_sort("items").alias("items"), "freq").checkpoint()
+    single = groups.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("freq") / total).alias("own"))
+    each = groups.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("item")).join(single, "item")
+    found = each.groupBy("items", "freq").agg(F.product("own").alias("independent")).withColumn("support", F.col("freq") / total)
+    return found.where(F.col("support") >= min_support).select(
+        F.array_join("items", "|").alias("items"), F.size("items").cast("long").alias("item_count"), F.col("freq").alias("visits"), "support", (F.col("support") / F.col("independent")).alias("lift")
+    )
