@@ -91,7 +91,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000, level:
         if records:
             yield pd.DataFrame({"path": [f"{folder}/{name}"]})
 
-    rows = repeated_pages(pages, min_bytes).select("page_id", "url", "payload", "digest", F.col("original").cast("string").alias("original"))
+    rows = repeated_pages(pages, min_bytes).select(F.col("page_id").cast("string").alias("page_id"), "url", "payload", "digest", F.col("original").cast("string").alias("original"))
     return rows.mapInPandas(write, "path string").checkpoint()
 
 
@@ -139,7 +139,8 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3) -> Data
 
     Beside each new archive lies its index, a line per record with its id,
     offset and length.  Any gzip archive is accepted, also one that already
-    has several members.
+    has several members.  A task rewrites the archives of one partition of
+    ``archives``, which is a single one after :func:`write_archives`.
     """
 
     def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,7 +158,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3) -> Data
                     offset += len(member)
             yield pd.DataFrame({"path": [f"{folder}/{name}"]})
 
-    return archives.repartition("path").mapInPandas(rewrite, "path string").checkpoint()
+    return archives.mapInPandas(rewrite, "path string").checkpoint()
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -193,9 +194,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield _frame(rows, columns)
 
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload string"
-    return archives.repartition("path").mapInPandas(read, schema)
+    return archives.mapInPandas(read, schema)
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=columns)
-    return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+    ids = ("page_id", "refers_to")  # as whole numbers, also where some are missing
+    values = zip(*rows, strict=True)
+    return pd.DataFrame({c: pd.array(x, dtype="Int64") if c in ids else list(x) for c, x in zip(columns, values, strict=True)})

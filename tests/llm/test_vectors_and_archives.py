@@ -61,3 +61,15 @@ def test_archives_round_trip(spark):
         assert (row["payload_bytes"], row["payload_digest"]) == (len(payload), hashlib.sha1(payload).hexdigest())
         assert row["payload"] == (None if repeat else payload.decode())
     assert read_archives(normalise_archives(write_archives(table.where("false"), folder), folder)).count() == 0
+
+
+def test_archives_keep_large_ids_beside_missing_ones_and_one_task_each(spark):
+    rows = [(2**53 + 1, "u", "a" * 1500), (None, "u", "b"), (2**53 + 3, "u", "a" * 1500)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    folder = scratch_path(spark, "archive-test")
+    got = {(r["page_id"], r["refers_to"]) for r in read_archives(normalise_archives(write_archives(pages, folder), folder)).collect()}
+    assert got == {(2**53 + 1, 2**53 + 3), (None, None), (2**53 + 3, None)}
+    many = normalise_archives(write_archives(pages.union(pages).repartition(5), folder), folder)
+    held = many.groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 1
+    assert all(r["count"] == 1 for r in held)
