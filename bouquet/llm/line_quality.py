@@ -1,8 +1,8 @@
 """Clean documents line by line, then reject those that lost too much.
 
-Each line with a word is judged alone: lines made of symbols, shouted lines,
-navigation bars and tables, and boilerplate notices fail, as do repeats of an
-earlier line.  Failing lines are taken out, and a document that lost more of
+Each line with a word is judged alone: short lines without punctuation, lines
+made of symbols, shouted lines, navigation bars and tables, and boilerplate
+notices fail, as do repeats of an earlier line.  Failing lines are taken out, and a document that lost more of
 its text than allowed is rejected.
 
 One pass over the rows with Spark's own expressions; nothing is shuffled.
@@ -19,6 +19,8 @@ from bouquet.llm.text import SPACE, WORD
 SYMBOLS = r"[#*$%&|<>]"
 #: What parts the entries of navigation bars and table rows, and how many characters there are to each at most.
 SEPARATOR, ENTRY = r"[|»›•·>]\s", 30
+#: Up to three words without any punctuation, as in menus and word lists.  Only Latin script is judged by it: others may do without spaces and marks.
+FRAGMENT, FRAGMENT_LENGTH = r"^\s*(?=.*\p{IsLatin})[^\p{P}\s]+(\s+[^\p{P}\s]+){0,2}\s*$", 40
 #: Site notices that are no text of their own.
 BOILERPLATE = r"(?i)\b(all rights reserved|cookie policy|accept (all )?cookies|enable javascript|terms of (use|service)|privacy policy|lorem ipsum|click here|subscribe to our)\b"
 
@@ -35,7 +37,8 @@ def failing_line(line: Column) -> Column:
     separators = F.regexp_count(line, F.lit(SEPARATOR))
     navigation = (separators >= 3) & (F.length(line) <= separators * ENTRY)
     boilerplate = F.regexp_like(line, F.lit(BOILERPLATE)) & (F.length(line) < 300)
-    return decorated | navigation | shouted | boilerplate
+    fragment = (F.length(line) <= FRAGMENT_LENGTH) & F.regexp_like(line, F.lit(FRAGMENT))
+    return fragment | decorated | navigation | shouted | boilerplate
 
 
 def line_quality(docs: DataFrame, min_words: int = 10, max_repeated: int = 20, max_lost: float = 0.5) -> DataFrame:

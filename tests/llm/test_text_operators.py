@@ -175,6 +175,16 @@ def test_long_lines_are_judged_by_how_much_of_them_is_navigation(spark):
     assert got[0]["kept"] and got[1]["kept"]
 
 
+def test_short_lines_without_punctuation_go_and_verses_stay(spark):
+    menu = [f"{word} {k}" for k, word in enumerate("home shop roses tulips vases offers contact about".split())]
+    verse = [f"so sweet{k} and small{k} a rose{k}" for k in range(6)]
+    texts = ["\n".join(menu), "\n".join(["Roses", *verse]), "\n".join(f"ดอกกุหลาบสีแดงดอกที่ {k}" for k in range(12)), "\n".join(f"It grew, {k}." for k in range(12))]
+    got = {r["doc_id"]: r for r in line_quality(table(spark, texts)).collect()}
+    assert [got[k]["kept"] for k in range(4)] == [False, True, True, True]
+    assert [got[k]["clean_text"] for k in range(4)] == ["", "\n".join(verse), texts[2], texts[3]]
+    assert got[0]["n_symbols"] == 0
+
+
 def test_mix_gives_each_source_its_target(spark, texts):
     docs = table(spark, texts)
     drawn = mix_sources(docs, shards=5, blocks_per_shard=8)
