@@ -735,3 +735,8 @@ def misspelt_account_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of accounts that may belong to one person whose name or email was typed differently."""
     m = Models.load(spark, base_dir)
     return customers.misspelt_account_matches(m.raw.customers, m.raw.addresses)
+
+
+def site_load_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, the largest number of visits open at the same time and when that was."""
+    return trends.site_load_peaks(web_sessions(spark, base_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bouquet.functions.columns import (
+    MS_PER_DAY,
     conditional_count_distinct,
     conditional_sum,
     conversion_rate,
@@ -27,6 +28,7 @@ from bouquet.functions.columns import (
     week_start,
 )
 from bouquet.functions.dates import date_spine
+from bouquet.operators.sequence import with_running
 from bouquet.plans.staging import PURCHASE
 
 ROLLING_START = dt.date(2020, 1, 1)
@@ -337,3 +339,28 @@ def revenue_anomalies(
     limit = ANOMALY_LIMIT * F.col("spread")
     verdict = F.when(off > limit, "high").when(-off > limit, "low").when(off.isNotNull(), "normal")
     return days.select("metric_date", "revenue", "expected", "spread", verdict.alias("verdict"))
+
+
+def site_load_peaks(visits: DataFrame) -> DataFrame:
+    """Per UTC date the largest number of visits open at one instant, and the first time it was reached.
+
+    ``visits`` has session_start and session_end, both included.  A visit that
+    runs over midnight is open on both dates.  Starts and ends are summed per
+    instant and then along the day, an hour to a task.
+    """
+    first, last = (day_index(c) for c in ("session_start", "session_end"))
+    parts = visits.select(F.explode(F.sequence(first, last)).alias("day"), "session_start", "session_end")
+    midnight = F.col("day") * MS_PER_DAY
+    opens = F.greatest(F.unix_millis("session_start"), midnight)
+    closes = F.least(F.unix_millis("session_end"), midnight + MS_PER_DAY - 1)
+    change = lambda at, starts: F.struct(at.alias("at"), F.lit(starts).alias("starts"), F.lit(1 - starts).alias("ends"))
+    points = parts.select("day", F.inline(F.array(change(opens, 1), change(closes, 0)))).groupBy("day", F.timestamp_millis("at").alias("at")).agg(
+        F.sum("starts").alias("starts"), F.sum("ends").alias("ends")
+    )
+    line = with_running(points, "day", "at", [], {"started": ("sum", "starts"), "ended": ("sum", "ends")})
+    open_now = F.col("started") - F.col("ended") + F.col("ends")  # who leaves at this instant is still there
+    peak = F.max(F.struct(open_now.alias("visits"), (-F.unix_millis("at")).alias("earliest")))
+    return line.groupBy("day").agg(F.sum("starts").alias("visits"), peak.alias("peak")).select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("metric_date"), "visits",
+        F.col("peak.visits").alias("peak_visits"), F.timestamp_millis(-F.col("peak.earliest")).alias("peak_time"),
+    )
