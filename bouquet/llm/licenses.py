@@ -5,7 +5,8 @@ the licence templates.  A match at text word ``i`` and template word ``j``
 votes for the diagonal ``i - j``: a notice copied word for word puts all its
 votes on one diagonal, one with a few words added or missing on neighbouring
 ones.  Neighbouring diagonals are merged, and a merged span is accepted if it
-covers enough of the template.
+covers enough of the template.  Licences borrow each other's sentences, so of
+notices that overlap the ones that cover most of their template stay.
 
 The template table is a constant of this module, so it is broadcast; texts
 are never shuffled, only their few votes.
@@ -29,22 +30,37 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Opening sentences of well-known licences, matched even if some words differ: label and text.
+#: Names and sentences by which licences are given, matched even if some words differ: label and texts.
 NOTICES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-    "mpl": "this source code form is subject to the terms of the mozilla public license",
-    "lgpl": "gnu lesser general public license",
-    "agpl": "gnu affero general public license",
-    "cc-by-nc": "creative commons attribution noncommercial",
-    "cc-by-sa": "creative commons attribution sharealike",
+    "agpl": (
+        "gnu affero general public license",
+        "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation",
+    ),
+    "apache": ("licensed under the apache license version 2 0 you may not use this file except in compliance with the license",),
+    "boost": ("permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",),
+    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",),
+    "cc-by": ("licensed under a creative commons attribution 4 0 international license",),
+    "cc-by-nc": ("creative commons attribution noncommercial",),
+    "cc-by-sa": ("creative commons attribution sharealike",),
+    "cc0": ("has waived all copyright and related or neighboring rights to",),
+    "epl": ("made available under the terms of the eclipse public license",),
+    "gpl": ("you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",),
+    "isc": ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",),
+    "lgpl": (
+        "gnu lesser general public license",
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+    ),
+    "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",),
+    "mpl": ("this source code form is subject to the terms of the mozilla public license",),
+    "unlicense": ("this is free and unencumbered software released into the public domain",),
+    "zlib": ("in no event will the authors be held liable for any damages arising from the use of this software",),
 }
 
 
 def _templates(spark) -> DataFrame:
     """One row per 2-gram of a template: template, label, exact, grams, place, gram."""
-    rows = [(n, text, label, exact) for n, (text, label, exact) in enumerate([(t, x, True) for t, x in PHRASES.items()] + [(t, x, False) for x, t in NOTICES.items()])]
+    texts = [(text, label, True) for text, label in PHRASES.items()] + [(text, label, False) for label, given in NOTICES.items() for text in given]
+    rows = [(n, *text) for n, text in enumerate(texts)]
     words = spark.createDataFrame(rows, "template int, text string, label string, exact boolean").withColumn("words", F.split("text", " "))
     grams = F.expr("transform(sequence(0, size(words) - 2), i -> xxhash64(words[i], words[i + 1]))")
     return words.select("template", "label", "exact", (F.size("words") - 1).alias("grams"), F.posexplode(grams).alias("place", "gram"))
@@ -56,13 +72,14 @@ def _words(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words.alias("words"))
 
 
-def license_spans(docs: DataFrame, max_shift: int = 3, min_coverage: float = 0.7) -> DataFrame:
+def license_spans(docs: DataFrame, max_shift: int = 3, min_coverage: float = 0.7, min_votes: int = 3) -> DataFrame:
     """Licence notices found: doc_id, text_hash, label, exact, start, end (words from 0, end exclusive), coverage.
 
     ``exact`` spans are the phrases of PHRASES, one row per place.  Others
     are notices of which ``min_coverage`` of the 2-grams or more stand on
-    diagonals at most ``max_shift`` apart.  Repeated rows count once.  A null
-    or empty text has none.
+    diagonals at most ``max_shift`` apart, with ``min_votes`` or more on each,
+    so that everyday word pairs don't count.  Repeated rows count once.  A
+    null or empty text has none.
     """
     words = _words(docs)
     grams = F.expr("transform(sequence(0, size(words) - 2), i -> xxhash64(words[i], words[i + 1]))")
@@ -71,18 +88,25 @@ def license_spans(docs: DataFrame, max_shift: int = 3, min_coverage: float = 0.7
     key = ["doc_id", "text_hash", "template", "label", "exact", "grams"]
     diagonals = votes.groupBy(*key, "diagonal").agg(F.collect_set("place").alias("places"), F.min("at").alias("start"), (F.max("at") + 2).alias("end"))
 
-    phrases = diagonals.where("exact and size(places) = grams").withColumn("coverage", F.lit(1.0))
+    whole = F.size("places") == F.col("grams")
+    diagonals = diagonals.where(F.when(F.col("exact"), whole).otherwise(F.size("places") >= min_votes))
     in_order = Window.partitionBy(*key).orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(in_order)
-    notices = diagonals.where("not exact").withColumn("opens", F.when(apart <= max_shift, 0).otherwise(1)).withColumn("run", F.sum("opens").over(in_order))
-    notices = (
-        notices.groupBy(*key, "run")
+    joined = ~F.col("exact") & (F.col("diagonal") - F.lag("diagonal").over(in_order) <= max_shift)
+    spans = (
+        diagonals.withColumn("opens", F.when(joined, 0).otherwise(1))
+        .withColumn("run", F.sum("opens").over(in_order))
+        .groupBy(*key, "run")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("covered"), F.min("start").alias("start"), F.max("end").alias("end"))
         .withColumn("coverage", F.col("covered") / F.col("grams"))
         .where(F.col("coverage") >= min_coverage)
     )
-    found = ["doc_id", "text_hash", "label", "exact", F.col("start").cast("long"), F.col("end").cast("long"), "coverage"]
-    return phrases.select(*found).unionByName(notices.select(*found))
+    # Overlapping notices form a cluster; a phrase stays wherever it stands.
+    by_start = Window.partitionBy("doc_id", "text_hash", "exact").orderBy("start", "end", "template")
+    apart = F.coalesce(F.col("start") >= F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    clusters = spans.withColumn("apart", apart.cast("int")).withColumn("cluster", F.sum("apart").over(by_start))
+    best = F.max("coverage").over(Window.partitionBy("doc_id", "text_hash", "exact", "cluster"))
+    kept = clusters.withColumn("best", best).where("exact or coverage = best")
+    return kept.select("doc_id", "text_hash", "label", "exact", F.col("start").cast("long"), F.col("end").cast("long"), "coverage")
 
 
 def license_report(docs: DataFrame, **options) -> DataFrame:

@@ -1,11 +1,12 @@
 """Find personal data: fixed patterns first, then identifiers that stand in the same surroundings.
 
 Email addresses, IP addresses, payment cards and phone numbers are matched by
-pattern and check rule.  They are the seeds of a bootstrap: the words around
-a seed form a context pattern, the corpus is searched for identifier-like
-tokens (letters and digits mixed, or eight digits and more) in the same
-contexts, and patterns and instances score each other over a few rounds, as
-in a bipartite graph: a pattern is as good as the instances it extracts, an
+pattern and check rule.  Secrets have no pattern of their own; their seeds are
+long tokens of letters and digits in a field named for a credential, such as
+``token = "..."``.  All seeds start a bootstrap: the field name or the words
+before a seed form a context pattern, the corpus is searched for
+identifier-like tokens in the same contexts, and patterns and instances score
+each other over a few rounds, as in a bipartite graph: a pattern is as good as the instances it extracts, an
 instance as good as the patterns that extract it.  Instances that good
 patterns agree on are reported with the kind of their seeds.  A context vouches for a
 kind only as far as its tokens are of that kind, so everyday words, which
@@ -24,8 +25,6 @@ from pyspark.sql import functions as F
 from bouquet.llm.text import attach
 from bouquet.session import checkpoint_dir
 
-KINDS = ("email", "ip", "card", "phone")
-
 # A match starts where a run of its first characters starts, or where the last match ended (\G); with
 # possessive repeats this finds the leftmost matches in one pass, also in very long runs.
 PATTERNS = {
@@ -34,12 +33,22 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: All kinds, those with a pattern first.
+KINDS = (*PATTERNS, "secret")
+SECRET = KINDS.index("secret")
+
 #: An identifier-like token: five characters or more, at least one of them a digit.
 IDENTIFIER = r"(?<![A-Za-z0-9_.@-])(?=[A-Za-z_.@-]*+[0-9])[A-Za-z0-9_.@-]{5,}+"
 #: The two words before an identifier, in the characters that precede it.
 CONTEXT = r"(\p{L}+[^\p{L}]{1,4}\p{L}+)[^\p{L}]{0,4}$"
+#: A field name before an identifier, as in ``phone: `` or ``"api_key" = "``.
+FIELD = r"""(\p{L}[\p{L}\p{N}_-]*+)["'\])]?\s{0,3}[:=]\s{0,3}["'(<\[]?$"""
 CONTEXT_REACH = 60
 
+#: Field names that announce a secret, alone or as the last part of a longer name, and the length from which their values are seeds.
+CREDENTIAL = r"(?:^|[_-])(?:token|secret|password|passwd|credential|api[_-]?key|access[_-]?key|private[_-]?key|secret[_-]?key)s?:$"
+SECRET_LENGTH = 16
+
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -90,19 +99,29 @@ def fixed_spans(text: Column) -> Column:
         valid = F.filter(_located(text, PATTERNS[kind]), lambda x: _valid(kind, x["match"]))
         return F.transform(valid, lambda x: F.struct(F.lit(order).alias("kind"), x["start"], x["end"], x["match"]))
 
-    return F.concat(*[of_kind(*x) for x in enumerate(KINDS)])
+    return F.concat(*[of_kind(*x) for x in enumerate(PATTERNS)])
 
 
 def _context(text: Column, start: Column) -> Column:
-    """The two words before a position, in lower case and with the characters between them; null if there are none."""
+    """What announces the identifier at a position, in lower case; null if nothing does.
+
+    A field name with a colon (whatever stands between it and the value), else
+    the two words before, with the characters between them.
+    """
     near = F.substring(text, F.greatest(start - CONTEXT_REACH, F.lit(0)).cast("int") + 1, F.least(start, F.lit(CONTEXT_REACH)).cast("int"))
-    return F.nullif(F.lower(F.regexp_extract(near, CONTEXT, 1)), F.lit(""))
+    field, words = (F.nullif(F.lower(F.regexp_extract(near, pattern, 1)), F.lit("")) for pattern in (FIELD, CONTEXT))
+    return F.coalesce(F.concat(field, F.lit(":")), words)
+
+
+def _is_secret(context: Column, token: Column) -> Column:
+    return context.rlike(CREDENTIAL) & (F.length(token) >= SECRET_LENGTH) & token.rlike("[A-Za-z]")
 
 
 def _identifiers(text: Column, spans: Column) -> Column:
-    """Identifier-like tokens outside the fixed spans, with their contexts."""
+    """Identifier-like tokens outside the fixed spans, with their contexts; ``kind`` is set for secrets only."""
     free = F.filter(_located(text, IDENTIFIER), lambda c: ~F.exists(spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    return F.transform(free, lambda c: F.struct(_context(text, c["start"]).alias("context"), c["match"].alias("token"), c["start"], c["end"]))
+    placed = F.transform(free, lambda c: F.struct(_context(text, c["start"]).alias("context"), c["match"].alias("token"), c["start"], c["end"]))
+    return F.transform(placed, lambda c: c.withField("kind", F.when(_is_secret(c["context"], c["token"]), F.lit(SECRET))))
 
 
 def trusted_contexts(edges: DataFrame, rounds: int, min_instances: int, min_confidence: float) -> DataFrame:
@@ -132,8 +151,8 @@ def personal_spans(docs: DataFrame, rounds: int = 3, min_instances: int = 3, min
     """The personal data of every row of ``docs``: doc_id, text_hash, spans.
 
     ``spans`` is an array of (kind, start, end, fixed), by kind (a position in
-    KINDS) and then start; ``fixed`` tells pattern matches from discovered
-    ones, which never overlap a fixed one.  Null and empty texts have none.
+    KINDS) and then start; ``fixed`` tells pattern matches from secrets and
+    discovered spans, which never overlap a fixed one.  Null and empty texts have none.
     Only doc_id and text are read; repeated rows give repeated results.
 
     A context counts once ``min_instances`` different tokens follow it and its
@@ -151,11 +170,12 @@ def personal_spans(docs: DataFrame, rounds: int = 3, min_instances: int = 3, min
 
     seeds = found.select(F.inline("seeds"))
     others = found.select("doc_id", "text_hash", F.inline("others")).where("context is not null")
-    edges = seeds.where("context is not null").unionByName(others.select("context", "token", F.lit(None).cast("int").alias("kind")))
+    edges = seeds.where("context is not null").unionByName(others.select("context", "token", "kind"))
     edges = edges.groupBy("context", "token").agg(F.max("kind").alias("kind")).checkpoint()
     trusted = trusted_contexts(edges, rounds, min_instances, min_confidence)
 
-    discovered = others.join(trusted, "context").groupBy("doc_id", "text_hash").agg(
+    told = others.join(trusted.withColumnRenamed("kind", "told"), "context", "left").withColumn("kind", F.coalesce("kind", "told"))
+    discovered = told.where("kind is not null").groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("kind", "start", "end", F.lit(False).alias("fixed"))).alias("discovered")
     )
     spans = F.array_sort(F.concat("fixed", F.coalesce("discovered", F.array().cast("array<struct<kind:int,start:bigint,end:bigint,fixed:boolean>>"))))

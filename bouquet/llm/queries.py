@@ -20,7 +20,7 @@ from bouquet.llm.licenses import license_report
 from bouquet.llm.line_quality import line_quality
 from bouquet.llm.mixing import mix_sources
 from bouquet.llm.near_duplicates import near_duplicates
-from bouquet.llm.personal_data import KINDS, personal_spans
+from bouquet.llm.personal_data import KINDS, PATTERNS, SECRET, personal_spans
 from bouquet.llm.pieces import replace_text_by_pieces
 from bouquet.llm.repeated_spans import without_repeated_spans
 from bouquet.llm.token_alignment import align_tokens, link_usage
@@ -48,15 +48,17 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data per document: counts of pattern matches, a digest of them, and all spans.
 
-    Spans are written kind:start:end (code points, end exclusive).
+    Spans are written kind:start:end (code points, end exclusive).  n_secret
+    counts the secrets among them and n_spans all.
     """
     found = personal_spans(_table(spark, base_dir, "documents"))
     names = F.array(*map(F.lit, KINDS))
     fixed = F.filter("spans", lambda s: s["fixed"])
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
-    count = lambda k: F.size(F.filter(fixed, lambda s: s["kind"] == k)).cast("long")
-    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
-    return found.select("doc_id", *counts, F.sha2(written(fixed), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    count = lambda spans, k: F.size(F.filter(spans, lambda s: s["kind"] == k)).cast("long")
+    counts = [count(fixed, k).alias(f"n_{kind}") for k, kind in enumerate(PATTERNS)]
+    totals = [count("spans", SECRET).alias("n_secret"), F.size("spans").cast("long").alias("n_spans")]
+    return found.select("doc_id", *counts, F.sha2(written(fixed), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"), *totals)
 
 
 def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
