@@ -30,6 +30,7 @@ from bouquet.plans import (
     markov,
     quality,
     recommendations,
+    retention,
     searches,
     staging,
     trends,
@@ -40,6 +41,7 @@ from bouquet.sources.raw import RawTables
 ENGAGEMENT_AS_OF = dt.datetime(2024, 12, 26, tzinfo=dt.timezone.utc)
 RFM_AS_OF = dt.date(2025, 12, 31)
 DEMAND_AS_OF = dt.date(2025, 10, 1)
+RETENTION_FROM, RETENTION_AS_OF = dt.date(2024, 1, 1), dt.date(2025, 12, 31)
 
 
 @dataclass
@@ -418,6 +420,17 @@ def flower_orders_merge(spark: SparkSession, base_dir: str, store_root: str | No
     return store.write(incremental.merge_orders(store.read(), m.raw.orders, incremental.file_order()))
 
 
+def forget_inactive_customers(
+    spark: SparkSession,
+    base_dir: str,
+    keep_from: dt.date = RETENTION_FROM,
+    as_of: dt.date = RETENTION_AS_OF,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Copies of the raw tables without the personal data of inactive accounts; rows deleted and renamed per table."""
+    return retention.forget_inactive_customers(Models.load(spark, base_dir).raw, store_root or scratch_path(spark, "retention"), keep_from, as_of)
+
+
 STAGING_RELATIONS = [
     "stg_website_events",
     "stg_flower_orders",

@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -52,6 +54,25 @@ class _FileSystem:
     def exists(self, *parts: str) -> bool:
         return bool(self._fs.exists(self.path(*parts)))
 
+    def create(self) -> None:
+        """Make the root; fails if it exists."""
+        if self.exists() or not self._fs.mkdirs(self._root):
+            raise FileExistsError(self._root.toString())
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+
+
+@contextmanager
+def removed_after_use(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Make a new folder and remove it at the end, also after an error."""
+    made = _FileSystem(spark, folder)
+    made.create()
+    try:
+        yield folder
+    finally:
+        made.remove()
+
 
 def _new_version_name(tag: str | None = None) -> str:
     stamp = f"{int(time.time() * 1000):015d}"
