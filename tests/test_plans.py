@@ -100,5 +100,15 @@ def test_later_events_are_summed_and_ordered_in_one_shuffle(spark):
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "event_time" in line]
 
 
+def test_more_events_are_dealt_to_more_tasks(spark, monkeypatch):
+    events = jobs.Models.load(spark, os.path.join(data_dir(), "sf0.001")).events
+    monkeypatch.setattr("bouquet.operators.sequence.ROWS_PER_TASK", 100)
+    tasks = -(-events.count() // 100)
+    assert tasks > 8
+    plan = campaigns.events_after_for_hits(events)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(dealt) >= 2 and all(f", {tasks})" in line for line in dealt)
+
+
 def test_a_visit_is_not_gathered_to_find_its_last_purchase(spark):
     assert not [line for line in plan_of(spark, "cart_abandonment").splitlines() if "Window" in line and "session_no" in line.split("windowspecdefinition")[-1]]
