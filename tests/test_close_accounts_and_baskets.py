@@ -8,9 +8,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from bouquet.plans.customers import misspelt_account_matches
+from bouquet.plans.customers import COMPARED_START, _shortened, misspelt_account_matches
 from bouquet.plans.recommendations import products_seen_together
 
 
@@ -57,6 +58,19 @@ def test_misspelt_accounts_match_comparing_all_pairs(spark):
     assert len(expected) > 50
 
 
+def test_a_long_text_has_few_forms_and_edited_ones_share_one():
+    rng = random.Random(5)
+    forms = lambda text: set(_shortened(np.array([[ord(c) for c in text[:COMPARED_START]]]))[0].tolist())
+    for _ in range(300):
+        text = "".join(rng.choice("abé") for _ in range(rng.randint(3, 40)))  # made up for the test
+        other = list(text)
+        for _ in range(2):
+            at = rng.randrange(len(other) + 1)
+            other[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "é"])
+        assert len(forms(text)) <= 137
+        assert not other or forms(text) & forms("".join(other))
+
+
 def test_joint_products_match_counting_all_groups(spark):
     rng, rows, baskets = random.Random(6), [], []
     kinds = ["roses", "tulips", "vases", "Lilies", "gift|box"]
