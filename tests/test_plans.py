@@ -7,7 +7,7 @@ import os
 import pytest
 
 from bouquet import jobs
-from bouquet.plans import campaigns
+from bouquet.plans import campaigns, customers
 from conftest import data_dir
 
 EVENT_SIZED = [
@@ -110,5 +110,13 @@ def test_more_events_are_dealt_to_more_tasks(spark, monkeypatch):
     assert len(dealt) >= 2 and all(f", {tasks})" in line for line in dealt)
 
 
+def test_copies_of_events_are_joined_in_tasks_that_follow_their_number(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(customers, "tasks_for", lambda df: counted.append(df.count()) or 3)
+    events = jobs.Models.load(spark, os.path.join(data_dir(), "sf0.001")).events
+    customers.user_engagement_score(events, jobs.ENGAGEMENT_AS_OF)
+    assert counted == [customers.in_engagement_window(events, jobs.ENGAGEMENT_AS_OF).count()]
+
+
 def test_a_visit_is_not_gathered_to_find_its_last_purchase(spark):
     assert not [line for line in plan_of(spark, "cart_abandonment").splitlines() if "Window" in line and "session_no" in line.split("windowspecdefinition")[-1]]
