@@ -3,8 +3,8 @@
 Both token sequences spell the same bytes, so they can be compared by where
 their tokens end.  Places where tokens of both end part the text into groups.
 Mostly one token meets one token: the sequences then run along a diagonal, at
-a fixed shift between the positions.  Such runs are jumped over in steps that
-double as long as the ends agree.  Where they part, the group is closed by
+a fixed shift between the positions.  Once such a run has a few tokens, it is
+jumped over in steps that double as long as the ends agree.  Where they part, the group is closed by
 walking on with whichever token ends first, and the shift is set anew.
 
 All tokens of a group are linked.  Links are counted over all documents, by
@@ -36,6 +36,8 @@ _SPACE_MARK = "▁"
 LINK = 1 << 32
 #: Characters aligned at a time; a longer text is aligned by itself.
 CHUNK_CHARS = 500_000
+#: Tokens in a run before it is jumped over; most runs are shorter, for which steps cost less than jumps.
+STEPS = 8
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -98,21 +100,24 @@ def shared_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
 
     Both lists ascend and end with the same value.
     """
-    after_a, after_b, i, j = [], [], 0, 0
-    while i < len(a):
-        if run := _run_length(a, b, i, j):
-            after_a += range(i + 1, i + run + 1)
-            after_b += range(j + 1, j + run + 1)
-            i, j = i + run, j + run
+    after_a, after_b, i, j, run, end = [], [], 0, 0, 0, len(a)
+    while i < end:
+        x, y = a[i], b[j]
+        if x == y:
+            i, j, run = i + 1, j + 1, run + 1
+            after_a.append(i)
+            after_b.append(j)
+            if run == STEPS:
+                jump, run = _run_length(a, b, i, j), 0
+                after_a += range(i + 1, i + jump + 1)
+                after_b += range(j + 1, j + jump + 1)
+                i, j = i + jump, j + jump
             continue
-        while a[i] != b[j]:  # an irregular group: walk on to the next end that both share
-            if a[i] < b[j]:
-                i += 1
-            else:
-                j += 1
-        i, j = i + 1, j + 1
-        after_a.append(i)
-        after_b.append(j)
+        run = 0  # an irregular group: walk on to the next end that both share
+        if x < y:
+            i += 1
+        else:
+            j += 1
     return after_a, after_b
 
 
@@ -121,16 +126,21 @@ def _within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _written(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, docs: np.ndarray) -> list[str]:
+@cache
+def _numerals(count: int, mark: str) -> np.ndarray:
+    """The numbers below ``count`` as text, each followed by ``mark``."""
+    return np.array([f"{i}{mark}" for i in range(count)], object)
+
+
+def _written(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, docs: np.ndarray, vocabularies: tuple[int, int]) -> list[str]:
     """The groups of each document as text, a1,a2|b1;a3|b2,b3; ``docs`` has the number of groups of each."""
     tokens = np.empty(len(a) + len(b), object)
     end_a, end_b = np.cumsum(size_a), np.cumsum(size_b)
     place_a = np.arange(len(a)) + np.repeat(end_b - size_b, size_a)  # a group's first tokens stand before its second ones
     place_b = np.arange(len(b)) + np.repeat(end_a, size_b)
-    for ids, place, last, mark in ((a, place_a, end_a - 1, "|"), (b, place_b, end_b - 1, ";")):
-        kinds, which = np.unique(ids, return_inverse=True)
-        tokens[place] = np.array([f"{i}," for i in kinds], object)[which]
-        tokens[place[last]] = np.array([f"{i}{mark}" for i in kinds], object)[which[last]]
+    for ids, count, place, last, mark in ((a, vocabularies[0], place_a, end_a - 1, "|"), (b, vocabularies[1], place_b, end_b - 1, ";")):
+        tokens[place] = _numerals(count, ",")[ids]
+        tokens[place[last]] = _numerals(count, mark)[ids[last]]
     cuts = np.concatenate([[0], np.cumsum(size_a + size_b)])[np.concatenate([[0], np.cumsum(docs)])]
     return ["".join(tokens[start:end])[:-1] for start, end in zip(cuts[:-1], cuts[1:], strict=True)]
 
@@ -148,15 +158,17 @@ def _aligned(part: pa.RecordBatch, first: Tokenizer, second: Tokenizer, bytes_a:
     n_links = np.bincount(doc, weights=size_a * size_b, minlength=len(rows)).astype(np.int64)
 
     partners = np.repeat(size_b, size_a)  # of every first token
-    linked = np.repeat(a, partners) * LINK + b[np.repeat(np.repeat(np.cumsum(size_b) - size_b, size_a), partners) + _within(partners)]
-    kinds, which = np.unique(linked, return_inverse=True)
-    own, times = np.unique(np.repeat(doc, size_a * size_b) * max(1, len(kinds)) + which, return_counts=True)
-    offsets = np.searchsorted(own, np.arange(len(rows) + 1) * max(1, len(kinds))).astype(np.int32)
+    n_second = len(bytes_b)
+    linked = np.repeat(a, partners) * n_second + b[np.repeat(np.repeat(np.cumsum(size_b) - size_b, size_a), partners) + _within(partners)]
+    n_pairs = len(bytes_a) * n_second  # with the row in front, a pair still fits 64 bits
+    own, times = np.unique(np.repeat(doc, size_a * size_b) * n_pairs + linked, return_counts=True)
+    offsets = np.searchsorted(own, np.arange(len(rows) + 1) * n_pairs).astype(np.int32)
+    of_first, of_second = np.divmod(own % n_pairs, n_second)
     return pa.RecordBatch.from_pydict({
         "doc_id": part.column("doc_id"),
         "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links,
-        "groups": pa.array(_written(a, b, size_a, size_b, n_groups), pa.string()),
-        "links": pa.ListArray.from_arrays(offsets, kinds[own % max(1, len(kinds))]),
+        "groups": pa.array(_written(a, b, size_a, size_b, n_groups, (len(bytes_a), len(bytes_b))), pa.string()),
+        "links": pa.ListArray.from_arrays(offsets, of_first * LINK + of_second),
         "times": pa.ListArray.from_arrays(offsets, times),
     })
 

@@ -98,6 +98,9 @@ def test_shared_ends():
         after_a, after_b = shared_ends(a, b)
         assert [a[i - 1] for i in after_a] == [b[i - 1] for i in after_b] == sorted(set(a) & set(b))
     assert shared_ends([], []) == ([], [])
+    for length in range(1, 40):  # runs that are walked, and runs that are jumped over
+        a, b = [*range(1, length + 1), length + 3], [*range(1, length + 1), length + 1, length + 2, length + 3]
+        assert shared_ends(a, b) == ([*range(1, length + 2)], [*range(1, length + 1), length + 3])
 
 
 def test_alignment_matches_cutting_by_shared_offsets(spark, documents):
