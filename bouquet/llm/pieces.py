@@ -36,6 +36,7 @@ CHUNK_CHARS = 600_000
 KEPT_CHARS = 1_500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
+_SHIFT = np.uint64(64 - _FILTER_BITS)
 
 
 @dataclass
@@ -72,6 +73,33 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(pieces, weights, first, -np.log(len(pieces) * 10.0))
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
+@dataclass
+class Lattice:
+    """The ways to cut words into pieces: a node after every character, and an edge for every piece that ends there."""
+
+    start: np.ndarray  # node that each edge comes from, or -1 for the word's start
+    piece: np.ndarray  # id of each edge's piece, or -1 - code point for a character written as bytes
+    below: np.ndarray  # chance of the edges before it into the same node, together
+    last_edge: np.ndarray  # of each node
+    word_end: np.ndarray  # last node of each word
+
+    def followed_by(self, other: Lattice) -> Lattice:
+        """Both lattices as one, with the other's words after these."""
+        nodes, edges = np.int32(len(self.last_edge)), np.int32(len(self.start))
+        start = np.where(other.start < 0, other.start, other.start + nodes)
+        added = start, other.piece, other.below, other.last_edge + edges, other.word_end + nodes
+        kept = self.start, self.piece, self.below, self.last_edge, self.word_end
+        return Lattice(*(np.concatenate(x) for x in zip(kept, added, strict=True)))
+
+
 class Segmenter:
     """Samples segmentations for many texts at once; built once per task."""
 
@@ -86,29 +114,31 @@ class Segmenter:
                 ids.append(i)
                 weights.append(vocabulary.weights[i] * sharpness)
         order = np.argsort(np.array(keys, np.uint64))
-        self.keys, self.ids, self.weights = np.array(keys, np.uint64)[order], np.array(ids)[order], np.array(weights)[order]
+        self.keys, self.ids, self.weights = np.array(keys, np.uint64)[order], np.array(ids, np.int32)[order], np.array(weights)[order]
         self.longest = max(len(vocabulary.pieces[i]) for i in ids)
-        self.begins_piece = np.zeros(1 << _FILTER_BITS, bool)  # by the first bits of the hash, so also a few others
-        self.begins_piece[np.array(list(beginnings), np.uint64) >> np.uint64(64 - _FILTER_BITS)] = True
+        # By the first bits of a hash: whether a piece begins so (or, rarely, does not), and where the keys with these bits lie.
+        self.begins_piece = np.zeros(1 << _FILTER_BITS, bool)
+        self.begins_piece[np.array(list(beginnings), np.uint64) >> _SHIFT] = True
+        self.keys_before = np.searchsorted(self.keys >> _SHIFT, np.arange((1 << _FILTER_BITS) + 1, dtype=np.uint64)).astype(np.int32)
+        self.most_keys = int(np.diff(self.keys_before).max())
         self.byte_weight = vocabulary.byte_weight * sharpness
         self._forget()
 
     def _forget(self) -> None:
         """Start with the lattices of no word."""
-        self.words: dict[str, int] = {}
-        self.edges = self.lattice([])
+        self.words = _Numbers()
+        self.known = self.lattice([])
 
-    def lattices(self, texts: list[str]) -> tuple[list[np.ndarray], tuple[np.ndarray, ...]]:
+    def lattices(self, texts: list[str]) -> tuple[list[np.ndarray], Lattice]:
         """The words of each text by number, and the lattices of all words known so far."""
-        if self.edges[-1][-1] > KEPT_CHARS:
+        if len(self.known.last_edge) > KEPT_CHARS:
             self._forget()
-        known = len(self.words)
-        numbers = [np.array([self.words.setdefault(u, len(self.words)) for u in UNIT.findall(f" {text}")]) for text in texts]
-        start, piece, reach, end, bounds = self.lattice(list(islice(self.words, known, None)))
-        first = self.edges[-1][-1]  # new lattices follow those that are kept
-        added = start + first, piece, reach + first, end + first, bounds[1:] + first
-        self.edges = tuple(np.concatenate(x) for x in zip(self.edges, added, strict=True))
-        return numbers, self.edges
+        known, numbers = len(self.words), []
+        for text in texts:
+            units = UNIT.findall(f" {text}")
+            numbers.append(np.fromiter(map(self.words.__getitem__, units), np.int64, len(units)))
+        self.known = self.known.followed_by(self.lattice(list(islice(self.words, known, None))))
+        return numbers, self.known
 
     @staticmethod
     def _hashes(text: str) -> list[int]:
@@ -118,87 +148,106 @@ class Segmenter:
             values.append(((values[-1] + ord(c) + 1) * int(_BASE)) % 2**64)
         return values[1:]
 
-    def lattice(self, units: list[str]) -> tuple[np.ndarray, ...]:
-        """The incoming edges of every position after a character, with cumulative chances.
-
-        Returns for the edges (sorted by position): start, piece id (or -1 -
-        code point for a character written as bytes), and node + cumulative
-        chance, which grows along the whole array; and the units' bounds.
-        Position p lies before flat character p; a unit starts at its bound.
+    def _slots(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are those of whole pieces, and the places of these pieces among the keys."""
+        first = self.keys_before[values >> _SHIFT]
+        slot = np.minimum(first, len(self.keys) - 1)
+        for step in range(1, self.most_keys):  # keys that share their first bits
+            other = np.flatnonzero(self.keys[slot] < values)
+            slot[other] = np.minimum(first[other] + step, len(self.keys) - 1)
+        hit = np.flatnonzero(self.keys[slot] == values)
+        return hit, slot[hit]
+
+    def lattice(self, units: list[str]) -> Lattice:
+        """The lattices of some words.
+
+        Nodes are numbered by their distance from the word's start, longer
+        words first, so that all nodes of one distance, and the edges into
+        them, lie side by side.
         """
         lengths = np.array([len(u) for u in units], np.int64)
+        by_length = np.argsort(-lengths, kind="stable")
         bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
         codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        left = np.repeat(bounds[1:], lengths) - np.arange(len(codes))  # characters to the unit's end
-        starts, ends, pieces, weights = [], [], [], []
+        row = np.empty(len(units), np.int64)
+        row[by_length] = np.arange(len(units))
+        depth = np.arange(len(codes)) - np.repeat(bounds[:-1], lengths)
+        levels = np.concatenate([[0], np.cumsum(np.bincount(depth), dtype=np.int64)])  # first node of each distance
+        node = levels[depth] + np.repeat(row, lengths)  # after each character
+        left = np.repeat(lengths, lengths) - depth  # characters to the word's end
+
+        starts, ends, ranks, pieces, weights = [], [], [], [], []
+        count = np.zeros(len(codes), np.int64)  # edges into each node
+
+        def add(found: np.ndarray, length: int, piece: np.ndarray, weight: np.ndarray) -> None:
+            end = node[found + length - 1]
+            starts.append(np.where(depth[found] > 0, node[found - 1], -1)), ends.append(end), ranks.append(count[end])
+            pieces.append(piece), weights.append(weight)
+            count[end] += 1
+
         value, at = np.zeros(len(codes), np.uint64), np.arange(len(codes))
-        single = np.zeros(len(codes), bool)
         for length in range(1, self.longest + 1):
-            keep = left[at] >= length
-            at, value = at[keep], value[keep]
+            if length > 1:
+                keep = np.flatnonzero(left[at] >= length)
+                at, value = at[keep], value[keep]
             if not len(at):
                 break
             value = (value + codes[at + length - 1] + np.uint64(1)) * _BASE
-            goes_on = self.begins_piece[value >> np.uint64(64 - _FILTER_BITS)]
+            goes_on = np.flatnonzero(self.begins_piece[value >> _SHIFT])
             at, value = at[goes_on], value[goes_on]
-            slot = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
-            hit = self.keys[slot] == value
-            found, slot = at[hit], slot[hit]
-            starts.append(found), ends.append(found + length), pieces.append(self.ids[slot]), weights.append(self.weights[slot])
+            hit, slot = self._slots(value)
+            add(at[hit], length, self.ids[slot], self.weights[slot])
             if length == 1:
-                single[found] = True
-        rare = np.flatnonzero(~single)  # no piece of its own: its bytes
-        starts.append(rare), ends.append(rare + 1), pieces.append(-1 - codes[rare].astype(np.int64)), weights.append(_byte_count(codes[rare]) * self.byte_weight)
-        start, end, piece, weight = (np.concatenate(x) for x in (starts, ends, pieces, weights))
-
-        # Forward filtering, one character further in all units at a time.
-        depth = end - np.repeat(bounds[:-1], lengths)[end - 1]
-        place = end * (self.longest + 1) + end - start  # every edge has its own, so sorting leaves nothing open
-        order = np.argsort(depth * (place.max(initial=0) + 1) + place)
-        start, end, piece, weight, depth, place = (x[order] for x in (start, end, piece, weight, depth, place))
-        total = np.zeros(len(codes) + 1)  # log weight of all paths from the unit's start to after character p - 1
-        chance = np.empty(len(start))
-        steps = np.searchsorted(depth, np.arange(1, depth.max(initial=0) + 2))
-        begins = np.repeat(bounds[:-1], lengths)
-        for lo, hi in zip(steps[:-1], steps[1:], strict=True):
-            first = start[lo:hi] == begins[end[lo:hi] - 1]
-            path = weight[lo:hi] + np.where(first, 0.0, total[start[lo:hi]])
-            heads = np.flatnonzero(np.diff(end[lo:hi], prepend=-1))
-            sizes = np.diff(np.append(heads, hi - lo))
-            top = np.maximum.reduceat(path, heads)
-            share = np.exp(path - np.repeat(top, sizes))
+                rare = np.flatnonzero(count[node] == 0)  # no piece of its own: its bytes
+                add(rare, 1, -1 - codes[rare].astype(np.int32), _byte_count(codes[rare]) * self.byte_weight)
+        edges = np.concatenate([[0], np.cumsum(count)])  # first edge into each node
+        start, piece, path = np.empty(edges[-1], np.int32), np.empty(edges[-1], np.int32), np.empty(edges[-1])
+        for begin, end, rank, what, weight in zip(starts, ends, ranks, pieces, weights, strict=True):
+            slot = edges[end] + rank  # shorter pieces first
+            start[slot], piece[slot], path[slot] = begin, what, weight
+
+        # Forward filtering, one character further in all words at a time.
+        total = np.zeros(len(codes) + 1)  # log weight of all paths to each node; the last is a word's start
+        below = np.empty(len(start))
+        for lo, hi in zip(levels[:-1].tolist(), levels[1:].tolist(), strict=True):
+            here, heads, sizes = slice(edges[lo], edges[hi]), edges[lo:hi] - edges[lo], count[lo:hi]
+            sums = path[here] + total[start[here]]
+            top = np.maximum.reduceat(sums, heads)
+            share = np.exp(sums - np.repeat(top, sizes))
             sums = np.add.reduceat(share, heads)
-            total[end[lo:hi][heads]] = top + np.log(sums)
-            running = np.cumsum(share / np.repeat(sums, sizes))
-            chance[lo:hi] = running - np.repeat(np.concatenate([[0.0], running[heads[1:] - 1]]), sizes)
-        order = np.argsort(place)
-        return start[order], piece[order], end[order] + chance[order], end[order], bounds
+            total[lo:hi] = top + np.log(sums)
+            share /= np.repeat(sums, sizes)
+            before = np.cumsum(share) - share
+            below[here] = before - np.repeat(before[heads], sizes)
+        return Lattice(start, piece, below, (edges[1:] - 1).astype(np.int32), node[bounds[1:] - 1].astype(np.int32))
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> list[np.ndarray]:
         """Piece ids of every text (not empty), drawn by its seed."""
-        per_text, (start, piece, reach, end, bounds) = self.lattices(texts)
+        per_text, known = self.lattices(texts)
         counts = np.array([len(x) for x in per_text])
         unit = np.concatenate(per_text)
         place = np.arange(len(unit)) - np.repeat(np.cumsum(counts) - counts, counts)
         noise = _mix(np.repeat(seeds, counts) ^ _mix(place.astype(np.uint64)))
-        last_edge = np.searchsorted(end, np.arange(1, len(bounds) and bounds[-1] + 1), side="right") - 1
 
-        # Backward sampling: all words step from their ends to their starts together, equal words side by side.
-        active = np.argsort(unit, kind="stable")
-        at, stop = bounds[unit[active] + 1], bounds[unit[active]]
+        # Backward sampling: all words step from their ends to their starts together.
+        active, at = np.arange(len(unit)), known.word_end[unit]
         steps = []
         while len(active):
             chance = (_mix(noise[active] + np.uint64((len(steps) + 1) * int(_BASE) % 2**64)) >> np.uint64(11)) / 2.0**53
-            edge = np.minimum(np.searchsorted(reach, at + chance, side="right"), last_edge[at - 1])
-            steps.append((active, piece[edge]))
-            at = start[edge]
-            more = at > stop
-            active, at, stop = active[more], at[more], stop[more]
+            edge = known.last_edge[at]  # long pieces are the likely ones
+            back = np.flatnonzero(known.below[edge] > chance)
+            while len(back):
+                edge[back] -= 1
+                back = back[known.below[edge[back]] > chance[back]]
+            steps.append((active, known.piece[edge]))
+            at = known.start[edge]
+            more = np.flatnonzero(at >= 0)
+            active, at = active[more], at[more]
         taken = np.zeros(len(unit), np.int64)  # pieces of each word, which were drawn from last to first
         for step, (who, _) in enumerate(steps, 1):
             taken[who] = step
         ends = np.cumsum(taken)
-        what = np.empty(ends[-1], np.int64)
+        what = np.empty(ends[-1], np.int32)
         for step, (who, pieces) in enumerate(steps, 1):
             what[ends[who] - step] = pieces
         ids = self._with_bytes(what)

@@ -314,6 +314,11 @@ def test_segmentations_are_drawn_by_their_weight():
         share = w / sum(every.values())
         assert abs(drawn[way] / n - share) < 5 * (share * (1 - share) / n) ** 0.5 + 1e-4
 
+    # Alike whatever words were cut before, and beside which others.
+    texts, seeds = ["thing anything", "x" * 70 + " Ωmega\n\tthe", "a"], np.arange(3, dtype=np.uint64)
+    together = [ids.tolist() for ids in segmenter.sample(texts, seeds)]
+    assert together == [Segmenter(vocabulary, 1.0).sample([text], seeds[i : i + 1])[0].tolist() for i, text in enumerate(texts)]
+
     ends = Counter()
     for ids in Segmenter(vocabulary, 0.1).sample(["an" * 60] * 500, np.arange(500, dtype=np.uint64)):
         ends.update(np.cumsum([len(vocabulary.pieces[i]) for i in ids]).tolist())
