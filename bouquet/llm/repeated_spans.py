@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,90 +30,133 @@ WINDOW = 50
 MER = 26
 
 
-def path_nodes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k-mer hashes of a document, the places of the nodes it keeps, and for each window the number of its node."""
-    mers = gram_hashes(words, MER)
-    windows = np.lib.stride_tricks.sliding_window_view(mers, WINDOW - MER + 1)
-    lowest = windows.argmin(axis=1) + np.arange(len(windows))  # the first of equals
-    places, node = np.unique(lowest, return_inverse=True)
-    return mers, places, node
+#: Words handled at a time, or one longer text.
+CHUNK_WORDS = 300_000
+
+
+def _lowest(values: np.ndarray, span: int) -> np.ndarray:
+    """The place of the smallest of every ``span`` neighbouring values, the first of equals."""
+    low, at, width, n = values, np.arange(len(values)), 1, len(values) - span + 1
+    while width < span:  # runs of doubling width, the last two overlapping
+        step = min(width, span - width)
+        left, right = slice(None, len(low) - step), slice(step, None)
+        at = np.where(low[right] < low[left], at[right], at[left])
+        low = np.minimum(low[left], low[right])
+        width += step
+    return at[:n]
+
+
+class Paths:
+    """The paths of some texts with at least a window of words each, laid end to end."""
+
+    def __init__(self, texts: list[np.ndarray]):
+        lengths = np.array([len(words) for words in texts])
+        self.end = np.cumsum(lengths)  # of each text
+        self.begin = self.end - lengths
+        self.mers = gram_hashes(np.concatenate(texts), MER)
+        text = np.repeat(np.arange(len(texts)), lengths)
+        self.start = np.flatnonzero(text[: 1 - WINDOW] == text[WINDOW - 1 :])  # of each window
+        lowest = _lowest(self.mers, WINDOW - MER + 1)[self.start]  # never falls from one window to the next
+        new = np.diff(lowest, prepend=-1) > 0
+        self.places = lowest[new]  # of the nodes that are kept
+        self.node = np.cumsum(new) - 1  # of each window
+        self.text = text[self.places]  # of each node
+        self.window_text = text[self.start]
+
+
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Paths]]:
+    """Row numbers and paths of the texts that have a window, some at a time."""
+    rows, texts, size = [], [], 0
+    for row, text in enumerate(batch.column("text")):
+        words = word_hashes(text.as_py())
+        if len(words) >= WINDOW:
+            rows.append(row), texts.append(words)
+            size += len(words)
+        if size >= CHUNK_WORDS:
+            yield np.array(rows), Paths(texts)
+            rows, texts, size = [], [], 0
+    if rows:
+        yield np.array(rows), Paths(texts)
 
 
 def _nodes(docs: DataFrame) -> DataFrame:
     """One row per node of each document's path: mer, doc_id, text_hash, place, and hashes of the ways in and out."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
-                words = word_hashes(text)
-                if len(words) < WINDOW:
-                    continue
-                mers, places, _ = path_nodes(words)
+            ids, hashes = batch.column("doc_id").to_numpy(), batch.column("text_hash").to_numpy()
+            for rows, path in _chunks(batch):
                 # The next k-mer and its distance tell all words between; at the ends, the text's first or last k-mer.
-                stops = np.concatenate([[0], places, [len(mers) - 1]])
-                ways = join_hashes(mers[stops], np.zeros(1, np.uint64))
-                gaps = np.diff(stops).astype(np.uint64) * np.uint64(2)
-                before, after = gaps[:-1].copy(), gaps[1:].copy()
-                before[0] += np.uint64(1)
-                after[-1] += np.uint64(1)
-                parts.append(
-                    pd.DataFrame(
-                        {
-                            "mer": mers[places].astype(np.int64), "doc_id": doc_id, "text_hash": text_hash, "place": places.astype(np.int32),
-                            "before": join_hashes(ways[:-2], before).astype(np.int64), "after": join_hashes(ways[2:], after).astype(np.int64),
-                        }
-                    )
+                places, text = path.places, path.text
+                first, last = np.diff(text, prepend=-1) > 0, np.diff(text, append=len(rows)) > 0
+                came_from = np.where(first, path.begin[text], np.roll(places, 1))
+                goes_to = np.where(last, path.end[text] - MER, np.roll(places, -1))
+                before, after = (
+                    join_hashes(join_hashes(path.mers[stop], np.zeros(1, np.uint64)), (gap * 2 + at_end).astype(np.uint64)).view(np.int64)
+                    for stop, gap, at_end in ((came_from, places - came_from, first), (goes_to, goes_to - places, last))
                 )
-            if parts:
-                yield pd.concat(parts)
+                row = rows[text]
+                columns = [path.mers[places].view(np.int64), ids[row], hashes[row], (places - path.begin[text]).astype(np.int32), before, after]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["mer", "doc_id", "text_hash", "place", "before", "after"])
 
-    return docs.mapInPandas(read, "mer long, doc_id long, text_hash long, place int, before long, after long")
-
-
-def _ranges(inside: np.ndarray) -> np.ndarray:
-    """Starts and ends, in turn, of the runs of True."""
-    return np.flatnonzero(np.diff(inside, prepend=False, append=False)).astype(np.int32)
+    return docs.mapInArrow(read, "mer long, doc_id long, text_hash long, place int, before long, after long")
 
 
 def _covered(starts: np.ndarray, n: int) -> np.ndarray:
     """Words that windows with these starts cover."""
-    change = np.zeros(n + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + WINDOW, -1)
+    change = np.bincount(starts, minlength=n + 1) - np.bincount(starts + WINDOW, minlength=n + 1)
     return np.cumsum(change[:n]) > 0
 
 
+def _lists(values: np.ndarray, text: np.ndarray, n: int) -> pa.ListArray:
+    """One list per text of the values that belong to it."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n + 1)).astype(np.int32)), pa.array(values))
+
+
 def _judged(docs: DataFrame) -> DataFrame:
-    """Rows with shared nodes: doc_id, text_hash, removed (ranges of words), and windows left to compare (place, hash)."""
+    """Rows with shared nodes: doc_id, text_hash, removed (ranges of words), and windows left to compare (place, hash).
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ``docs`` has the shared nodes in arrays: place, first_id, one_before and one_after.
+    """
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text_hash, text, shared in zip(batch["doc_id"], batch["text_hash"], batch["text"], batch["shared"], strict=True):
-                words = word_hashes(text)
-                mers, places, node = path_nodes(words)
-                first = np.full(len(places), LAST_ID)
-                repeats, one_before, one_after = np.zeros((3, len(places)), bool)
-                at = np.searchsorted(places, [x["place"] for x in shared])
-                repeats[at], first[at] = True, [x["first_id"] for x in shared]
-                one_before[at], one_after[at] = [x["one_before"] for x in shared], [x["one_after"] for x in shared]
+            for rows, path in _chunks(batch):
+                places, text, n = path.places, path.text, len(path.places)
+                part = batch.take(pa.array(rows))
+                ids = part.column("doc_id").to_numpy()
+                place, first_id, before, after = (
+                    part.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("place", "first_id", "one_before", "one_after")
+                )
+                at = np.searchsorted(places, place + np.repeat(path.begin, part.column("place").value_lengths().to_numpy()))
+                first = np.full(n, LAST_ID)
+                repeats, one_before, one_after = np.zeros((3, n), bool)
+                repeats[at], first[at], one_before[at], one_after[at] = True, first_id, before, after
                 # How far the text around a node is the same wherever the node stands.
-                order = np.arange(len(places))
+                order = np.arange(n)
                 back = np.maximum.accumulate(np.where(one_before, -1, order))
-                ahead = np.minimum.accumulate(np.where(one_after, len(places), order)[::-1])[::-1]
-                from_word = np.where(back < 0, 0, places[back])
-                to_word = np.where(ahead == len(places), len(words), places[np.minimum(ahead, len(places) - 1)] + MER)
-                start = np.arange(len(node))
+                ahead = np.minimum.accumulate(np.where(one_after, n, order)[::-1])[::-1]
+                from_word = np.where(back < np.searchsorted(text, text), path.begin[text], places[back])
+                to_word = np.where(ahead >= np.searchsorted(text, text, side="right"), path.end[text], places[np.minimum(ahead, n - 1)] + MER)
+                start, node = path.start, path.node
                 known = (from_word[node] <= start) & (to_word[node] >= start + WINDOW)
-                removed = _covered(start[repeats[node] & known & (first[node] < doc_id)], len(words))
-                open_at = start[repeats[node] & ~known]
-                hashes = join_hashes(mers[open_at], mers[open_at + WINDOW - MER])
-                rows.append((doc_id, text_hash, _ranges(removed), open_at.astype(np.int32), hashes.astype(np.int64)))
-            if rows:
-                yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "removed", "open_at", "open_hash"])
-
-    return docs.mapInPandas(judge, "doc_id long, text_hash long, removed array<int>, open_at array<int>, open_hash array<long>")
+                removed = _covered(start[repeats[node] & known & (first[node] < ids[text[node]])], path.end[-1])
+                # Runs of removed words, ended where a text ends.
+                heads, tails = removed.copy(), removed.copy()
+                heads[1:] &= ~removed[:-1]
+                tails[:-1] &= ~removed[1:]
+                heads[path.begin], tails[path.end - 1] = removed[path.begin], removed[path.end - 1]
+                runs = np.stack([np.flatnonzero(heads), np.flatnonzero(tails) + 1], axis=1)
+                of = np.searchsorted(path.end, runs[:, 0], side="right")
+                ranges = _lists((runs - path.begin[of][:, None]).astype(np.int32).ravel(), np.repeat(of, 2), len(rows))
+                left = repeats[node] & ~known
+                open_at, of = start[left], path.window_text[left]
+                hashes = join_hashes(path.mers[open_at], path.mers[open_at + WINDOW - MER]).view(np.int64)
+                open_lists = _lists((open_at - path.begin[of]).astype(np.int32), of, len(rows)), _lists(hashes, of, len(rows))
+                columns = [part.column("doc_id"), part.column("text_hash"), ranges, *open_lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "removed", "open_at", "open_hash"])
+
+    return docs.mapInArrow(judge, "doc_id long, text_hash long, removed array<int>, open_at array<int>, open_hash array<long>")
 
 
 def without_repeated_spans(docs: DataFrame) -> DataFrame:
@@ -140,7 +184,8 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     paths = nodes.select("mer", "doc_id", "text_hash", "place").join(shared, "mer").groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("place", "first_id", "one_before", "one_after")).alias("shared")
     )
-    judged = _judged(docs.join(paths, ["doc_id", "text_hash"])).distinct().checkpoint()
+    nodes_of = [F.col(f"shared.{c}").alias(c) for c in ("place", "first_id", "one_before", "one_after")]
+    judged = _judged(docs.join(paths, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", *nodes_of)).distinct().checkpoint()
 
     windows = judged.select("doc_id", "text_hash", F.inline(F.arrays_zip(F.col("open_at").alias("at"), F.col("open_hash").alias("hash"))))
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")

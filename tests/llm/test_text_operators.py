@@ -19,7 +19,7 @@ from bouquet.llm.mixing import deal_blocks, mix_sources, mixed_documents
 from bouquet.llm.near_duplicates import near_duplicates, without_near_duplicates
 from bouquet.llm.personal_data import KINDS, mask_personal_data, personal_spans
 from bouquet.llm.pieces import Segmenter, decode_pieces, encode_pieces, load_vocabulary, replace_text_by_pieces
-from bouquet.llm.repeated_spans import without_repeated_spans
+from bouquet.llm.repeated_spans import _lowest, without_repeated_spans
 
 SCHEMA = "doc_id long, text string, lang string, source string, words string, spans string, score string, size string, pieces string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,6 +67,22 @@ def test_repeated_spans_match_comparing_every_window(spark, texts):
     assert sum(x[1] for x in expected.values()) > 500
 
 
+def test_repeated_spans_end_with_their_text(spark):
+    """Made-up texts handled side by side: one that goes up to its last word, before one that goes from its first."""
+    words = [f"w{i}" for i in range(400)]
+    first, second = words[:120], words[200:330]
+    texts = [first, second, ["new"] + first[30:], second[:90] + ["own"], words[330:400], second[:49]]
+    got = {r["doc_id"]: (r["n_removed"], r["kept_text"]) for r in without_repeated_spans(table(spark, [" ".join(t) for t in texts]).coalesce(1)).collect()}
+    assert got[2] == (90, "new") and got[3] == (90, "own")
+    assert all(got[i] == (0, " ".join(texts[i])) for i in (0, 1, 4, 5))
+
+
+def test_lowest_of_neighbours_is_the_first_of_equals():
+    values = np.random.default_rng(3).integers(0, 6, 500).astype(np.uint64)
+    for span in (1, 2, 7, 16, 25):
+        assert _lowest(values, span).tolist() == [i + int(values[i : i + span].argmin()) for i in range(501 - span)]
+
+
 def _groups(texts):
     sets = []
     for text in texts:
