@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from bouquet import jobs
+from bouquet.operators import sequence
 from bouquet.operators.sinks import TableStore
 from conftest import data_dir
 
@@ -28,3 +29,14 @@ def test_build_all_and_resume(spark, scratch):
     for name in jobs.ANALYTICS_RELATIONS:
         committed = TableStore(spark, f"{out}/{name}").committed_versions()
         assert len(committed) == 1, (name, committed)
+
+
+def test_build_keeps_events_in_parts_of_bounded_rows(spark, scratch, monkeypatch):
+    base = os.path.join(data_dir(), "sf0.001")
+    rows = jobs.stg_website_events(spark, base).count()
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", -(-rows // 9))
+    monkeypatch.setattr(jobs, "ANALYTICS_RELATIONS", [])
+    jobs.build_all_models(spark, base, f"{scratch}/models", AS_OF)
+    kept = spark.table("stg_website_events")
+    assert kept.rdd.getNumPartitions() == 9
+    assert kept.count() == rows
