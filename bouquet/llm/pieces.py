@@ -31,9 +31,9 @@ SPACE_MARK = "▁"
 #: What is segmented by itself: a run without white space, with the space before it, or other white space.
 UNIT = re.compile(r" ?\S+|\s")
 #: Characters handled at a time, or one longer text.
-CHUNK_CHARS = 600_000
+CHUNK_CHARS = 300_000
 #: Characters of words whose lattices a task keeps.
-KEPT_CHARS = 1_500_000
+KEPT_CHARS = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
 _SHIFT = np.uint64(64 - _FILTER_BITS)
@@ -91,13 +91,18 @@ class Lattice:
     last_edge: np.ndarray  # of each node
     word_end: np.ndarray  # last node of each word
 
-    def followed_by(self, other: Lattice) -> Lattice:
-        """Both lattices as one, with the other's words after these."""
+    def extend(self, other: Lattice) -> None:
+        """Add the other's words after these.
+
+        The arrays grow where they are, so that no second copy of them is ever held.
+        """
         nodes, edges = np.int32(len(self.last_edge)), np.int32(len(self.start))
         start = np.where(other.start < 0, other.start, other.start + nodes)
         added = start, other.piece, other.below, other.last_edge + edges, other.word_end + nodes
-        kept = self.start, self.piece, self.below, self.last_edge, self.word_end
-        return Lattice(*(np.concatenate(x) for x in zip(kept, added, strict=True)))
+        for kept, more in zip((self.start, self.piece, self.below, self.last_edge, self.word_end), added, strict=True):
+            size = len(kept)
+            kept.resize(size + len(more), refcheck=False)
+            kept[size:] = more
 
 
 class Segmenter:
@@ -137,7 +142,7 @@ class Segmenter:
         for text in texts:
             units = UNIT.findall(f" {text}")
             numbers.append(np.fromiter(map(self.words.__getitem__, units), np.int64, len(units)))
-        self.known = self.known.followed_by(self.lattice(list(islice(self.words, known, None))))
+        self.known.extend(self.lattice(list(islice(self.words, known, None))))
         return numbers, self.known
 
     @staticmethod

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -18,7 +19,7 @@ from bouquet.llm.line_quality import line_quality
 from bouquet.llm.mixing import deal_blocks, mix_sources, mixed_documents
 from bouquet.llm.near_duplicates import near_duplicates, without_near_duplicates
 from bouquet.llm.personal_data import KINDS, mask_personal_data, personal_spans
-from bouquet.llm.pieces import Segmenter, decode_pieces, encode_pieces, load_vocabulary, replace_text_by_pieces
+from bouquet.llm.pieces import CHUNK_CHARS, Segmenter, decode_pieces, encode_pieces, load_vocabulary, replace_text_by_pieces
 from bouquet.llm.repeated_spans import _lowest, without_repeated_spans
 
 SCHEMA = "doc_id long, text string, lang string, source string, words string, spans string, score string, size string, pieces string"
@@ -339,3 +340,16 @@ def test_segmentations_are_drawn_by_their_weight():
     for ids in Segmenter(vocabulary, 0.1).sample(["an" * 60] * 500, np.arange(500, dtype=np.uint64)):
         ends.update(np.cumsum([len(vocabulary.pieces[i]) for i in ids]).tolist())
     assert max(ends[k] for k in range(2, 120)) < 500  # no place parts all segmentations
+
+
+def test_segmenting_ever_new_words_takes_bounded_memory():
+    segmenter = Segmenter(load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), 1.0)
+    letters = "".join(random.Random(3).choices("etaoinshrdlu", k=2_400_000))
+    text = " ".join(letters[i : i + 7] for i in range(0, len(letters), 7))  # made-up words, hardly one twice
+    tracemalloc.start()
+    try:
+        for at in range(0, len(text), CHUNK_CHARS):
+            segmenter.sample([text[at : at + CHUNK_CHARS]], np.zeros(1, np.uint64))
+        assert tracemalloc.get_traced_memory()[1] < 120e6
+    finally:
+        tracemalloc.stop()
