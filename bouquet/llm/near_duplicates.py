@@ -53,10 +53,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.minimum.reduce(pieces)
 
 
+#: For every chunk and position left out of it, the positions that stay.
+_INDEXED = np.array([[k * CHUNK + i for i in range(CHUNK) if i != out] for k in range(CHUNKS) for out in range(CHUNK)])
+
+
 def index_keys(signature: np.ndarray) -> np.ndarray:
     """A key for every chunk and position left out of it."""
-    chunks = signature[: CHUNKS * CHUNK].reshape(CHUNKS, CHUNK)
-    return np.array([xxhash.xxh3_64_intdigest(np.delete(chunk, out).tobytes(), k * CHUNK + out) for k, chunk in enumerate(chunks) for out in range(CHUNK)], np.uint64)
+    return np.array([xxhash.xxh3_64_intdigest(part.tobytes(), at) for at, part in enumerate(signature[_INDEXED])], np.uint64)
 
 
 def sketch(signature: np.ndarray) -> np.ndarray:

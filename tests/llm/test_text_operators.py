@@ -152,6 +152,21 @@ def test_signatures_of_unrelated_texts_are_far_apart_and_those_of_near_copies_ar
             assert close <= MAX_DIFFERENT < far
 
 
+def test_signatures_share_the_index_keys_of_chunks_with_one_difference():
+    from bouquet.llm.near_duplicates import CHUNK, CHUNKS, POSITIONS, index_keys
+
+    one = np.random.default_rng(5).integers(0, 2**64, POSITIONS, np.uint64)
+    keys = index_keys(one)
+    assert len(set(keys.tolist())) == CHUNKS * CHUNK
+    for at in range(CHUNKS * CHUNK):
+        other = one.copy()
+        other[at] += np.uint64(1)
+        first = at - at % CHUNK
+        same = [k for k in range(CHUNKS * CHUNK) if k == at or not first <= k < first + CHUNK]
+        assert np.flatnonzero(index_keys(other) == keys).tolist() == same
+    assert len(set(index_keys(np.zeros(POSITIONS, np.uint64)).tolist())) == CHUNKS * CHUNK  # equal parts of different places don't meet
+
+
 def test_near_copies_meet_among_texts_that_share_half_of_their_words(spark):
     rng = random.Random(6)
     form = [f"w{i}" for i in range(100)]
