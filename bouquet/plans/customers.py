campaign_fatigue: deal the events to tasks once, by customer and hour

Symptom: Finding the visits shuffled the events five times: 52 MB written on 0.01 GB of input.
Evidence: The plan removed repeated events by id in a shuffle of its own, and Spark reuses no shuffle that follows such an aggregate, so purchases, page hits and visit bounds were each prepared anew.
Fix: Events are dealt by customer and hour first. Repeated ones, which lie together there, are dropped in the sort that the visits need anyway, and page hits and purchases read the same shuffle. Only page hits are joined to purchases.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 923 -> 701 s, shuffle 5.58 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.49 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 403 -> 135 MB; at 6 GB of input CPU 3675 -> 2920 s, shuffle 35.01 -> 16.07 GB, spill 0.13 -> 0.00 GB, read 5.59 -> 6.98 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 806 -> 672 MB; with hot keys, at 1 GB of input CPU 919 -> 831 s, shuffle 5.49 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.47 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 570 -> 201 MB.

@@ -29,7 +29,7 @@ from bouquet.functions.columns import (
 )
 from bouquet.operators.components import connected_components
 from bouquet.operators.ranking import with_ntile
-from bouquet.operators.sequence import tasks_for, with_neighbours, with_running, with_sessions
+from bouquet.operators.sequence import BUCKET, tasks_for, with_neighbours, with_running, with_sessions
 from bouquet.plans.staging import PAGE_HIT, PURCHASE
 
 MIN_TRANSITION_SUPPORT = 5
@@ -45,8 +45,15 @@ def _is_purchase() -> Column:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event id (rows equal in event id are copies)."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event id (rows equal in event id are copies).
+
+    Copies lie at one place of the time line.  Events dealt by bucket therefore
+    stay where they are, and one sort serves this and the time line.
+    """
+    if not set(BUCKET) <= set(events.columns):
+        return events.dropDuplicates(["event_id"])
+    copies = Window.partitionBy(*BUCKET, "event_time", "event_id").orderBy("event_id")
+    return events.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
 
 
 # ------------------------------------------------------------------ paths

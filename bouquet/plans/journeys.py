@@ -18,10 +18,10 @@ from bouquet.functions.columns import (
     utc_date,
 )
 from bouquet.operators.ranking import with_value_rank
-from bouquet.operators.sequence import with_neighbours, with_running
+from bouquet.operators.sequence import BUCKET, dealt_by_bucket, tasks_for, with_neighbours, with_running
 from bouquet.plans.campaigns import paid
 from bouquet.plans.customers import SESSION_GAP_MS, distinct_events, sessionize, with_last_purchase
-from bouquet.plans.staging import ORGANIC_ID, purchases
+from bouquet.plans.staging import ORGANIC_ID, page_hits, purchases
 
 
 def touches(hits: DataFrame) -> DataFrame:
@@ -103,7 +103,9 @@ def campaign_fatigue(hits: DataFrame, events: DataFrame, gap_ms: int = SESSION_G
     """How often a campaign's hits lead to a purchase in the same visit, by how many of its hits the customer saw before."""
     pair = F.concat_ws("/", "customer_id", "campaign_id")
     counted = with_running(touches(hits).withColumn("pair", pair), "pair", "event_time", ["hit_id"], {"seen": ("count", F.col("hit_id"))})
-    visits = with_last_purchase(sessionize(events, gap_ms))
+    # Purchases and page hits of a visit are read from one shuffle of the events; tasks get half the usual rows, as names are sorted with them.
+    dealt = dealt_by_bucket(events, "customer_id", "event_time", 2 * tasks_for(events))
+    visits = page_hits(with_last_purchase(sessionize(dealt, gap_ms, carry=BUCKET)))
     converting = visits.where(F.col("last_purchase.event_time") > F.col("event_time")).select(F.col("event_id").alias("hit_id"), F.lit(True).alias("converts"))
     totals = counted.join(converting, "hit_id", "left").groupBy("campaign_id", (F.col("seen") - 1).alias("earlier_hits")).agg(
         F.count("*").alias("hits"), F.count_if("converts").alias("converting_hits")

@@ -50,3 +50,12 @@ def test_fatigue(shop):
     assert rows[8, 0] == (5, 1, 20.0)
     assert rows[7, 249] == (1, 0, 0.0)
     assert (6, 1) not in rows
+
+
+def test_fatigue_with_repeated_rows_null_customers_and_no_rows(shop):
+    hits, events = shop
+    expected = sorted(campaign_fatigue(hits, events).collect())
+    nobody = events.limit(1).selectExpr("-event_id - 1 event_id", "cast(null as long) customer_id", "event_time", "'purchase' event_name", "event_value", "platform")
+    assert sorted(campaign_fatigue(hits.union(hits), events.union(events).union(nobody)).collect()) == expected
+    assert campaign_fatigue(hits.limit(0), events.limit(0)).collect() == []
+    assert {r.converting_hits for r in campaign_fatigue(hits, events.limit(0)).collect()} == {0}

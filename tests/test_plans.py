@@ -66,6 +66,15 @@ def test_event_sized_work_never_funnels_into_one_partition(spark, name):
     assert "SinglePartition" not in plan_of(spark, name)
 
 
+def test_fatigue_shuffles_the_events_once_for_all_visits_and_once_for_their_bounds(spark):
+    df = jobs.campaign_fatigue(spark, os.path.join(data_dir(), "sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 3 and sum("ReusedExchange" in line for line in dealt) == 1
+    assert "hashpartitioning(event_id" not in plan
+
+
 def test_validation_reaches_the_scan(spark):
     plan = plan_of(spark, "stg_website_events")
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
