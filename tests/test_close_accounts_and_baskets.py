@@ -67,7 +67,7 @@ def test_a_long_text_has_few_forms_and_edited_ones_share_one():
         for _ in range(2):
             at = rng.randrange(len(other) + 1)
             other[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "é"])
-        assert len(forms(text)) <= 137
+        assert len(forms(text)) <= 121
         assert not other or forms(text) & forms("".join(other))
 
 
